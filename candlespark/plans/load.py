@@ -194,7 +194,19 @@ def stopped_ranges(spark: SparkSession, table: CandleTable, run_id: str) -> Data
     return spark.read.parquet(f"{base}/ranges")
 
 
-def run_load(
+@dataclass
+class PreparedRun:
+    """A run whose batch is staged but not yet merged."""
+
+    run_id: str
+    mode: str
+    batch: DataFrame
+    counts: dict
+    fetched: DataFrame
+    ranges: DataFrame | None
+
+
+def prepare_run(
     spark: SparkSession,
     table: CandleTable,
     raw: DataFrame,
@@ -204,49 +216,66 @@ def run_load(
     start: float | None = None,
     end: float | None = None,
     ranges: DataFrame | None = None,
-    log_skipped: bool = True,
-    upsert_filter=None,
-) -> LoadResult:
-    """Fetch, clean, reduce and merge one run; returns its counters.
+) -> PreparedRun:
+    """Read resume points, fetch, clean and stage one run's batch; write nothing to the table.
 
-    ``upsert_filter`` optionally restricts which staged rows are merged (a
-    stand-in for a write that stopped midway).
+    Also works out each product's fetch range (its fetch start through its
+    latest fetched candle) for the run manifest.
     """
     run_id = f"run-{uuid.uuid4().hex[:12]}"
     table.create_if_absent()
-    lower = None
-    if mode == "incremental":
-        lower = resume_points(table.read()).select("product", (F.col("last_timestamp") + 1).alias("fetch_start"))
     fetched = fetch_window(raw, products, mode, table, start, end, ranges)
     batch, counts = prepare_batch(spark, fetched, responses)
-    transformed = counts["transformed"]
-    skipped = None
-    if log_skipped:
-        skipped = reason_counts(with_reason(fetched), ["product"]).where(F.col("kept") < F.col("fetched"))
-        for row in skipped.select("product", "fetched", "kept").collect():
-            log.warning("%s: skipped %d bad candles", row["product"], row["fetched"] - row["kept"])
-    periods: list = []
-    if transformed > 0:
-        span = batch.groupBy("product").agg(F.max("timestamp").alias("_last"))
+    span = None
+    if counts["transformed"] > 0:
+        last = batch.groupBy("product").agg((F.max("timestamp") + F.lit(_SECOND_FRACTION)).alias("end"))
         if mode == "incremental":
-            span = span.join(lower, "product", "left").select(
-                "product",
-                F.coalesce(F.col("fetch_start").cast("double"), F.lit(float("-inf"))).alias("start"),
-                (F.col("_last") + F.lit(_SECOND_FRACTION)).alias("end"),
+            lower = resume_points(table.read()).select(
+                "product", (F.col("last_timestamp") + 1).cast("double").alias("start")
+            )
+            span = last.join(lower, "product", "left").select(
+                "product", F.coalesce(F.col("start"), F.lit(float("-inf"))).alias("start"), "end"
             )
         else:
             lo = float(start) if (mode == "range" and start is not None) else float("-inf")
-            span = span.select(
-                "product", F.lit(lo).alias("start"), (F.col("_last") + F.lit(_SECOND_FRACTION)).alias("end")
-            )
-        write_manifest(spark, table, run_id, span)
-        to_merge = batch if upsert_filter is None else batch.where(upsert_filter)
-        periods = table.upsert(to_merge)
-        if upsert_filter is None:
-            mark_complete(spark, table, run_id)
-    else:
+            span = last.select("product", F.lit(lo).alias("start"), "end")
+        span = stage(span, spark, "run-ranges")
+    return PreparedRun(run_id, mode, batch, counts, fetched, span)
+
+
+def apply_run(spark: SparkSession, table: CandleTable, run: PreparedRun) -> list:
+    """Record the run's fetch ranges, merge its batch, and mark it complete."""
+    if run.counts["transformed"] == 0:
         log.info("no new candles; the table is left untouched")
-    return LoadResult(counts["fetched"], transformed, transformed, periods, run_id, skipped)
+        return []
+    write_manifest(spark, table, run.run_id, run.ranges)
+    periods = table.upsert(run.batch)
+    mark_complete(spark, table, run.run_id)
+    return periods
+
+
+def run_load(
+    spark: SparkSession,
+    table: CandleTable,
+    raw: DataFrame,
+    responses: DataFrame,
+    products: DataFrame,
+    mode: str = "incremental",
+    start: float | None = None,
+    end: float | None = None,
+    ranges: DataFrame | None = None,
+    log_skipped: bool = True,
+) -> LoadResult:
+    """Fetch, clean, reduce and merge one run; returns its counters."""
+    run = prepare_run(spark, table, raw, responses, products, mode, start, end, ranges)
+    skipped = None
+    if log_skipped:
+        skipped = reason_counts(with_reason(run.fetched), ["product"]).where(F.col("kept") < F.col("fetched"))
+        for row in skipped.select("product", "fetched", "kept").collect():
+            log.warning("%s: skipped %d bad candles", row["product"], row["fetched"] - row["kept"])
+    periods = apply_run(spark, table, run)
+    t = run.counts["transformed"]
+    return LoadResult(run.counts["fetched"], t, t, periods, run.run_id, skipped)
 
 
 def upsert_raw(spark: SparkSession, table: CandleTable, raw: DataFrame, responses: DataFrame) -> LoadResult:

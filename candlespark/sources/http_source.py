@@ -1,0 +1,184 @@
+"""The live ranged candle source, as a Spark Python data source.
+
+``spark.read.format("candle_service")`` plans one input partition per
+product and time slice (``slice_candles`` candles of ``granularity``
+seconds), so executors fetch slices in parallel. Each partition issues
+``GET {base_url}/products/{product}/candles?start=...&end=...&granularity=...``
+with a timeout and bounded retries (exponential backoff on 429 and 5xx), and
+yields one row per raw candle: ``product, slice_no, seq, candle``. A failed
+slice fails the read, so a run never loads a silently incomplete range.
+
+Options: ``products`` (comma-separated, required), ``start`` and ``end``
+(epoch seconds or ISO-8601 UTC, required), ``granularity`` (3600),
+``slice_candles`` (300), ``base_url``, ``timeout`` (seconds, 10),
+``retries`` (3), ``backoff`` (seconds, 1.0), and ``transport``: ``http``
+(default) or ``replay:<folder>`` to serve slices from recorded
+``raw_candles`` Parquet files instead of the network.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import urllib.error
+import urllib.parse
+import urllib.request
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+SOURCE_SCHEMA = "product string, slice_no int, seq bigint, candle array<double>"
+
+RETRY_STATUSES = {429, 500, 502, 503, 504}
+
+
+def to_epoch(value: str) -> int:
+    """Epoch seconds from an integer string or ISO-8601 text (UTC if no zone)."""
+    text = str(value).strip()
+    if text.lstrip("-").isdigit():
+        return int(text)
+    parsed = datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if parsed.tzinfo is None:
+        parsed = parsed.replace(tzinfo=timezone.utc)
+    return int(parsed.timestamp())
+
+
+def iso(seconds: int) -> str:
+    return datetime.fromtimestamp(seconds, tz=timezone.utc).isoformat()
+
+
+def plan_slices(start: int, end: int, width: int) -> list[tuple[int, int]]:
+    """Consecutive inclusive ranges covering ``[start, end]`` without gap or overlap."""
+    out, s = [], start
+    while s <= end:
+        out.append((s, min(s + width - 1, end)))
+        s += width
+    return out
+
+
+def candles_url(base_url: str, product: str, start: int, end: int, granularity: int) -> str:
+    query = urllib.parse.urlencode({"start": iso(start), "end": iso(end), "granularity": granularity})
+    return f"{base_url.rstrip('/')}/products/{urllib.parse.quote(product)}/candles?{query}"
+
+
+def fetch_json(url: str, timeout: float, retries: int, backoff: float, opener=urllib.request.urlopen):
+    """GET ``url`` and decode JSON; retry throttling and server errors."""
+    attempt = 0
+    while True:
+        try:
+            with opener(url, timeout=timeout) as resp:
+                return json.loads(resp.read().decode("utf-8"))
+        except urllib.error.HTTPError as e:
+            if e.code not in RETRY_STATUSES or attempt >= retries:
+                raise
+        except (urllib.error.URLError, TimeoutError):
+            if attempt >= retries:
+                raise
+        time.sleep(backoff * (2**attempt))
+        attempt += 1
+
+
+class SlicePartition(InputPartition):
+    def __init__(self, product: str, slice_no: int, start: int, end: int):
+        super().__init__((product, slice_no, start, end))
+        self.product, self.slice_no, self.start, self.end = product, slice_no, start, end
+
+
+class CandleServiceReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = options
+        self.products = [p.strip() for p in options["products"].split(",") if p.strip()]
+        self.start = to_epoch(options["start"])
+        self.end = to_epoch(options["end"])
+        self.granularity = int(options.get("granularity", 3600))
+        self.width = int(options.get("slice_candles", 300)) * self.granularity
+
+    def partitions(self):
+        parts = []
+        for product in self.products:
+            for k, (s, e) in enumerate(plan_slices(self.start, self.end, self.width)):
+                parts.append(SlicePartition(product, k, s, e))
+        return parts
+
+    def _payload(self, part: SlicePartition):
+        transport = self.options.get("transport", "http")
+        if transport.startswith("replay:"):
+            return replay_slice(transport[len("replay:"):], part.product, part.start, part.end)
+        url = candles_url(self.options["base_url"], part.product, part.start, part.end, self.granularity)
+        return fetch_json(
+            url,
+            float(self.options.get("timeout", 10)),
+            int(self.options.get("retries", 3)),
+            float(self.options.get("backoff", 1.0)),
+        )
+
+    def read(self, partition):
+        payload = self._payload(partition)
+        if not isinstance(payload, list):
+            raise ValueError(f"{partition.product} slice {partition.slice_no}: response is not a candle array")
+        for seq, candle in enumerate(payload):
+            values = None
+            if isinstance(candle, list) and all(isinstance(x, (int, float)) or x is None for x in candle):
+                values = [None if x is None else float(x) for x in candle]
+            yield (partition.product, partition.slice_no, seq, values)
+
+
+def replay_slice(folder: str, product: str, start: int, end: int) -> list:
+    """Recorded candles of ``product`` with time in ``[start, end]``, newest first."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(
+        f"{folder.rstrip('/')}/raw_candles.parquet", columns=["candle"], filters=[("product", "=", product)]
+    )
+    rows = [
+        c
+        for c in table.column("candle").to_pylist()
+        if c and c[0] is not None and start <= c[0] <= end
+    ]
+    rows.sort(key=lambda c: -c[0])
+    return rows
+
+
+class CandleServiceSource(DataSource):
+    """``format("candle_service")``: raw candles per product and time slice."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "candle_service"
+
+    def schema(self) -> str:
+        return SOURCE_SCHEMA
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return CandleServiceReader(self.options)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(CandleServiceSource)
+
+
+def read_candle_service(spark: SparkSession, products: list[str], start, end, **options) -> DataFrame:
+    """Read raw candles for ``products`` over ``[start, end]`` from the candle service."""
+    register(spark)
+    reader = spark.read.format("candle_service").option("products", ",".join(products))
+    reader = reader.option("start", str(start)).option("end", str(end))
+    for k, v in options.items():
+        reader = reader.option(k, str(v))
+    return reader.load()
+
+
+def live_http_source_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog product over the recorded span, served by the replay transport."""
+    from pyspark.sql import functions as F
+
+    from candlespark.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    names = sorted(r[0] for r in t.products().select("product").distinct().collect())
+    span = t.responses().agg(
+        F.unix_seconds(F.min("requested_start")).alias("lo"), F.unix_seconds(F.max("requested_end")).alias("hi")
+    ).first()
+    start, end = int(span["lo"]), int(span["hi"])
+    return read_candle_service(spark, names, start, end, transport=f"replay:{t.folder}")
