@@ -23,6 +23,7 @@ def data_dir() -> str:
 
 
 def scale_dir(sf: str) -> str:
+    """``sf0.001``, ``sf0.01``, ``sf0.1``, or ``odd`` (a small copy with nulls and repeats)."""
     return os.path.join(data_dir(), sf)
 
 

@@ -61,7 +61,7 @@ SLOW = {"sliced_catch_up"}
 
 
 @pytest.mark.parametrize("name", sorted(n for n in X.EXPECTED_SQL if n in JOBS))
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, name, sf):
     folder = scale_dir("sf0.001" if name in SLOW else sf)
     got = JOBS[name](spark, folder).collect()
