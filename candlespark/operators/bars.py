@@ -6,10 +6,10 @@ zero price is kept. A trade's bucket is ``floor(epoch seconds / g) * g``.
 Open and close are the prices of the first and last trade in
 ``(ts, trade_id)`` order, so arrival order never matters.
 
-Plan: re-deliveries are removed by an aggregation on ``trade_id`` (map-side
-partial, so a burst of copies collapses before the shuffle), then bars are a
-second partial aggregation on ``(product, bucket)``. No step puts a whole
-product into one task.
+Plan: re-deliveries are removed by a distinct over the trade's columns (a
+hash aggregate, map-side partial, so a burst of copies collapses before the
+shuffle), then bars are a second partial aggregation on ``(product,
+bucket)``. No step puts a whole product into one task.
 """
 
 from __future__ import annotations
@@ -25,15 +25,13 @@ STANDARD_GRANULARITIES = [60, 300, 900, 3600, 86400]
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """One row per ``trade_id`` with a usable price and size.
 
-    Columns: product, trade_id, us (epoch microseconds of ts), price, size.
+    A re-delivered trade repeats its whole row, so a distinct over the
+    trade's columns removes copies; it plans as a hash aggregate that drops
+    copies map-side before the shuffle.
+    Columns: trade_id, product, us (epoch microseconds of ts), price, size.
     """
     usable = ticks.where(F.col("price").isNotNull() & F.col("size").isNotNull())
-    return usable.groupBy("trade_id").agg(
-        F.first("product").alias("product"),
-        F.first(F.unix_micros("ts")).alias("us"),
-        F.first("price").alias("price"),
-        F.first("size").alias("size"),
-    )
+    return usable.select("trade_id", "product", F.unix_micros("ts").alias("us"), "price", "size").distinct()
 
 
 def _bucket(us_col: str, g: int):

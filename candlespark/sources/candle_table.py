@@ -62,6 +62,7 @@ class CandleTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.period = period
+        self._known_to_exist = False
 
     # -- reading ---------------------------------------------------------
 
@@ -74,13 +75,16 @@ class CandleTable:
             raise
 
     def exists(self) -> bool:
-        return self._read_stored() is not None
+        if not self._known_to_exist:
+            self._known_to_exist = self._read_stored() is not None
+        return self._known_to_exist
 
     def create_if_absent(self) -> None:
         """Create the table empty when it does not exist yet."""
         if not self.exists():
             empty = self.spark.createDataFrame([], STORED_SCHEMA)
             empty.write.mode("overwrite").partitionBy("period").parquet(self.path)
+            self._known_to_exist = True
 
     def stored(self) -> DataFrame:
         """All stored columns, including ``version`` and ``period``; empty if absent."""
@@ -128,6 +132,7 @@ class CandleTable:
             .partitionBy("period")
             .parquet(self.path)
         )
+        self._known_to_exist = True
 
     def touched_periods(self, batch: DataFrame) -> list:
         """Distinct storage periods of a batch: at most one per day of its span."""
