@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from candlespark.operators.clean import enrich
 from candlespark.operators.validate import raw_time, reason_counts, with_reason
 from candlespark.operators.versions import latest_per_key, with_fetch_version
-from candlespark.session import new_work_path
+from candlespark.session import stage
 from candlespark.sources.candle_table import CandleTable
 
 log = logging.getLogger(__name__)
@@ -113,7 +113,7 @@ def fetch_window(
     if mode == "incremental":
         if table is None:
             raise ValueError("an incremental run needs the table for its resume points")
-        resume = resume_points(table.read()).join(names, "product", "left_semi")
+        resume = table.last_timestamps().join(names, "product", "left_semi")
         fetched = fetched.join(broadcast_bounded(resume, bound), "product", "left")
         window = F.col("last_timestamp").isNull() | (t >= F.col("last_timestamp") + 1)
         if end is not None:
@@ -137,17 +137,6 @@ def fetch_window(
     return fetched
 
 
-def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` under the shared folder and read it back.
-
-    Cuts lineage and pins the result, so later steps neither recompute nor
-    re-read the source, and an executor loss afterwards costs nothing.
-    """
-    path = new_work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def prepare_batch(spark: SparkSession, fetched: DataFrame, responses: DataFrame) -> tuple[DataFrame, dict]:
     """Validate, enrich and reduce fetched rows to one staged row per key.
 
@@ -230,7 +219,7 @@ def prepare_run(
     if counts["transformed"] > 0:
         last = batch.groupBy("product").agg((F.max("timestamp") + F.lit(_SECOND_FRACTION)).alias("end"))
         if mode == "incremental":
-            lower = resume_points(table.read()).select(
+            lower = table.last_timestamps().select(
                 "product", (F.col("last_timestamp") + 1).cast("double").alias("start")
             )
             span = last.join(lower, "product", "left").select(
@@ -270,7 +259,8 @@ def run_load(
     run = prepare_run(spark, table, raw, responses, products, mode, start, end, ranges)
     skipped = None
     if log_skipped:
-        skipped = reason_counts(with_reason(run.fetched), ["product"]).where(F.col("kept") < F.col("fetched"))
+        counts = reason_counts(with_reason(run.fetched), ["product"]).where(F.col("kept") < F.col("fetched"))
+        skipped = stage(counts, spark, "skipped")
         for row in skipped.select("product", "fetched", "kept").collect():
             log.warning("%s: skipped %d bad candles", row["product"], row["fetched"] - row["kept"])
     periods = apply_run(spark, table, run)

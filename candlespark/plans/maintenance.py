@@ -14,7 +14,8 @@ from candlespark.operators.bars import ohlcv_bars
 from candlespark.operators.clean import enrich
 from candlespark.operators.validate import reason_counts, with_reason
 from candlespark.operators.versions import archive_version, latest_per_key, with_fetch_version
-from candlespark.plans.load import LoadResult, fetch_window, incremental_load, stage
+from candlespark.plans.load import LoadResult, fetch_window, incremental_load
+from candlespark.session import stage
 from candlespark.schema import CANDLE_COLUMNS, KEY
 from candlespark.sources.archive import archive_scan, unparseable_bodies
 from candlespark.sources.candle_table import CandleTable

@@ -12,6 +12,12 @@ supplies all three:
 * **Versions.** Rows loaded from a raw source keep the version they were
   received with, so a streaming merge can let the newer version win whatever
   order batches arrive in.
+* **Resume index.** ``_resume`` beside the data holds each product's largest
+  stored timestamp, refreshed after every committed write, so an incremental
+  run reads one row per product instead of scanning the table. It may lag
+  the data after a failure (which only makes the next run re-fetch rows it
+  then upserts idempotently) but is never ahead of it. Without the index the
+  resume points are computed from the table.
 
 Files are sorted by product and time inside each period, so a product or time
 filter skips row groups by their statistics. One writer at a time is assumed:
@@ -30,6 +36,7 @@ from pyspark.sql.utils import AnalysisException
 
 from candlespark.functions.timeutil import period_start
 from candlespark.schema import CANDLE_COLUMNS, CANDLE_SCHEMA, KEY
+from candlespark.session import stage
 
 VERSION_TYPE = T.StructType(
     [
@@ -47,6 +54,10 @@ STORED_SCHEMA = T.StructType(
 # Upper bound on rows per output file, so a dense period splits into several files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+RESUME_SCHEMA = T.StructType(
+    [T.StructField("product", T.StringType()), T.StructField("last_timestamp", T.LongType())]
+)
+
 
 def null_guard(df: DataFrame, columns: list[str], what: str = "candle table") -> DataFrame:
     """Fail the job on any row with a NULL in ``columns``; otherwise pass rows through."""
@@ -91,6 +102,31 @@ class CandleTable:
         df = self._read_stored()
         return df if df is not None else self.spark.createDataFrame([], STORED_SCHEMA)
 
+    @property
+    def index_path(self) -> str:
+        return f"{self.path}/_resume"
+
+    def last_timestamps(self) -> DataFrame:
+        """Largest stored timestamp per product (``product, last_timestamp``)."""
+        try:
+            return self.spark.read.schema(RESUME_SCHEMA).parquet(self.index_path)
+        except AnalysisException:
+            return self.read().groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
+
+    def _refresh_index(self, written: DataFrame | None) -> None:
+        """Merge the maxima of ``written`` into the index; rebuild it when None."""
+        if written is None:
+            maxes = self.read().groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
+        else:
+            fresh = written.groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
+            maxes = (
+                fresh.unionByName(self.last_timestamps())
+                .groupBy("product")
+                .agg(F.max("last_timestamp").alias("last_timestamp"))
+            )
+        staged = stage(maxes, self.spark, "resume-index")
+        staged.coalesce(1).write.mode("overwrite").parquet(self.index_path)
+
     def read(self, guard_nulls: bool = False) -> DataFrame:
         """The candle columns only. With ``guard_nulls`` the job fails on a NULL."""
         df = self.stored().select(*CANDLE_COLUMNS)
@@ -133,6 +169,7 @@ class CandleTable:
             .parquet(self.path)
         )
         self._known_to_exist = True
+        self._refresh_index(None)
 
     def touched_periods(self, batch: DataFrame) -> list:
         """Distinct storage periods of a batch: at most one per day of its span."""
@@ -163,9 +200,12 @@ class CandleTable:
             kept = stored.join(prepared.select(*KEY), KEY, "left_anti")
             merged = kept.unionByName(prepared)
         self._write(merged.select(*CANDLE_COLUMNS, "version", "period"), "overwrite")
+        self._refresh_index(prepared)
         return periods
 
     def append_new(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be absent (no stored row changes)."""
         self.create_if_absent()
-        self._write(self._with_storage_columns(rows), "append")
+        prepared = self._with_storage_columns(rows)
+        self._write(prepared, "append")
+        self._refresh_index(prepared)

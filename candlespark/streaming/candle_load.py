@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlespark.operators.clean import enrich
 from candlespark.operators.validate import reason_counts, with_reason
 from candlespark.operators.versions import latest_per_key, with_fetch_version
-from candlespark.plans.load import stage
+from candlespark.session import stage
 from candlespark.sources.candle_table import CandleTable
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from candlespark.operators.bars import BAR_COLUMNS, distinct_trades, trade_bars
-from candlespark.plans.load import stage
+from candlespark.session import stage
 from candlespark.sources.keyed import read_or_empty, upsert_by_key
 
 TRADE_STORE_SCHEMA = T.StructType(
