@@ -12,9 +12,10 @@ supplies all three:
 * **Versions.** Rows loaded from a raw source keep the version they were
   received with, so a streaming merge can let the newer version win whatever
   order batches arrive in.
-* **Resume index.** ``_resume`` beside the data holds each product's largest
-  stored timestamp, refreshed after every committed write, so an incremental
-  run reads one row per product instead of scanning the table. It may lag
+* **Resume index.** ``_resume`` beside the data is an append-only log of
+  each product's largest stored timestamp, written after every committed
+  write, so an incremental run reads about one row per product instead of
+  scanning the table. It may lag
   the data after a failure (which only makes the next run re-fetch rows it
   then upserts idempotently) but is never ahead of it. Without the index the
   resume points are computed from the table.
@@ -54,6 +55,9 @@ STORED_SCHEMA = T.StructType(
 # Upper bound on rows per output file, so a dense period splits into several files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Files the resume-index log may hold before it is compacted into one.
+MAX_INDEX_FILES = 64
+
 RESUME_SCHEMA = T.StructType(
     [T.StructField("product", T.StringType()), T.StructField("last_timestamp", T.LongType())]
 )
@@ -109,23 +113,28 @@ class CandleTable:
     def last_timestamps(self) -> DataFrame:
         """Largest stored timestamp per product (``product, last_timestamp``)."""
         try:
-            return self.spark.read.schema(RESUME_SCHEMA).parquet(self.index_path)
+            log = self.spark.read.schema(RESUME_SCHEMA).parquet(self.index_path)
         except AnalysisException:
             return self.read().groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
+        return log.groupBy("product").agg(F.max("last_timestamp").alias("last_timestamp"))
 
     def _refresh_index(self, written: DataFrame | None) -> None:
-        """Merge the maxima of ``written`` into the index; rebuild it when None."""
+        """Record the per-product maxima of ``written`` rows; rebuild from the table when None.
+
+        The index is an append-only log: maxima only grow between full
+        rewrites, so readers take the largest entry per product. A log with
+        many files is compacted into one.
+        """
         if written is None:
             maxes = self.read().groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
-        else:
-            fresh = written.groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
-            maxes = (
-                fresh.unionByName(self.last_timestamps())
-                .groupBy("product")
-                .agg(F.max("last_timestamp").alias("last_timestamp"))
-            )
-        staged = stage(maxes, self.spark, "resume-index")
-        staged.coalesce(1).write.mode("overwrite").parquet(self.index_path)
+            maxes.coalesce(1).write.mode("overwrite").parquet(self.index_path)
+            return
+        fresh = written.groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
+        fresh.coalesce(1).write.mode("append").parquet(self.index_path)
+        entries = self.spark.read.schema(RESUME_SCHEMA).parquet(self.index_path)
+        if len(entries.inputFiles()) > MAX_INDEX_FILES:
+            compact = stage(self.last_timestamps(), self.spark, "resume-index")
+            compact.coalesce(1).write.mode("overwrite").parquet(self.index_path)
 
     def read(self, guard_nulls: bool = False) -> DataFrame:
         """The candle columns only. With ``guard_nulls`` the job fails on a NULL."""
