@@ -315,7 +315,22 @@ RESPONSE_ERRORS_SQL = """SELECT f.response_id, f.product, timezone('UTC', f.fetc
                  AND s.requested_start <= f.requested_start AND s.requested_end >= f.requested_end) AS retried
 FROM responses f WHERE f.http_status <> 200"""
 
+CATALOG_COVERAGE_SQL = """SELECT p.product, p.status, count(c.timestamp) AS candles,
+       min(c.timestamp) AS first_timestamp, max(c.timestamp) AS last_timestamp,
+       COALESCE(count_if(p.listed_at IS NOT NULL AND c.timestamp < epoch(p.listed_at)), 0) AS before_listing,
+       COALESCE(count_if(p.delisted_at IS NOT NULL AND c.timestamp >= epoch(p.delisted_at)), 0) AS after_delisting
+FROM products p LEFT JOIN candle_history c ON c.product = p.product
+GROUP BY p.product, p.status"""
+
+TICK_CANDLE_DRIFT_SQL = f"""{_TICK_CANDLES}
+SELECT s.product, s.timestamp, s.close AS stored_close, r.close AS rebuilt_close, s.close - r.close AS close_diff,
+       s.high - r.high AS high_diff, s.low - r.low AS low_diff,
+       s.volume AS stored_volume, r.volume AS rebuilt_volume, s.volume - r.volume AS volume_diff
+FROM candle_history s JOIN candles r ON r.product = s.product AND r.timestamp = s.timestamp"""
+
 EXPECTED_SQL = {
+    "catalog_coverage": CATALOG_COVERAGE_SQL,
+    "tick_candle_drift": TICK_CANDLE_DRIFT_SQL,
     "ohlcv_bars": OHLCV_BARS_SQL,
     "multi_granularity_bars": MULTI_GRANULARITY_BARS_SQL,
     "daily_candles": DAILY_CANDLES_SQL,

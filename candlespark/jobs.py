@@ -321,3 +321,17 @@ def load_and_report_job(spark: SparkSession, folder: str) -> DataFrame:
         spark, table, t.raw_candles(), t.responses(), t.products(), new_work_path(spark, "reports")
     )
     return counts
+
+
+# -- audits of the catalog and of stored candles against the trade feed -------
+
+
+def catalog_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return audits.catalog_coverage(t.products(), t.candle_history())
+
+
+def tick_candle_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    rebuilt, _ = M.tick_candles(t.ticks())
+    return audits.candle_drift(t.candle_history(), rebuilt)

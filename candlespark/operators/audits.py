@@ -92,3 +92,60 @@ def response_errors(responses: DataFrame) -> DataFrame:
         "http_status",
         F.coalesce(F.col("retried"), F.lit(False)).alias("retried"),
     )
+
+
+def catalog_coverage(products: DataFrame, candles: DataFrame) -> DataFrame:
+    """Per catalog product: its status, stored span and candle count, and the
+    stored candles that fall outside its listing window (before ``listed_at``
+    or at or after ``delisted_at``), which a load should not have fetched.
+
+    One aggregation over the table's product and time columns, joined to the
+    catalog (one row per product) on ``product``.
+    """
+    per_product = candles.select("product", "timestamp").join(
+        products.select("product", "listed_at", "delisted_at"), "product", "inner"
+    )
+    ts = F.col("timestamp")
+    stored = per_product.groupBy("product").agg(
+        F.count(F.lit(1)).alias("candles"),
+        F.min(ts).alias("first_timestamp"),
+        F.max(ts).alias("last_timestamp"),
+        F.count_if(F.col("listed_at").isNotNull() & (ts < F.unix_seconds(F.col("listed_at")))).alias("before_listing"),
+        F.count_if(F.col("delisted_at").isNotNull() & (ts >= F.unix_seconds(F.col("delisted_at")))).alias(
+            "after_delisting"
+        ),
+    )
+    out = products.select("product", "status").join(stored, "product", "left")
+    return out.select(
+        "product",
+        "status",
+        F.coalesce(F.col("candles"), F.lit(0)).cast("long").alias("candles"),
+        "first_timestamp",
+        "last_timestamp",
+        F.coalesce(F.col("before_listing"), F.lit(0)).cast("long").alias("before_listing"),
+        F.coalesce(F.col("after_delisting"), F.lit(0)).cast("long").alias("after_delisting"),
+    )
+
+
+def candle_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Stored candles against candles rebuilt from the trade feed.
+
+    One row per (product, timestamp) present in both: the stored and rebuilt
+    close and volume, and the differences of close, high, low and volume
+    (stored minus rebuilt). A shuffled join on the full key.
+    """
+    s = stored.select("product", "timestamp", "close", "high", "low", "volume").alias("s")
+    r = rebuilt.select("product", "timestamp", "close", "high", "low", "volume").alias("r")
+    j = s.join(r, ["product", "timestamp"], "inner")
+    return j.select(
+        "product",
+        "timestamp",
+        F.col("s.close").alias("stored_close"),
+        F.col("r.close").alias("rebuilt_close"),
+        (F.col("s.close") - F.col("r.close")).alias("close_diff"),
+        (F.col("s.high") - F.col("r.high")).alias("high_diff"),
+        (F.col("s.low") - F.col("r.low")).alias("low_diff"),
+        F.col("s.volume").alias("stored_volume"),
+        F.col("r.volume").alias("rebuilt_volume"),
+        (F.col("s.volume") - F.col("r.volume")).alias("volume_diff"),
+    )

@@ -10,6 +10,8 @@ from candlespark.streaming import jobs as SJ
 from tests.conftest import assert_same_rows, duckdb_rows, scale_dir
 
 JOBS = {
+    "catalog_coverage": J.catalog_coverage_job,
+    "tick_candle_drift": J.tick_candle_drift_job,
     "ohlcv_bars": J.ohlcv_bars_job,
     "multi_granularity_bars": J.multi_granularity_bars_job,
     "daily_candles": J.daily_candles_job,
