@@ -34,6 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from candlespark.functions.timeutil import period_start
 from candlespark.operators.clean import enrich
 from candlespark.operators.validate import raw_time, reason_counts, with_reason
 from candlespark.operators.versions import latest_per_key, with_fetch_version
@@ -137,33 +138,45 @@ def fetch_window(
     return fetched
 
 
-def prepare_batch(spark: SparkSession, fetched: DataFrame, responses: DataFrame) -> tuple[DataFrame, dict]:
+def prepare_batch(
+    spark: SparkSession, fetched: DataFrame, responses: DataFrame, period: str = "day"
+) -> tuple[DataFrame, dict]:
     """Validate, enrich and reduce fetched rows to one staged row per key.
 
     Returns the staged batch (candle columns plus ``version``) and the
-    observed counters ``fetched`` and ``transformed``.
+    counters observed while it was written: ``fetched``, ``transformed`` and
+    ``periods`` (the storage periods of the kept rows, at most one per day of
+    the batch's span), so no further pass is needed to find them.
     """
     validated = with_reason(with_fetch_version(fetched, responses))
+    kept = F.col("reason").isNull()
     obs = Observation("load")
     observed = validated.observe(
         obs,
         F.count(F.lit(1)).alias("fetched"),
-        F.count_if(F.col("reason").isNull()).alias("transformed"),
+        F.count_if(kept).alias("transformed"),
+        F.collect_set(F.when(kept, period_start(raw_time(F.col("candle")), period))).alias("periods"),
     )
-    clean = enrich(observed.where(F.col("reason").isNull()), carry=["version"])
+    clean = enrich(observed.where(kept), carry=["version"])
     latest = latest_per_key(clean, keep_version=True)
     staged = stage(latest, spark, "batch")
     counts = obs.get
-    return staged, {"fetched": int(counts.get("fetched", 0)), "transformed": int(counts.get("transformed", 0))}
+    return staged, {
+        "fetched": int(counts.get("fetched", 0)),
+        "transformed": int(counts.get("transformed", 0)),
+        "periods": sorted(counts.get("periods") or []),
+    }
 
 
 def _manifest_path(table: CandleTable, run_id: str) -> str:
     return f"{table.path}/_runs/{run_id}"
 
 
-def write_manifest(spark: SparkSession, table: CandleTable, run_id: str, ranges: DataFrame) -> None:
-    """Record each product's fetch range before the table is written."""
-    ranges.coalesce(1).write.mode("overwrite").parquet(f"{_manifest_path(table, run_id)}/ranges")
+def write_manifest(spark: SparkSession, table: CandleTable, run_id: str, ranges: DataFrame) -> DataFrame:
+    """Record each product's fetch range before the table is written; returns it as read back."""
+    path = f"{_manifest_path(table, run_id)}/ranges"
+    ranges.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(ranges.schema).parquet(path)
 
 
 def mark_complete(spark: SparkSession, table: CandleTable, run_id: str) -> None:
@@ -214,7 +227,7 @@ def prepare_run(
     run_id = f"run-{uuid.uuid4().hex[:12]}"
     table.create_if_absent()
     fetched = fetch_window(raw, products, mode, table, start, end, ranges)
-    batch, counts = prepare_batch(spark, fetched, responses)
+    batch, counts = prepare_batch(spark, fetched, responses, table.period)
     span = None
     if counts["transformed"] > 0:
         last = batch.groupBy("product").agg((F.max("timestamp") + F.lit(_SECOND_FRACTION)).alias("end"))
@@ -228,17 +241,16 @@ def prepare_run(
         else:
             lo = float(start) if (mode == "range" and start is not None) else float("-inf")
             span = last.select("product", F.lit(lo).alias("start"), "end")
-        span = stage(span, spark, "run-ranges")
+        span = write_manifest(spark, table, run_id, span)
     return PreparedRun(run_id, mode, batch, counts, fetched, span)
 
 
 def apply_run(spark: SparkSession, table: CandleTable, run: PreparedRun) -> list:
-    """Record the run's fetch ranges, merge its batch, and mark it complete."""
+    """Merge the run's batch (its fetch ranges are already recorded) and mark it complete."""
     if run.counts["transformed"] == 0:
         log.info("no new candles; the table is left untouched")
         return []
-    write_manifest(spark, table, run.run_id, run.ranges)
-    periods = table.upsert(run.batch)
+    periods = table.upsert(run.batch, periods=run.counts["periods"])
     mark_complete(spark, table, run.run_id)
     return periods
 
@@ -276,8 +288,8 @@ def upsert_raw(spark: SparkSession, table: CandleTable, raw: DataFrame, response
     """
     run_id = f"upsert-{uuid.uuid4().hex[:12]}"
     table.create_if_absent()
-    batch, counts = prepare_batch(spark, raw, responses)
-    periods = table.upsert(batch) if counts["transformed"] else []
+    batch, counts = prepare_batch(spark, raw, responses, table.period)
+    periods = table.upsert(batch, periods=counts["periods"]) if counts["transformed"] else []
     return LoadResult(counts["fetched"], counts["transformed"], counts["transformed"], periods, run_id)
 
 

@@ -185,7 +185,7 @@ class CandleTable:
         prepared = self._with_storage_columns(batch)
         return sorted(r[0] for r in prepared.select("period").distinct().collect())
 
-    def upsert(self, batch: DataFrame, versioned: bool = False) -> list:
+    def upsert(self, batch: DataFrame, versioned: bool = False, periods: list | None = None) -> list:
         """Merge ``batch`` (one row per key) into the table; returns the periods rewritten.
 
         Default: batch rows replace stored rows with the same key whole, other
@@ -193,10 +193,11 @@ class CandleTable:
         replaces a stored row only if its version is not older (rows without
         a version are oldest), so batches may arrive in any order or twice.
         ``batch`` should be materialized (staged): it is read twice.
+        ``periods`` may name the batch's storage periods when already known.
         """
         self.create_if_absent()
         prepared = self._with_storage_columns(batch)
-        periods = self.touched_periods(batch)
+        periods = self.touched_periods(batch) if periods is None else sorted(periods)
         if not periods:
             return []
         stored = self.stored().where(F.col("period").isin(periods))
