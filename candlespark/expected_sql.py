@@ -328,7 +328,56 @@ SELECT s.product, s.timestamp, s.close AS stored_close, r.close AS rebuilt_close
        s.volume AS stored_volume, r.volume AS rebuilt_volume, s.volume - r.volume AS volume_diff
 FROM candle_history s JOIN candles r ON r.product = s.product AND r.timestamp = s.timestamp"""
 
+# Per product, hours whose volume is at least five times the median of the
+# previous 24 hours' volumes, judged with at least 12 such hours and a median
+# above zero.
+VOLUME_OUTLIERS_SQL = """WITH w AS (
+    SELECT product, timestamp, volume,
+           median(volume) OVER win AS median_volume, count(volume) OVER win AS prior_hours
+    FROM candle_history WHERE product IS NOT NULL AND timestamp IS NOT NULL
+    WINDOW win AS (PARTITION BY product ORDER BY timestamp RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING))
+SELECT product, timestamp, volume, median_volume, CAST(prior_hours AS INTEGER) AS prior_hours,
+       volume / median_volume AS ratio
+FROM w WHERE prior_hours >= 12 AND median_volume > 0 AND volume >= 5.0 * median_volume"""
+
+# The fetch plan of FETCH_PLAN_SQL, each product's range also cut to its
+# listing window: from the hour holding listed_at to one second before
+# delisted_at.
+LISTING_FETCH_PLAN_SQL = """WITH listing AS (
+    SELECT product, max(floor(epoch(listed_at)))::BIGINT AS listed, min(floor(epoch(delisted_at)))::BIGINT AS delisted
+    FROM products GROUP BY product),
+last AS (SELECT product, max(timestamp) AS last_ts FROM candle_history GROUP BY product),
+bounds AS (
+    SELECT l.product, COALESCE(t.last_ts + 1, 1735689600) AS s0, l.listed, l.delisted
+    FROM listing l LEFT JOIN last t ON t.product = l.product),
+starts AS (
+    SELECT product, greatest(s0, COALESCE((listed // 3600) * 3600, s0)) AS s,
+           least(1743465599, COALESCE(delisted - 1, 1743465599)) AS e
+    FROM bounds),
+slices AS (SELECT product, s, e, unnest(range(0, (e - s) // 1080000 + 1)) AS k FROM starts WHERE s <= e)
+SELECT product, CAST(k AS INTEGER) AS slice_no, s + k * 1080000 AS slice_start,
+       least(s + (k + 1) * 1080000 - 1, e) AS slice_end
+FROM slices"""
+
+# Catalog rows whose cleaned display name is missing or differs from
+# BASE/QUOTE, or whose id differs from BASE-QUOTE; one row per problem.
+CATALOG_DISPLAY_NAMES_SQL = """WITH c AS (
+    SELECT product, display_name, nullif(upper(trim(display_name)), '') AS cleaned_name,
+           concat_ws('/', upper(trim(base_currency)), upper(trim(quote_currency))) AS expected_name,
+           concat_ws('-', upper(trim(base_currency)), upper(trim(quote_currency))) AS expected_id
+    FROM products)
+SELECT product, display_name, cleaned_name, expected_name, 'missing_name' AS problem FROM c WHERE cleaned_name IS NULL
+UNION ALL
+SELECT product, display_name, cleaned_name, expected_name, 'name_mismatch' FROM c
+WHERE cleaned_name IS NOT NULL AND cleaned_name <> expected_name
+UNION ALL
+SELECT product, display_name, cleaned_name, expected_name, 'id_mismatch' FROM c
+WHERE product IS NULL OR product <> expected_id"""
+
 EXPECTED_SQL = {
+    "volume_outliers": VOLUME_OUTLIERS_SQL,
+    "listing_fetch_plan": LISTING_FETCH_PLAN_SQL,
+    "catalog_display_names": CATALOG_DISPLAY_NAMES_SQL,
     "catalog_coverage": CATALOG_COVERAGE_SQL,
     "tick_candle_drift": TICK_CANDLE_DRIFT_SQL,
     "ohlcv_bars": OHLCV_BARS_SQL,

@@ -141,6 +141,10 @@ def most_volatile_hours_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.most_volatile_hours(Tables(spark, folder).candle_history())
 
 
+def volume_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.volume_outliers(Tables(spark, folder).candle_history())
+
+
 def approx_volume_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.volume_percentiles(Tables(spark, folder).candle_history())
 
@@ -230,6 +234,11 @@ def fetch_plan_job(spark: SparkSession, folder: str) -> DataFrame:
     return ranged.fetch_plan(t.products(), t.candle_history(), DEFAULT_END, DEFAULT_START)
 
 
+def listing_fetch_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ranged.fetch_plan(t.products(), t.candle_history(), DEFAULT_END, DEFAULT_START, respect_listing=True)
+
+
 def response_errors_job(spark: SparkSession, folder: str) -> DataFrame:
     return audits.response_errors(Tables(spark, folder).responses())
 
@@ -335,3 +344,7 @@ def tick_candle_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     rebuilt, _ = M.tick_candles(t.ticks())
     return audits.candle_drift(t.candle_history(), rebuilt)
+
+
+def catalog_display_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.display_name_problems(Tables(spark, folder).products())

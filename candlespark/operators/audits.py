@@ -149,3 +149,32 @@ def candle_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         F.col("r.volume").alias("rebuilt_volume"),
         (F.col("s.volume") - F.col("r.volume")).alias("volume_diff"),
     )
+
+
+def display_name_problems(products: DataFrame) -> DataFrame:
+    """Catalog rows whose display name disagrees with the product id.
+
+    The display name is the catalog's only free-text column. It is cleaned
+    (trimmed, upper case) and compared with ``BASE/QUOTE`` from the two
+    currency columns; the id itself should read ``BASE-QUOTE``. One row per
+    problem: ``missing_name`` (NULL or blank), ``name_mismatch`` (the
+    cleaned name differs) or ``id_mismatch`` (the id differs from its
+    halves). A projection and filter; no shuffle.
+    """
+    base = F.upper(F.trim(F.col("base_currency")))
+    quote = F.upper(F.trim(F.col("quote_currency")))
+    cleaned = F.nullif(F.upper(F.trim(F.col("display_name"))), F.lit(""))
+    expected = F.concat_ws("/", base, quote)
+    checks = [
+        ("missing_name", cleaned.isNull()),
+        ("name_mismatch", cleaned.isNotNull() & (cleaned != expected)),
+        ("id_mismatch", ~F.coalesce(F.col("product") == F.concat_ws("-", base, quote), F.lit(False))),
+    ]
+    flags = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+    return products.select(
+        "product",
+        "display_name",
+        cleaned.alias("cleaned_name"),
+        expected.alias("expected_name"),
+        F.explode(flags).alias("problem"),
+    )

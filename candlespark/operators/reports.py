@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlespark.functions import mid_price, spread, spread_pct
 from candlespark.functions.timeutil import HOUR_SECONDS
-from candlespark.operators.series import running_sum, top_n_per_group
+from candlespark.operators.series import running_sum, top_n_per_group, trailing_median
 
 SERIES_ORDER = ["product", "datetime"]
 
@@ -137,6 +137,38 @@ def most_volatile_hours(candles: DataFrame, n: int = 10) -> DataFrame:
     return top.select("product", F.col("rank").cast("int"), "timestamp", "spread_pct")
 
 
+def volume_outliers(
+    candles: DataFrame, window_hours: int = 24, min_hours: int = 12, ratio: float = 5.0
+) -> DataFrame:
+    """Hours whose volume is at least ``ratio`` times the median volume of
+    the same product's previous ``window_hours`` hours.
+
+    Such hours often come from duplicated or mis-merged candles. An hour is
+    judged only when at least ``min_hours`` earlier hours with a volume lie in
+    its window and their median is above zero. The median is exact, computed
+    per (product, day) block with the previous day copied in as context.
+    """
+    base = candles.where(F.col("product").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "product", "timestamp", "volume"
+    )
+    judged = trailing_median(
+        base, "product", "timestamp", "volume", window_hours * HOUR_SECONDS, "median_volume", "prior_hours"
+    )
+    flagged = judged.where(
+        (F.col("prior_hours") >= min_hours)
+        & (F.col("median_volume") > 0)
+        & (F.col("volume") >= F.lit(ratio) * F.col("median_volume"))
+    )
+    return flagged.select(
+        "product",
+        "timestamp",
+        "volume",
+        "median_volume",
+        F.col("prior_hours").cast("int"),
+        (F.col("volume") / F.col("median_volume")).alias("ratio"),
+    )
+
+
 def volume_percentiles(candles: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of hourly volume per product.
 

@@ -96,26 +96,43 @@ def fetch_plan(
     default_start: int,
     slice_candles: int = 300,
     granularity: int = 3600,
+    respect_listing: bool = False,
 ) -> DataFrame:
     """The ranged requests of a run: per product, slices of ``slice_candles``.
 
     A product starts after its last stored hour (or at ``default_start``);
     slice k covers ``start + k*w`` through ``min(start + (k+1)*w - 1, end)``
     with ``w = slice_candles * granularity``. The slices tile ``[start, end]``.
+
+    With ``respect_listing`` the catalog's listing window bounds each product
+    too: requests begin no earlier than the candle holding ``listed_at`` and
+    end one second before ``delisted_at``, so no slice asks for hours that
+    cannot hold trades. A product whose window is empty gets no slices.
     """
     width = slice_candles * granularity
     last = resume_points(candles)
-    starts = products.select("product").distinct().join(last, "product", "left").select(
-        "product", F.coalesce(F.col("last_timestamp") + 1, F.lit(int(default_start))).alias("_start")
+    start = F.coalesce(F.col("last_timestamp") + 1, F.lit(int(default_start)))
+    stop = F.lit(int(end)).cast("long")
+    catalog = products.select("product").distinct()
+    if respect_listing:
+        listing = products.groupBy("product").agg(
+            F.max(F.unix_seconds("listed_at")).alias("_listed"), F.min(F.unix_seconds("delisted_at")).alias("_delisted")
+        )
+        catalog = listing
+        first_candle = F.floor(F.col("_listed") / F.lit(granularity)).cast("long") * F.lit(granularity)
+        start = F.greatest(start, F.coalesce(first_candle, start))
+        stop = F.least(stop, F.coalesce(F.col("_delisted") - 1, stop))
+    starts = catalog.join(last, "product", "left").select(
+        "product", start.alias("_start"), stop.alias("_stop")
     )
-    n = F.floor((F.lit(int(end)) - F.col("_start")) / F.lit(width)).cast("int")
-    slices = starts.where(F.col("_start") <= F.lit(int(end))).select(
-        "product", "_start", F.explode(F.sequence(F.lit(0), n)).alias("slice_no")
+    n = F.floor((F.col("_stop") - F.col("_start")) / F.lit(width)).cast("int")
+    slices = starts.where(F.col("_start") <= F.col("_stop")).select(
+        "product", "_start", "_stop", F.explode(F.sequence(F.lit(0), n)).alias("slice_no")
     )
     s = F.col("_start") + F.col("slice_no").cast("long") * F.lit(width)
     return slices.select(
         "product",
         F.col("slice_no").cast("int"),
         s.alias("slice_start"),
-        F.least(s + F.lit(width - 1), F.lit(int(end))).cast("long").alias("slice_end"),
+        F.least(s + F.lit(width - 1), F.col("_stop")).cast("long").alias("slice_end"),
     )

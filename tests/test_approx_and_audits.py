@@ -86,3 +86,57 @@ def test_response_errors_flags_covering_retries(spark):
 
     got = {r["response_id"]: r["retried"] for r in response_errors(df).collect()}
     assert got == {1: True, 3: False, 5: False}
+
+
+def _brute_trailing(rows, window):
+    """Median and count of non-NULL values in [t - window, t - 1], row by row."""
+    out = []
+    for g, t, v in rows:
+        prior = sorted(pv for pg, pt, pv in rows if pg == g and t - window <= pt <= t - 1 and pv is not None)
+        n = len(prior)
+        if n == 0:
+            med = None
+        elif n % 2:
+            med = prior[n // 2]
+        else:
+            med = (prior[n // 2 - 1] + prior[n // 2]) / 2
+        out.append((g, t, v, med, n))
+    return sorted(out, key=lambda r: (r[0], r[1], -1 if r[2] is None else r[2]))
+
+
+def test_trailing_median_matches_brute_force_across_blocks(spark):
+    from candlespark.operators.series import trailing_median
+
+    # Hours on both sides of day boundaries, a repeated timestamp, NULL
+    # values, a lone group and a gap longer than the window.
+    day = 86400
+    rows = [("a", day - 3600 * k, float(k)) for k in range(1, 8)]
+    rows += [("a", day + 3600 * k, float(10 * k)) for k in range(0, 6)]
+    rows += [("a", day + 7200, 99.0), ("a", day + 3 * 3600, None), ("a", 5 * day, 7.0)]
+    rows += [("b", 2 * day, 1.0), ("b", 2 * day + 1, None)]
+    df = spark.createDataFrame(rows, "g string, t long, v double")
+    for window, block in [(4 * 3600, day), (2 * day, day), (3 * 3600, 3600)]:
+        got = trailing_median(df, "g", "t", "v", window, "med", "n", block_seconds=block)
+        got_rows = sorted(
+            ((r.g, r.t, r.v, r.med, r.n) for r in got.collect()),
+            key=lambda r: (r[0], r[1], -1 if r[2] is None else r[2]),
+        )
+        want = _brute_trailing(rows, window)
+        assert len(got_rows) == len(want)
+        for a, b in zip(got_rows, want):
+            assert a[:3] == b[:3] and a[4] == b[4]
+            assert (a[3] is None and b[3] is None) or math.isclose(a[3], b[3], rel_tol=1e-12)
+
+
+def test_listing_fetch_plan_stays_inside_listing_window(spark):
+    folder = scale_dir("sf0.01")
+    t = Tables(spark, folder)
+    plan = J.listing_fetch_plan_job(spark, folder)
+    joined = plan.join(t.products().select("product", "listed_at", "delisted_at"), "product")
+    outside = joined.where(
+        (F.col("delisted_at").isNotNull() & (F.col("slice_end") >= F.unix_seconds("delisted_at")))
+        | (F.col("listed_at").isNotNull() & (F.col("slice_end") < F.unix_seconds("listed_at")))
+    )
+    assert outside.count() == 0
+    unguarded = J.fetch_plan_job(spark, folder).select("product").distinct().count()
+    assert plan.select("product").distinct().count() <= unguarded

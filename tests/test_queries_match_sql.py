@@ -10,6 +10,9 @@ from candlespark.streaming import jobs as SJ
 from tests.conftest import assert_same_rows, duckdb_rows, scale_dir
 
 JOBS = {
+    "volume_outliers": J.volume_outliers_job,
+    "listing_fetch_plan": J.listing_fetch_plan_job,
+    "catalog_display_names": J.catalog_display_names_job,
     "catalog_coverage": J.catalog_coverage_job,
     "tick_candle_drift": J.tick_candle_drift_job,
     "ohlcv_bars": J.ohlcv_bars_job,
