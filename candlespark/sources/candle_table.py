@@ -70,6 +70,17 @@ def null_guard(df: DataFrame, columns: list[str], what: str = "candle table") ->
     return df.where(F.when(any_null, F.raise_error(msg)).otherwise(F.lit(True)))
 
 
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """Range-partition on (period, product, timestamp) and sort within tasks.
+
+    A whole period never lands on one task: a day holding a large share of
+    the rows is split over several, each writing a sorted, contiguous run of
+    keys, so files stay few per period and scans can skip by product.
+    """
+    order = ["period", "product", "timestamp"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 class CandleTable:
     """A candle table at ``path``, partitioned by UTC ``period`` ('day' or 'month')."""
 
@@ -156,7 +167,7 @@ class CandleTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         checked = null_guard(rows, CANDLE_COLUMNS)
-        laid_out = checked.repartition("period").sortWithinPartitions("period", "product", "timestamp")
+        laid_out = _laid_out(checked)
         (
             laid_out.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
@@ -169,8 +180,7 @@ class CandleTable:
         """Write ``rows`` (candle columns, one per key) as the table's whole content."""
         checked = null_guard(self._with_storage_columns(rows), CANDLE_COLUMNS)
         (
-            checked.repartition("period")
-            .sortWithinPartitions("period", "product", "timestamp")
+            _laid_out(checked)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

@@ -36,8 +36,8 @@ def upsert_by_key(
     stored = read_or_empty(spark, path, schema).where(F.col(period).isin(periods))
     merged = stored.join(batch.select(*key), key, "left_anti").select(*cols).unionByName(batch.select(*cols))
     (
-        merged.repartition(period)
-        .sortWithinPartitions(*key)
+        merged.repartitionByRange(period, *key)
+        .sortWithinPartitions(period, *key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(period)

@@ -56,6 +56,10 @@ def _day_of_us(us):
     return F.date_from_unix_date(F.floor(us / F.lit(86_400_000_000)).cast("int"))
 
 
+def _hour_of_us(us):
+    return F.floor(us / F.lit(3_600_000_000)) * 3600
+
+
 def merge_tick_batch(
     spark: SparkSession, batch: DataFrame, trades_path: str, bars_path: str, updates_path: str, batch_id: int
 ) -> None:
@@ -69,9 +73,14 @@ def merge_tick_batch(
     new = arrived.join(known, "trade_id", "left_anti").select(*TRADE_STORE_SCHEMA.fieldNames())
     new.write.mode("append").partitionBy("day").parquet(trades_path)
 
-    touched = arrived.select("product", (F.floor(F.col("us") / F.lit(3_600_000_000)) * 3600).alias("timestamp")).distinct()
-    trades = read_or_empty(spark, trades_path, TRADE_STORE_SCHEMA).where(F.col("day").isin(days))
-    bars = trade_bars(distinct_trades_from_store(trades), 3600).join(touched, ["product", "timestamp"], "left_semi")
+    touched = arrived.select("product", _hour_of_us(F.col("us")).alias("timestamp")).distinct()
+    stored = read_or_empty(spark, trades_path, TRADE_STORE_SCHEMA).where(F.col("day").isin(days))
+    in_touched_hours = (
+        stored.withColumn("timestamp", _hour_of_us(F.col("us")))
+        .join(touched, ["product", "timestamp"], "left_semi")
+        .drop("timestamp")
+    )
+    bars = trade_bars(distinct_trades_from_store(in_touched_hours), 3600)
     bars = bars.select(*BAR_COLUMNS).withColumn("day", F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
     updated = stage(bars, spark, "tick-bars")
     updated.write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}")
