@@ -194,8 +194,8 @@ def candle_slice(
     """Stored candles of chosen products within ``[start, end]`` epoch seconds.
 
     No products (or an empty list) means all; missing bounds are unbounded.
-    The filters reach the Parquet scan, and on a day-partitioned table the
-    time bounds prune partitions.
+    The filters reach the Parquet scan as pushed filters; on the stored
+    candle table use ``CandleTable.slice``, which also prunes its periods.
     """
     out = candles
     if products:

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from candlespark.functions.timeutil import period_start
+from candlespark.operators.reports import candle_slice
 from candlespark.schema import CANDLE_COLUMNS, CANDLE_SCHEMA, KEY
 from candlespark.session import stage
 
@@ -152,6 +153,22 @@ class CandleTable:
         df = self.stored().select(*CANDLE_COLUMNS)
         return null_guard(df, CANDLE_COLUMNS) if guard_nulls else df
 
+    def slice(
+        self, products: list[str] | None = None, start: int | None = None, end: int | None = None
+    ) -> DataFrame:
+        """Candles of chosen products within ``[start, end]`` epoch seconds.
+
+        Besides the ``timestamp`` bounds, the storage periods holding them are
+        bounded too, so the scan skips every day (or month) folder outside the
+        range instead of opening its files.
+        """
+        stored = self.stored()
+        if start is not None:
+            stored = stored.where(F.col("period") >= period_start(F.lit(int(start)), self.period))
+        if end is not None:
+            stored = stored.where(F.col("period") <= period_start(F.lit(int(end)), self.period))
+        return candle_slice(stored.select(*CANDLE_COLUMNS), products, start, end)
+
     def open(self) -> DataFrame:
         """Create the table if absent and read it, refusing NULLs."""
         self.create_if_absent()

@@ -125,3 +125,23 @@ def test_load_and_report_counts_equal_table_rows(spark):
     counts = {r["report"]: r["rows"] for r in J.load_and_report_job(spark, folder).collect()}
     n = J.incremental_load_job(spark, folder).count()
     assert set(counts.values()) == {n} and len(counts) == 4
+
+
+@pytest.mark.parametrize("period", ["day", "month"])
+def test_slice_prunes_periods_and_equals_a_plain_filter(spark, period):
+    history = Tables(spark, scale_dir("sf0.001")).candle_history()
+    table = CandleTable(spark, new_work_path(spark, f"slice-{period}"), period=period)
+    table.replace_all(history)
+    lo, hi = history.agg(F.min("timestamp"), F.max("timestamp")).first()
+    start, end = lo + (hi - lo) // 3 + 1234, hi - (hi - lo) // 3 - 1
+    name = history.select("product").orderBy("product").first()[0]
+    for products in (None, [name]):
+        got = table.slice(products, start, end)
+        expected = table.read().where(F.col("timestamp").between(start, end))
+        if products:
+            expected = expected.where(F.col("product").isin(products))
+        assert got.count() == expected.count() > 0
+        assert got.exceptAll(expected).count() == 0
+    plan = table.slice(None, start, end)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(period" in plan and "period#" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert table.slice(None, hi + 1, hi + 10).count() == 0
