@@ -126,7 +126,7 @@ def sliced_catch_up(
     has stored rows) and each run moves one day on, until ``E_k >= until``.
     The table is written after every run.
     """
-    resume = table.read().groupBy("product").agg(F.max("timestamp").alias("t")).agg(F.min("t").alias("m"))
+    resume = table.last_timestamps().agg(F.min("last_timestamp").alias("m"))
     smallest = resume.first()["m"]
     base = smallest if smallest is not None else first_bound
     if base is None:
