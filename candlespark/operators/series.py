@@ -37,7 +37,10 @@ def running_sum(
 
     ``order`` is an epoch-second column, unique within a group. Each value is
     taken as a ``scale``-place decimal, so the sum is exact before it is turned
-    back into a double.
+    back into a double. Rows are shuffled once, on (group, block): the
+    windowed sums and the block totals share that shuffle, so ``df`` is
+    computed once. The join is null-safe so no inferred filter makes the
+    two branches differ and stops the shuffle from being reused.
     """
     dec = f"decimal(38,{scale})"
     block = F.floor(F.col(order) / F.lit(block_seconds)).cast("long")
@@ -46,18 +49,19 @@ def running_sum(
     within = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    rows = rows.withColumn("_in_block", F.sum("_v").over(within))
+    summed = rows.withColumn("_in_block", F.sum("_v").over(within))
 
     totals = rows.groupBy(group, "_block").agg(F.sum("_v").alias("_block_total"))
     earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        group,
-        "_block",
+        F.col(group).alias("_group"),
+        F.col("_block").alias("_at"),
         F.coalesce(F.sum("_block_total").over(earlier), F.lit(0).cast(dec)).alias("_offset"),
     )
-    joined = rows.join(offsets, [group, "_block"], "inner")
+    same_block = F.col(group).eqNullSafe(F.col("_group")) & F.col("_block").eqNullSafe(F.col("_at"))
+    joined = summed.join(offsets, same_block, "inner")
     result = (F.col("_in_block") + F.col("_offset")).cast("double")
-    return joined.withColumn(out, result).drop("_block", "_v", "_in_block", "_offset")
+    return joined.withColumn(out, result).drop("_block", "_v", "_in_block", "_offset", "_group", "_at")
 
 
 def trailing_median(
