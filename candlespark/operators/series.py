@@ -37,10 +37,10 @@ def running_sum(
 
     ``order`` is an epoch-second column, unique within a group. Each value is
     taken as a ``scale``-place decimal, so the sum is exact before it is turned
-    back into a double. Rows are shuffled once, on (group, block): the
-    windowed sums and the block totals share that shuffle, so ``df`` is
-    computed once. The join is null-safe so no inferred filter makes the
-    two branches differ and stops the shuffle from being reused.
+    back into a double. The rows and the block totals both read ``df``; the
+    join between them is null-safe, so the optimizer infers no extra filter
+    for either side, their upstream plans stay identical and adaptive
+    execution reuses ``df``'s shuffles instead of computing it twice.
     """
     dec = f"decimal(38,{scale})"
     block = F.floor(F.col(order) / F.lit(block_seconds)).cast("long")
