@@ -145,3 +145,41 @@ def test_slice_prunes_periods_and_equals_a_plain_filter(spark, period):
     plan = table.slice(None, start, end)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(period" in plan and "period#" in plan.split("PartitionFilters:")[1].split("]")[0]
     assert table.slice(None, hi + 1, hi + 10).count() == 0
+
+
+def _synthetic_candles(spark, n, first_hour):
+    """``n`` flat candles, made up for the test, over 50 products from ``first_hour``."""
+    ids = spark.range(n)
+    ts = F.lit(first_hour) + (F.col("id") / 50).cast("long") * 3600
+    return ids.select(
+        F.concat(F.lit("P"), F.lpad((F.col("id") % 50).cast("string"), 2, "0")).alias("product"),
+        ts.alias("timestamp"),
+        F.timestamp_seconds(ts).alias("datetime"),
+        *[F.lit(1.0).alias(c) for c in ("open", "high", "low", "close", "volume", "avg_price")],
+        F.lit(0.0).alias("price_change"),
+        F.lit(0.0).alias("price_change_pct"),
+    )
+
+
+def test_a_hot_day_is_written_by_several_tasks_as_sorted_runs(spark):
+    day = 1_763_337_600
+    hot = _synthetic_candles(spark, 1200, day)
+    cold = _synthetic_candles(spark, 50, day + 5 * 86_400)
+    table = CandleTable(spark, new_work_path(spark, "hot-day"))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        table.replace_all(hot.unionByName(cold))
+    finally:
+        spark.conf.set(key, before)
+    stored = table.stored().withColumn("file", F.input_file_name())
+    per_file = stored.groupBy("period", "file").agg(
+        F.min(F.struct("product", "timestamp")).alias("lo"), F.max(F.struct("product", "timestamp")).alias("hi")
+    )
+    hot_files = per_file.where(F.col("period") == F.lit("2025-11-17").cast("date")).orderBy("lo").collect()
+    assert len(hot_files) > 1
+    for a, b in zip(hot_files, hot_files[1:]):
+        assert (a["hi"]["product"], a["hi"]["timestamp"]) < (b["lo"]["product"], b["lo"]["timestamp"])
+    assert table.read().count() == 1250
+    assert table.read().exceptAll(hot.unionByName(cold)).count() == 0
