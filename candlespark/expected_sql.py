@@ -374,7 +374,23 @@ UNION ALL
 SELECT product, display_name, cleaned_name, expected_name, 'id_mismatch' FROM c
 WHERE product IS NULL OR product <> expected_id"""
 
+# Per product and stored hour: the return over the close one hour earlier and
+# the sample standard deviation of the returns of the last 24 hours.
+ROLLING_RETURN_VOLATILITY_SQL = """WITH c AS (
+    SELECT DISTINCT product, timestamp, datetime, close FROM candle_history
+    WHERE product IS NOT NULL AND timestamp IS NOT NULL),
+r AS (
+    SELECT c.product, c.timestamp, c.datetime, c.close,
+           CASE WHEN p.close <> 0 THEN c.close / p.close - 1 END AS hourly_return
+    FROM c LEFT JOIN c AS p ON p.product = c.product AND p.timestamp = c.timestamp - 3600)
+SELECT product, timestamp, datetime, close, hourly_return,
+       stddev_samp(hourly_return) OVER win AS volatility,
+       CAST(count(hourly_return) OVER win AS INTEGER) AS returns
+FROM r
+WINDOW win AS (PARTITION BY product ORDER BY timestamp RANGE BETWEEN 82800 PRECEDING AND CURRENT ROW)"""
+
 EXPECTED_SQL = {
+    "rolling_return_volatility": ROLLING_RETURN_VOLATILITY_SQL,
     "volume_outliers": VOLUME_OUTLIERS_SQL,
     "listing_fetch_plan": LISTING_FETCH_PLAN_SQL,
     "catalog_display_names": CATALOG_DISPLAY_NAMES_SQL,

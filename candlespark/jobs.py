@@ -121,6 +121,10 @@ def product_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_comparison(candles, names, "volume")
 
 
+def rolling_return_volatility_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rolling_return_volatility(Tables(spark, folder).candle_history())
+
+
 def product_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_summary(Tables(spark, folder).candle_history())
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candlespark.functions import mid_price, spread, spread_pct
 from candlespark.functions.timeutil import HOUR_SECONDS
-from candlespark.operators.series import running_sum, top_n_per_group, trailing_median
+from candlespark.operators.series import running_sum, top_n_per_group, trailing_aggregates, trailing_median
 
 SERIES_ORDER = ["product", "datetime"]
 
@@ -83,6 +83,47 @@ def product_comparison(candles: DataFrame, products: list[str], metric: str = "v
     return grid.join(values, ["datetime", "product"], "left")
 
 
+def rolling_return_volatility(candles: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Per product and stored hour, the sample standard deviation of hourly
+    close-to-close returns over the trailing ``window_hours`` hours.
+
+    An hour's return is its close over the close stored exactly one hour
+    earlier, minus one; it is NULL when that candle is missing or its close is
+    zero. ``volatility`` covers the returns of hours in ``[t - (window_hours -
+    1) h, t]`` and is NULL with fewer than two; ``returns`` counts them. The
+    previous close comes from a join on the unique (product, hour) key, and
+    the window is computed per (product, day) block, so a long or heavy
+    product is spread over many tasks.
+    """
+    closes = (
+        candles.where(F.col("product").isNotNull() & F.col("timestamp").isNotNull())
+        .select("product", "timestamp", "datetime", "close")
+        .distinct()
+    )
+    earlier = closes.select(
+        "product", (F.col("timestamp") + F.lit(HOUR_SECONDS)).alias("timestamp"), F.col("close").alias("_prev")
+    )
+    hourly = closes.join(earlier, ["product", "timestamp"], "left").select(
+        "product",
+        "timestamp",
+        "datetime",
+        "close",
+        F.when(F.col("_prev") != 0, F.col("close") / F.col("_prev") - 1).alias("hourly_return"),
+    )
+    lower = -(window_hours - 1) * HOUR_SECONDS
+    windowed = trailing_aggregates(
+        hourly,
+        "product",
+        "timestamp",
+        lower,
+        0,
+        {"volatility": F.stddev_samp("hourly_return"), "returns": F.count("hourly_return")},
+    )
+    return windowed.select(
+        "product", "timestamp", "datetime", "close", "hourly_return", "volatility", F.col("returns").cast("int")
+    )
+
+
 def product_summary(candles: DataFrame) -> DataFrame:
     """Per product: span, candle count, price extremes, total volume, last close."""
     return candles.groupBy("product").agg(

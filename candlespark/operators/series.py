@@ -6,9 +6,10 @@ default): it sums inside each block with a small window, adds the totals of
 earlier blocks from a much smaller per-block table, and joins the two. Sums
 are exact decimals, so the result does not depend on how the work is split.
 
-``trailing_median`` uses the same blocks for a sliding window: each row is
-also copied into the following blocks its window can reach, so a block holds
-all the rows its windows need and is computed on its own.
+``trailing_aggregates`` (and ``trailing_median`` on it) uses the same blocks
+for a sliding window: each row is also copied into the following blocks its
+window can reach, so a block holds all the rows its windows need and is
+computed on its own.
 
 ``top_n_per_group`` relies on Spark's window group limit: a ``row_number() <=
 n`` filter is planned with a partial per-partition limit before the shuffle,
@@ -64,35 +65,53 @@ def running_sum(
     return joined.withColumn(out, result).drop("_block", "_v", "_in_block", "_offset", "_group", "_at")
 
 
-def trailing_median(
+def trailing_aggregates(
     df: DataFrame,
     group: str,
     order: str,
-    value: str,
-    window: int,
-    out_median: str,
-    out_count: str,
+    lower: int,
+    upper: int,
+    aggregates: dict[str, Column],
     block_seconds: int = DAY_SECONDS,
 ) -> DataFrame:
-    """Add the exact median and the count of non-NULL ``value`` over the
-    group's rows whose ``order`` lies in ``[order - window, order - 1]``.
+    """Add one column per aggregate, taken over the group's rows whose
+    ``order`` lies in ``[order + lower, order + upper]`` (``lower <= upper <= 0``).
 
     ``order`` is a non-NULL epoch-second column. Rows are split into blocks
     of ``block_seconds``; every row is also copied into the next
-    ``ceil(window / block_seconds)`` blocks as context, so each (group,
+    ``ceil(-lower / block_seconds)`` blocks as context, so each (group,
     block) partition carries its windows whole and no task holds more than a
     few blocks of one group. Context copies are dropped from the result.
     """
-    reach = -(-window // block_seconds)
+    if not lower <= upper <= 0:
+        raise ValueError("a trailing window needs lower <= upper <= 0")
+    reach = -(lower // block_seconds)
     own = F.floor(F.col(order) / F.lit(block_seconds)).cast("long")
     rows = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("_shift")).withColumn(
         "_block", own + F.col("_shift")
     )
-    w = Window.partitionBy(group, "_block").orderBy(order).rangeBetween(-window, -1)
-    rows = rows.withColumn(out_median, F.percentile(value, 0.5).over(w)).withColumn(out_count, F.count(value).over(w))
+    w = Window.partitionBy(group, "_block").orderBy(order).rangeBetween(lower, upper)
+    for name, aggregate in aggregates.items():
+        rows = rows.withColumn(name, aggregate.over(w))
     return rows.where(F.col("_shift") == 0).drop("_shift", "_block")
 
 
+def trailing_median(
+    df: DataFrame,
+    group: str,
+    order: str,
+    value: str,
+    window: int,
+    out_median: str,
+    out_count: str,
+    block_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Add the exact median and the count of non-NULL ``value`` over the
+    group's rows whose ``order`` lies in ``[order - window, order - 1]``."""
+    aggregates = {out_median: F.percentile(value, 0.5), out_count: F.count(value)}
+    return trailing_aggregates(df, group, order, -window, -1, aggregates, block_seconds)
+
+
 def top_n_per_group(df: DataFrame, group: str, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered from 1."""
     w = Window.partitionBy(group).orderBy(*order)

@@ -140,3 +140,41 @@ def test_listing_fetch_plan_stays_inside_listing_window(spark):
     assert outside.count() == 0
     unguarded = J.fetch_plan_job(spark, folder).select("product").distinct().count()
     assert plan.select("product").distinct().count() <= unguarded
+
+
+def test_rolling_return_volatility_matches_brute_force(spark):
+    import statistics
+
+    from candlespark.operators.reports import rolling_return_volatility
+
+    # Made-up closes: a zero close, a missing hour, a NULL close, a gap
+    # longer than the window, hours across day boundaries, a second product.
+    day, h = 86400, 3600
+    closes = {("a", day - 5 * h + k * h): 100.0 + k * (-1) ** k for k in range(40)}
+    closes[("a", day + 3 * h)] = 0.0
+    del closes[("a", day + 10 * h)]
+    closes[("a", day + 12 * h)] = None
+    closes[("a", 4 * day)] = 50.0
+    closes[("a", 4 * day + h)] = 55.0
+    closes.update({("b", 2 * day + k * h): 10.0 + k for k in range(5)})
+    rows = [(p, t, c) for (p, t), c in closes.items()]
+    df = spark.createDataFrame(rows, "product string, timestamp long, close double").withColumn(
+        "datetime", F.timestamp_seconds("timestamp")
+    )
+    for hours in (24, 3, 30):
+        got = {
+            (r.product, r.timestamp): (r.hourly_return, r.volatility, r.returns)
+            for r in rolling_return_volatility(df, hours).collect()
+        }
+        returns = {}
+        for (p, t), c in closes.items():
+            prev = closes.get((p, t - h))
+            returns[(p, t)] = c / prev - 1 if c is not None and prev not in (None, 0.0) else None
+        assert set(got) == set(closes)
+        for (p, t), r in returns.items():
+            inside = [x for (q, u), x in returns.items() if q == p and t - (hours - 1) * h <= u <= t and x is not None]
+            want_vol = statistics.stdev(inside) if len(inside) > 1 else None
+            got_r, got_vol, got_n = got[(p, t)]
+            assert got_n == len(inside)
+            assert (got_r is None and r is None) or math.isclose(got_r, r, rel_tol=1e-12)
+            assert (got_vol is None and want_vol is None) or math.isclose(got_vol, want_vol, rel_tol=1e-9, abs_tol=1e-12)

@@ -10,6 +10,7 @@ from candlespark.streaming import jobs as SJ
 from tests.conftest import assert_same_rows, duckdb_rows, scale_dir
 
 JOBS = {
+    "rolling_return_volatility": J.rolling_return_volatility_job,
     "volume_outliers": J.volume_outliers_job,
     "listing_fetch_plan": J.listing_fetch_plan_job,
     "catalog_display_names": J.catalog_display_names_job,
