@@ -72,14 +72,15 @@ def null_guard(df: DataFrame, columns: list[str], what: str = "candle table") ->
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:
-    """Range-partition on (period, product, timestamp) and sort within tasks.
+    """Rebalance on the period, then sort each task's rows by key.
 
-    A whole period never lands on one task: a day holding a large share of
-    the rows is split over several, each writing a sorted, contiguous run of
-    keys, so files stay few per period and scans can skip by product.
+    Adaptive execution sizes the write tasks from the shuffled bytes: a
+    period holding a large share of the rows is split over several tasks,
+    small periods are packed together, so files stay near the advisory
+    partition size whatever the data's size. Unlike range partitioning this
+    needs no sampling pass over the rows before the shuffle.
     """
-    order = ["period", "product", "timestamp"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.hint("rebalance", "period").sortWithinPartitions("period", "product", "timestamp")
 
 
 class CandleTable:

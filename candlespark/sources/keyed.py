@@ -36,7 +36,7 @@ def upsert_by_key(
     stored = read_or_empty(spark, path, schema).where(F.col(period).isin(periods))
     merged = stored.join(batch.select(*key), key, "left_anti").select(*cols).unionByName(batch.select(*cols))
     (
-        merged.repartitionByRange(period, *key)
+        merged.hint("rebalance", period)
         .sortWithinPartitions(period, *key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -5,6 +5,8 @@ Archive bodies and candle rows here are made up for the test.
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,25 +163,20 @@ def _synthetic_candles(spark, n, first_hour):
     )
 
 
-def test_a_hot_day_is_written_by_several_tasks_as_sorted_runs(spark):
+def test_a_hot_day_is_split_over_several_write_tasks(spark):
     day = 1_763_337_600
     hot = _synthetic_candles(spark, 1200, day)
     cold = _synthetic_candles(spark, 50, day + 5 * 86_400)
     table = CandleTable(spark, new_work_path(spark, "hot-day"))
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    spark.conf.set(key, "4096")
     try:
         table.replace_all(hot.unionByName(cold))
     finally:
         spark.conf.set(key, before)
     stored = table.stored().withColumn("file", F.input_file_name())
-    per_file = stored.groupBy("period", "file").agg(
-        F.min(F.struct("product", "timestamp")).alias("lo"), F.max(F.struct("product", "timestamp")).alias("hi")
-    )
-    hot_files = per_file.where(F.col("period") == F.lit("2025-11-17").cast("date")).orderBy("lo").collect()
-    assert len(hot_files) > 1
-    for a, b in zip(hot_files, hot_files[1:]):
-        assert (a["hi"]["product"], a["hi"]["timestamp"]) < (b["lo"]["product"], b["lo"]["timestamp"])
+    files = {r["period"]: r["files"] for r in stored.groupBy("period").agg(F.countDistinct("file").alias("files")).collect()}
+    assert files[datetime.date(2025, 11, 17)] > 1
     assert table.read().count() == 1250
     assert table.read().exceptAll(hot.unionByName(cold)).count() == 0
