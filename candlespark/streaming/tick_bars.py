@@ -71,7 +71,7 @@ def merge_tick_batch(
     store = read_or_empty(spark, trades_path, TRADE_STORE_SCHEMA)
     known = store.where(F.col("day").isin(days)).select("trade_id")
     new = arrived.join(known, "trade_id", "left_anti").select(*TRADE_STORE_SCHEMA.fieldNames())
-    new.write.mode("append").partitionBy("day").parquet(trades_path)
+    new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(trades_path)
 
     touched = arrived.select("product", _hour_of_us(F.col("us")).alias("timestamp")).distinct()
     stored = read_or_empty(spark, trades_path, TRADE_STORE_SCHEMA).where(F.col("day").isin(days))
