@@ -171,6 +171,10 @@ def candle_table_open_job(spark: SparkSession, folder: str) -> DataFrame:
     return CandleTable(spark, t.path("candle_history")).open()
 
 
+def table_layout_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return working_table(spark, Tables(spark, folder)).layout()
+
+
 def candle_table_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return table_problems(Tables(spark, folder).candle_history())
 

@@ -170,6 +170,23 @@ class CandleTable:
             stored = stored.where(F.col("period") <= period_start(F.lit(int(end)), self.period))
         return candle_slice(stored.select(*CANDLE_COLUMNS), products, start, end)
 
+    def layout(self) -> DataFrame:
+        """Per storage period: its data files, rows, products and time span.
+
+        Days that many small appends or partial rewrites left in many small
+        files show up with a high ``files`` count for their ``rows``; they
+        are the ones worth rewriting. File paths come from the scan's own
+        metadata column, so only the key columns are read.
+        """
+        rows = self.stored().select("period", "product", "timestamp", F.col("_metadata.file_path").alias("_file"))
+        return rows.groupBy("period").agg(
+            F.countDistinct("_file").alias("files"),
+            F.count(F.lit(1)).alias("rows"),
+            F.countDistinct("product").alias("products"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp"),
+        )
+
     def open(self) -> DataFrame:
         """Create the table if absent and read it, refusing NULLs."""
         self.create_if_absent()

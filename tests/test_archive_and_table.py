@@ -180,3 +180,36 @@ def test_a_hot_day_is_split_over_several_write_tasks(spark):
     assert files[datetime.date(2025, 11, 17)] > 1
     assert table.read().count() == 1250
     assert table.read().exceptAll(hot.unionByName(cold)).count() == 0
+
+
+def test_layout_counts_each_days_files_rows_and_products(spark):
+    import os
+
+    day = 1_763_337_600
+    rows = _synthetic_candles(spark, 600, day).unionByName(_synthetic_candles(spark, 75, day + 3 * 86_400))
+    table = CandleTable(spark, new_work_path(spark, "layout"))
+    table.replace_all(rows)
+    table.append_new(_synthetic_candles(spark, 20, day + 13 * 3600))
+    got = {r["period"]: r for r in table.layout().collect()}
+    want = {
+        r["period"]: r
+        for r in table.stored()
+        .groupBy("period")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.countDistinct("product").alias("products"),
+            F.min("timestamp").alias("lo"),
+            F.max("timestamp").alias("hi"),
+        )
+        .collect()
+    }
+    assert set(got) == set(want) and len(got) == 2
+    assert got[datetime.date(2025, 11, 17)]["files"] > 1
+    for period, w in want.items():
+        g = got[period]
+        folder = os.path.join(table.path.removeprefix("file:"), f"period={period.isoformat()}")
+        on_disk = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        assert g["files"] == len(on_disk) > 0
+        assert (g["rows"], g["products"], g["first_timestamp"], g["last_timestamp"]) == (
+            w["rows"], w["products"], w["lo"], w["hi"]
+        )
