@@ -64,6 +64,9 @@ RESUME_SCHEMA = T.StructType(
 )
 
 
+LAYOUT_SCHEMA = "period date, files long, rows long, products long, first_timestamp long, last_timestamp long"
+
+
 def null_guard(df: DataFrame, columns: list[str], what: str = "candle table") -> DataFrame:
     """Fail the job on any row with a NULL in ``columns``; otherwise pass rows through."""
     any_null = functools.reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
@@ -178,7 +181,10 @@ class CandleTable:
         are the ones worth rewriting. File paths come from the scan's own
         metadata column, so only the key columns are read.
         """
-        rows = self.stored().select("period", "product", "timestamp", F.col("_metadata.file_path").alias("_file"))
+        stored = self._read_stored()
+        if stored is None:
+            return self.spark.createDataFrame([], LAYOUT_SCHEMA)
+        rows = stored.select("period", "product", "timestamp", F.col("_metadata.file_path").alias("_file"))
         return rows.groupBy("period").agg(
             F.countDistinct("_file").alias("files"),
             F.count(F.lit(1)).alias("rows"),

@@ -188,6 +188,7 @@ def test_layout_counts_each_days_files_rows_and_products(spark):
     day = 1_763_337_600
     rows = _synthetic_candles(spark, 600, day).unionByName(_synthetic_candles(spark, 75, day + 3 * 86_400))
     table = CandleTable(spark, new_work_path(spark, "layout"))
+    assert table.layout().collect() == []
     table.replace_all(rows)
     table.append_new(_synthetic_candles(spark, 20, day + 13 * 3600))
     got = {r["period"]: r for r in table.layout().collect()}
