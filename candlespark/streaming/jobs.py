@@ -29,10 +29,25 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet
     )
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """A streaming read of one table, stored as a single file or as a folder of files.
+
+    Raises ``FileNotFoundError`` if there is no such table, rather than waiting for it.
+    """
+    path = f"{folder}/{name}.parquet"
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(at):
+        raise FileNotFoundError(path)
+    if files.getFileStatus(at).isDirectory():
+        return file_stream(spark, path, schema)
+    return file_stream(spark, folder, schema, f"{name}.parquet")
+
+
 def streaming_candle_load_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     table = working_table(spark, t)
-    stream = file_stream(spark, t.folder, S.RAW_CANDLE_SCHEMA, "raw_candles.parquet")
+    stream = table_stream(spark, t.folder, "raw_candles", S.RAW_CANDLE_SCHEMA)
     q = start_candle_stream(
         spark, stream, t.responses(), table, new_work_path(spark, "ckpt-candles"), new_work_path(spark, "audit")
     )
@@ -45,7 +60,7 @@ def streaming_tick_bars_job(spark: SparkSession, folder: str) -> DataFrame:
     bars_path = new_work_path(spark, "bars")
     q = start_tick_bar_stream(
         spark,
-        file_stream(spark, t.folder, S.TICK_SCHEMA, "ticks.parquet"),
+        table_stream(spark, t.folder, "ticks", S.TICK_SCHEMA),
         new_work_path(spark, "trades"),
         bars_path,
         new_work_path(spark, "bar-updates"),
@@ -59,7 +74,7 @@ def streaming_reject_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out = new_work_path(spark, "reject-counts")
     q = start_reject_count_stream(
-        spark, file_stream(spark, t.folder, S.RAW_CANDLE_SCHEMA, "raw_candles.parquet"), out, new_work_path(spark, "ckpt-rejects")
+        spark, table_stream(spark, t.folder, "raw_candles", S.RAW_CANDLE_SCHEMA), out, new_work_path(spark, "ckpt-rejects")
     )
     q.awaitTermination()
     return spark.read.parquet(out)

@@ -3,6 +3,7 @@ and replays."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlespark import schema as S
@@ -13,7 +14,7 @@ from candlespark.session import new_work_path
 from candlespark.sources.candle_table import CandleTable
 from candlespark.sources.tables import Tables
 from candlespark.streaming.candle_load import merge_raw_batch, start_candle_stream
-from candlespark.streaming.jobs import file_stream
+from candlespark.streaming.jobs import file_stream, streaming_candle_load_job, streaming_reject_counts_job, streaming_tick_bars_job, table_stream
 from candlespark.streaming.reject_counts import start_reject_count_stream
 from candlespark.streaming.tick_bars import read_bars, start_tick_bar_stream
 from tests.conftest import scale_dir
@@ -94,3 +95,17 @@ def test_reject_count_stream_restart_does_not_double_count(spark):
     got = spark.read.parquet(out)
     want = reason_counts(with_reason(raw), ["product"]).select(*got.columns)
     assert rows(got) == rows(want)
+
+
+def test_tables_of_several_files_stream_whole(spark):
+    single = scale_dir("sf0.001")
+    folder = new_work_path(spark, "tables")
+    for name in ("products", "responses", "raw_candles", "candle_history", "ticks"):
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streaming_candle_load_job, streaming_tick_bars_job, streaming_reject_counts_job):
+        assert rows(job(spark, folder)) == rows(job(spark, single))
+
+
+def test_a_missing_table_is_an_error(spark):
+    with pytest.raises(FileNotFoundError):
+        table_stream(spark, new_work_path(spark, "nothing"), "ticks", S.TICK_SCHEMA)
