@@ -33,8 +33,8 @@ BUCKETS = 65_536
 MOST_MATCHES = 4
 #: Expected candidates from which a document asks for one more common shingle.
 CANDIDATES = 64
-#: Documents up to this number are broadcast by their ids.
-MAX_BROADCAST = 1_000_000
+#: Pairs or ids of documents up to this number are broadcast, so that texts without a candidate stay where they are.
+MAX_BROADCAST = 500_000
 
 
 class WordHashes(dict):
@@ -125,13 +125,11 @@ def described(docs: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar."""
     pairs = stage(pairs.select("a", "b").distinct(), docs.sparkSession, "similar-candidates")
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    if ids.count() <= MAX_BROADCAST:
-        ids = F.broadcast(ids)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates(["id"])
-    texts = stage(texts, docs.sparkSession, "similar-texts")
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    small = F.broadcast if pairs.count() <= MAX_BROADCAST else (lambda x: x)
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(small(pairs), "a")
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")).join(small(pairs.select("b").distinct()), "b", "left_semi")
+    both = left.join(right, "b").select("a", "b", "text_a", "text_b")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, np.zeros(0, np.uint64)  # pairs with the same b often follow each other
@@ -178,12 +176,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stage(all_docs.where("n > 0").groupBy(*sets).agg(F.min("doc_id").alias("first_id")), spark, "equal-sets")
     # A posting holds its document, how far along the prefix it is, and how many common shingles the document asks for.
     level = F.greatest(F.lit(1), F.col("at") - (F.col("n") - F.ceil(F.col("n") * 4 / 5)) + 1)
-    first = all_docs.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    postings = first.select("doc_id", "n", "k", F.posexplode("tokens").alias("at", "token")).select(
-        "token", "doc_id", "n", (level * 8 + F.col("k")).cast("int").alias("rank")
-    )
-    shared = postings.groupBy("token").agg(F.count("*").alias("many"), F.min(F.struct("doc_id", "rank", "n")).alias("hub")).where("many > 1")
-    postings = stage(postings.join(shared, "token").select("token", "doc_id", "n", "rank", "hub"), spark, "shared-shingles")
+    copies = all_docs.select("doc_id", *sets).join(classes, sets).where("doc_id != first_id").select("doc_id")
+    copies = stage(copies, spark, "copies")
+    if copies.count() <= MAX_BROADCAST:
+        copies = F.broadcast(copies)
+    postings = all_docs.join(copies, "doc_id", "left_anti").select("doc_id", "n", "k", F.posexplode("tokens").alias("at", "token"))
+    postings = postings.select("token", "doc_id", F.col("n").cast("int").alias("n"), (level * 8 + F.col("k")).cast("int").alias("rank"))
+    shared = postings.groupBy("token").count().where("count > 1").select("token")
+    postings = stage(postings.join(shared, "token", "left_semi"), spark, "shared-shingles")
+    hubs = postings.groupBy("token").agg(F.min(F.struct("doc_id", "rank", "n")).alias("hub"))
+    postings = stage(postings.join(hubs, "token"), spark, "shared-shingles")
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) that share as many shingles as the less demanding of the two asks for."""
