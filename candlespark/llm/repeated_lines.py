@@ -15,9 +15,9 @@ one (by document id, then position) is at least 0.8 similar. The join is exact:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from candlespark.llm.words import hashes, let, window_hashes, words
+from candlespark.llm.words import WHITE_SPACE, let, words
 from candlespark.session import stage
 
 RUN = 5
@@ -26,12 +26,14 @@ RUN = 5
 def line_runs(line: Column) -> Column:
     """Distinct hashes of the runs of five words; of all words, if there are fewer."""
     few = lambda w: F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
-    return let(words(line), lambda w: F.when(F.size(w) < RUN, few(w)).otherwise(F.array_distinct(window_hashes(hashes(w), RUN))))
+    run = lambda w: lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, RUN)))
+    runs = lambda w: F.array_distinct(F.transform(F.slice(w, 1, F.size(w) - RUN + 1), run(w)))
+    return let(words(line), lambda w: F.when(F.size(w) < RUN, few(w)).otherwise(runs(w)))
 
 
-def first_fifth(runs: Column) -> Column:
-    """Enough of ordered runs to share one with every line that is at least 0.8 similar."""
-    return F.slice(runs, 1, F.greatest(F.lit(0), F.size(runs) - F.ceil(F.size(runs) * 4 / 5).cast("int") + 1))
+def fifth(n: Column) -> Column:
+    """How many of ``n`` ordered runs are enough to share one with every line that is at least 0.8 similar."""
+    return (n - F.ceil(n * 4 / 5) + 1).cast("int")
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -47,9 +49,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     at = F.struct("doc_id", "line_no").alias("at")
-    lines = text_lines(docs).select(at, F.xxhash64("line").alias("line_key"), line_runs(F.col("line")).alias("runs"))
-    lines = lines.select("at", "line_key", first_fifth(F.sort_array("runs")).alias("some"))
-    lines = stage(lines.where(F.size("some") > 0), spark, "line-runs")
+    # The test for a word reads the text: one on the runs would have them computed twice.
+    lines = text_lines(docs).where(F.col("line").rlike(f"[^{WHITE_SPACE}]"))
+    lines = lines.select(at, F.xxhash64("line").alias("line_key"), line_runs(F.col("line")).alias("runs"))
+    lines = stage(lines.select("at", "line_key", F.slice(F.sort_array("runs"), 1, fifth(F.size("runs"))).alias("some")), spark, "line-runs")
     shared = lines.select("line_key", F.explode("some").alias("run")).groupBy("run").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"))
     shared = shared.where("a != b").select("run")
     open_lines = lines.select("line_key", F.explode("some").alias("run")).join(shared, "run", "left_semi").select("line_key").distinct()
@@ -60,14 +63,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = text_lines(docs).join(stage(where, spark, "open-lines"), ["doc_id", "line_no"]).dropDuplicates(["line_key"])
     texts = stage(texts.select("line_key", at, line_runs(F.col("line")).alias("runs")), spark, "open-lines")
     rarity = texts.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("many")).where("many > 1")
-    ordered = (
-        texts.select("line_key", "at", F.size("runs").alias("n"), F.explode("runs").alias("run"))
-        .join(rarity, "run", "left")
-        .groupBy("line_key", "at", "n")
-        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("many", F.lit(1)).alias("many"), "run"))).alias("runs"))
-    )
-    postings = ordered.select("line_key", "at", "n", F.posexplode(first_fifth(F.col("runs"))).alias("place", "x")).where("x.many > 1")
-    postings = stage(postings.select(F.col("x.run").alias("run"), "line_key", "at", "n", "place"), spark, "line-postings")
+    # Runs of one line only come first in it and match nothing, so places are counted from the commonest run.
+    common = texts.select("line_key", "at", F.size("runs").alias("n"), F.explode("runs").alias("run")).join(rarity, "run")
+    commonest = Window.partitionBy("line_key").orderBy(F.desc("many"), F.desc("run"))
+    postings = common.withColumn("place", F.col("n") - F.row_number().over(commonest)).where(F.col("place") < fifth(F.col("n")))
+    postings = stage(postings.select("run", "line_key", "at", "n", "place"), spark, "line-postings")
 
     def matches(pairs: DataFrame) -> DataFrame:
         """line_key of the lines in ``pairs`` (line_key, other) whose runs are similar."""

@@ -20,7 +20,13 @@ def spaced(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """Runs of characters other than white space, in order; an empty array for NULL."""
-    return F.array_remove(F.split(spaced(text), " "), "")
+
+    def split(line: Column) -> Column:
+        parts = F.split(line, " ")
+        gaps = (line == "") | line.contains("  ") | line.startswith(" ") | line.endswith(" ")
+        return F.when(gaps, F.array_remove(parts, "")).otherwise(parts)
+
+    return let(spaced(text), split)
 
 
 def hashes(items: Column) -> Column:
