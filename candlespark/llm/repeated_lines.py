@@ -4,8 +4,9 @@ Lines are compared by their sets of five-word runs. A line goes if an earlier
 one (by document id, then position) is at least 0.8 similar. The join is exact:
 
 1. Equal lines are counted as one. Two similar lines share a run among the first
-   fifth of their runs in any fixed order. Lines without such a shared run have
-   no match, and most lines of a corpus end here.
+   fifth of their runs in any fixed order, and three if both look two runs
+   further. Lines that share fewer have no match, and most lines of a corpus,
+   also those with just a common phrase, end here.
 2. The runs of the others are ordered by rarity, so that common passages stay out
    of the first fifth. Lines that share a run there are candidates, if their
    lengths and the positions of the shared run still allow the similarity.
@@ -21,6 +22,8 @@ from candlespark.llm.words import WHITE_SPACE, let, words
 from candlespark.session import stage
 
 RUN = 5
+#: Shared runs asked for before a line is looked at closely. Above 4, similar lines of few runs could ask for different numbers.
+ASKED = 3
 
 
 def line_runs(line: Column) -> Column:
@@ -36,6 +39,11 @@ def fifth(n: Column) -> Column:
     return (n - F.ceil(n * 4 / 5) + 1).cast("int")
 
 
+def asked(n: Column) -> Column:
+    """How many runs a line of ``n`` must share: all that a similar line has, if that is less than usual."""
+    return F.least(F.lit(ASKED), F.ceil(n * 4 / 5)).cast("int")
+
+
 def text_lines(docs: DataFrame) -> DataFrame:
     """doc_id, line_no (from 0) and line."""
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -52,22 +60,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # The test for a word reads the text: one on the runs would have them computed twice.
     lines = text_lines(docs).where(F.col("line").rlike(f"[^{WHITE_SPACE}]"))
     lines = lines.select(at, F.xxhash64("line").alias("line_key"), line_runs(F.col("line")).alias("runs"))
-    lines = stage(lines.select("at", "line_key", F.slice(F.sort_array("runs"), 1, fifth(F.size("runs"))).alias("some")), spark, "line-runs")
+    n = F.size("runs")
+    lines = lines.select("at", "line_key", asked(n).alias("asked"), F.slice(F.sort_array("runs"), 1, fifth(n) + asked(n) - 1).alias("some"))
+    lines = stage(lines, spark, "line-runs")
     shared = lines.select("line_key", F.explode("some").alias("run")).groupBy("run").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"))
     shared = shared.where("a != b").select("run")
-    open_lines = lines.select("line_key", F.explode("some").alias("run")).join(shared, "run", "left_semi").select("line_key").distinct()
-    firsts = stage(lines.groupBy("line_key").agg(F.min("at").alias("at"), F.count("*").alias("many")), spark, "distinct-lines")
+    open_lines = lines.select("line_key", F.explode("some").alias("run")).join(shared, "run", "left_semi").groupBy("line_key").agg(F.count("*").alias("found"))
+    firsts = lines.groupBy("line_key").agg(F.min("at").alias("at"), F.count("*").alias("many"), F.min("asked").alias("asked"))
+    firsts = stage(firsts, spark, "distinct-lines")
 
     # Only lines with a possible match are read again, each distinct one once.
-    where = firsts.join(open_lines, "line_key").select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"), "line_key")
+    where = firsts.join(open_lines, "line_key").where("found >= asked * many").select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"), "line_key")
     texts = text_lines(docs).join(stage(where, spark, "open-lines"), ["doc_id", "line_no"]).dropDuplicates(["line_key"])
     texts = stage(texts.select("line_key", at, line_runs(F.col("line")).alias("runs")), spark, "open-lines")
     rarity = texts.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("many")).where("many > 1")
     # Runs of one line only come first in it and match nothing, so places are counted from the commonest run.
-    common = texts.select("line_key", "at", F.size("runs").alias("n"), F.explode("runs").alias("run")).join(rarity, "run")
+    common = texts.select("line_key", F.size("runs").alias("n"), F.explode("runs").alias("run")).join(rarity, "run")
     commonest = Window.partitionBy("line_key").orderBy(F.desc("many"), F.desc("run"))
     postings = common.withColumn("place", F.col("n") - F.row_number().over(commonest)).where(F.col("place") < fifth(F.col("n")))
-    postings = stage(postings.select("run", "line_key", "at", "n", "place"), spark, "line-postings")
+    postings = postings.join(texts.select("line_key", "at"), "line_key").select("run", "line_key", "at", "n", "place")
+    postings = stage(postings, spark, "line-postings")
 
     def matches(pairs: DataFrame) -> DataFrame:
         """line_key of the lines in ``pairs`` (line_key, other) whose runs are similar."""
