@@ -14,6 +14,8 @@ bucket)``. No step puts a whole product into one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 # 15 minutes, 1 hour and 1 day.
 STANDARD_GRANULARITIES = [60, 300, 900, 3600, 86400]
 
+# More than the number of possible trade ids, so ids of one microsecond never reach the next.
+ID_RANGE = Decimal(2 * 10**19)
+
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """One row per ``trade_id`` with a usable price and size.
@@ -38,41 +43,32 @@ def _bucket(us_col: str, g: int):
     return F.floor(F.col(us_col) / F.lit(g * 1_000_000)).cast("long") * F.lit(g)
 
 
-def _first_last_aggs():
-    first_key = F.struct(F.col("first_us"), F.col("first_id"))
-    last_key = F.struct(F.col("last_us"), F.col("last_id"))
-    return first_key, last_key
+def _trade_order():
+    """Trade time, then trade id, as one number; a missing id or time comes first.
+
+    Aggregates over a number hash; over a struct they would sort every trade.
+    """
+    time = F.coalesce("us", F.lit(0)).cast("decimal(18,0)") * F.lit(ID_RANGE)
+    trade = F.coalesce("trade_id", F.lit(-(2**63))).cast("decimal(19,0)")
+    return (time + trade).cast("decimal(38,0)")
 
 
 def trade_bars(trades: DataFrame, granularity: int) -> DataFrame:
     """Bars of one width from ``distinct_trades`` rows, with open/close keys.
 
-    Besides the bar columns, keeps ``first_us, first_id, last_us, last_id``
-    so bars can be merged or rolled up exactly.
+    Besides the bar columns, keeps ``first_trade`` and ``last_trade``, the
+    order of the first and last trade, so bars can be rolled up exactly.
     """
-    key = F.struct(F.col("us"), F.col("trade_id"))
+    trades = trades.withColumn("_order", _trade_order())
     return trades.groupBy("product", _bucket("us", granularity).alias("timestamp")).agg(
-        F.min_by("price", key).alias("open"),
+        F.min_by("price", "_order").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", key).alias("close"),
+        F.max_by("price", "_order").alias("close"),
         F.sum("size").alias("volume"),
         F.count(F.lit(1)).alias("trades"),
-        F.min(key).alias("_first"),
-        F.max(key).alias("_last"),
-    ).select(
-        "product",
-        "timestamp",
-        "open",
-        "high",
-        "low",
-        "close",
-        "volume",
-        "trades",
-        F.col("_first.us").alias("first_us"),
-        F.col("_first.trade_id").alias("first_id"),
-        F.col("_last.us").alias("last_us"),
-        F.col("_last.trade_id").alias("last_id"),
+        F.min("_order").alias("first_trade"),
+        F.max("_order").alias("last_trade"),
     )
 
 
@@ -83,31 +79,16 @@ def roll_up(bars: DataFrame, granularity: int, group: list[str] | None = None) -
     on. Also merges partial bars of the same bucket (streaming updates).
     """
     group = list(group or [])
-    first_key, last_key = _first_last_aggs()
     bucket = F.floor(F.col("timestamp") / F.lit(granularity)).cast("long") * F.lit(granularity)
     return bars.groupBy(*group, "product", bucket.alias("timestamp")).agg(
-        F.min_by("open", first_key).alias("open"),
+        F.min_by("open", "first_trade").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", last_key).alias("close"),
+        F.max_by("close", "last_trade").alias("close"),
         F.sum("volume").alias("volume"),
         F.sum("trades").alias("trades"),
-        F.min(first_key).alias("_first"),
-        F.max(last_key).alias("_last"),
-    ).select(
-        *group,
-        "product",
-        "timestamp",
-        "open",
-        "high",
-        "low",
-        "close",
-        "volume",
-        "trades",
-        F.col("_first.first_us").alias("first_us"),
-        F.col("_first.first_id").alias("first_id"),
-        F.col("_last.last_us").alias("last_us"),
-        F.col("_last.last_id").alias("last_id"),
+        F.min("first_trade").alias("first_trade"),
+        F.max("last_trade").alias("last_trade"),
     )
 
 

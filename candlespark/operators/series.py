@@ -36,16 +36,15 @@ def running_sum(
     """Add ``out`` = sum of ``value`` over the group's rows with ``order`` up
     to and including this row's.
 
-    ``order`` is an epoch-second column, unique within a group. Each value is
+    ``order`` is an epoch-second column, unique within a group; rows without a
+    group or order have no place in a series and are left out. Each value is
     taken as a ``scale``-place decimal, so the sum is exact before it is turned
-    back into a double. The rows and the block totals both read ``df``; the
-    join between them is null-safe, so the optimizer infers no extra filter
-    for either side, their upstream plans stay identical and adaptive
-    execution reuses ``df``'s shuffles instead of computing it twice.
+    back into a double. The block totals join on the columns that the rows are
+    already partitioned and sorted by, so the rows are shuffled once.
     """
     dec = f"decimal(38,{scale})"
     block = F.floor(F.col(order) / F.lit(block_seconds)).cast("long")
-    rows = df.withColumn("_block", block).withColumn("_v", value.cast(dec))
+    rows = df.where(F.col(group).isNotNull() & F.col(order).isNotNull()).withColumn("_block", block).withColumn("_v", value.cast(dec))
 
     within = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -59,7 +58,7 @@ def running_sum(
         F.col("_block").alias("_at"),
         F.coalesce(F.sum("_block_total").over(earlier), F.lit(0).cast(dec)).alias("_offset"),
     )
-    same_block = F.col(group).eqNullSafe(F.col("_group")) & F.col("_block").eqNullSafe(F.col("_at"))
+    same_block = (F.col(group) == F.col("_group")) & (F.col("_block") == F.col("_at"))
     joined = summed.join(offsets, same_block, "inner")
     result = (F.col("_in_block") + F.col("_offset")).cast("double")
     return joined.withColumn(out, result).drop("_block", "_v", "_in_block", "_offset", "_group", "_at")

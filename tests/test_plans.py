@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from candlespark import jobs as J
 from candlespark.operators import reports
+from candlespark.operators.series import running_sum
 from candlespark.session import new_work_path
 from candlespark.sources.candle_table import CandleTable
 from candlespark.sources.tables import Tables
@@ -44,6 +45,24 @@ def test_running_sum_never_windows_a_whole_product(spark):
             assert "_block" in line.split("windowspecdefinition(")[1].split(",")[1]
 
 
+def test_running_sum_shuffles_its_rows_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = spark.read.parquet(scale_dir("sf0.001") + "/candle_history.parquet")
+        text = plan(running_sum(rows, "product", "timestamp", F.col("price_change_pct"), "total"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The rows by block; the block totals by block, by product and back.
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert "SortMergeJoin" in text and len(exchanges) <= 4
+    assert text.index("SortMergeJoin") < text.index("Window [") < text.index("Exchange hashpartitioning")
+
+
+def test_bars_hash_instead_of_sorting_trades(spark):
+    for job in (J.ohlcv_bars_job, J.multi_granularity_bars_job):
+        assert "SortAggregate" not in plan(job(spark, scale_dir("sf0.001")))
+
+
 def test_slice_filters_reach_the_scan_and_prune_days(spark):
     t = Tables(spark, scale_dir("sf0.01"))
     table = CandleTable(spark, new_work_path(spark, "pruned"))
