@@ -159,7 +159,7 @@ def candle_slice_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     Tables(spark, folder).candle_history().createOrReplaceTempView("candles")
-    return spark.sql("SELECT * FROM candles ORDER BY product, timestamp LIMIT 10")
+    return spark.sql("SELECT * FROM candles LIMIT 10")
 
 
 def report_sets_job(spark: SparkSession, folder: str) -> DataFrame:

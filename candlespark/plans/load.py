@@ -33,6 +33,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from candlespark.functions.timeutil import period_start
 from candlespark.operators.clean import enrich
@@ -175,7 +176,7 @@ def _manifest_path(table: CandleTable, run_id: str) -> str:
 def write_manifest(spark: SparkSession, table: CandleTable, run_id: str, ranges: DataFrame) -> DataFrame:
     """Record each product's fetch range before the table is written; returns it as read back."""
     path = f"{_manifest_path(table, run_id)}/ranges"
-    ranges.coalesce(1).write.mode("overwrite").parquet(path)
+    ranges.repartition(1).write.mode("overwrite").parquet(path)
     return spark.read.schema(ranges.schema).parquet(path)
 
 
@@ -191,8 +192,9 @@ def stopped_ranges(spark: SparkSession, table: CandleTable, run_id: str) -> Data
     try:
         spark.read.parquet(f"{base}/complete")
         return None
-    except Exception:
-        pass
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
     return spark.read.parquet(f"{base}/ranges")
 
 

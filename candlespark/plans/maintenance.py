@@ -14,7 +14,7 @@ from candlespark.operators.bars import ohlcv_bars
 from candlespark.operators.clean import enrich
 from candlespark.operators.validate import reason_counts, with_reason
 from candlespark.operators.versions import archive_version, latest_per_key, with_fetch_version
-from candlespark.plans.load import LoadResult, fetch_window, incremental_load
+from candlespark.plans.load import LoadResult, broadcast_bounded, fetch_window, incremental_load
 from candlespark.session import stage
 from candlespark.schema import CANDLE_COLUMNS, KEY
 from candlespark.sources.archive import archive_scan, unparseable_bodies
@@ -38,7 +38,7 @@ def gap_fill(spark: SparkSession, table: CandleTable, raw: DataFrame, responses:
     clean = enrich(with_reason(with_fetch_version(fetched, responses)).where(F.col("reason").isNull()), carry=["version"])
     latest = latest_per_key(clean, keep_version=True)
     span = stored.groupBy("product").agg(F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"))
-    inside = latest.join(span, "product", "inner").where(
+    inside = latest.join(broadcast_bounded(span, table.last_timestamps().count()), "product", "inner").where(
         (F.col("timestamp") % HOUR_SECONDS == 0) & (F.col("timestamp") > F.col("_lo")) & (F.col("timestamp") < F.col("_hi"))
     ).drop("_lo", "_hi")
     gaps = inside.join(stored.select(*KEY), KEY, "left_anti")

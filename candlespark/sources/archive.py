@@ -82,11 +82,13 @@ def write_raw_archive(raw: DataFrame, path: str) -> None:
     """Save raw candle rows for audit as JSON lines, one folder per product.
 
     A product written now replaces its previous save; products not in this
-    save keep theirs (dynamic partition overwrite). NaN and infinity are
+    save keep theirs (dynamic partition overwrite). Rows are dealt by product
+    first, so a product's save is a few large files. NaN and infinity are
     written as JSON's non-numeric literals so they read back unchanged.
     """
     (
         raw.select(*RAW_CANDLE_SCHEMA.fieldNames())
+        .hint("rebalance", "product")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")

@@ -17,8 +17,8 @@ supplies all three:
   write, so an incremental run reads about one row per product instead of
   scanning the table. It may lag
   the data after a failure (which only makes the next run re-fetch rows it
-  then upserts idempotently) but is never ahead of it. Without the index the
-  resume points are computed from the table.
+  then upserts idempotently) but is never ahead of it. Without the index, or
+  with an empty one, the resume points are computed from the table.
 
 Files are sorted by product and time inside each period, so a product or time
 filter skips row groups by their statistics. One writer at a time is assumed:
@@ -131,6 +131,8 @@ class CandleTable:
         try:
             log = self.spark.read.schema(RESUME_SCHEMA).parquet(self.index_path)
         except AnalysisException:
+            log = None
+        if log is None or log.isEmpty():
             return self.read().groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
         return log.groupBy("product").agg(F.max("last_timestamp").alias("last_timestamp"))
 
@@ -143,10 +145,10 @@ class CandleTable:
         """
         if written is None:
             maxes = self.read().groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
-            maxes.coalesce(1).write.mode("overwrite").parquet(self.index_path)
+            maxes.repartition(1).write.mode("overwrite").parquet(self.index_path)
             return
         fresh = written.groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
-        fresh.coalesce(1).write.mode("append").parquet(self.index_path)
+        fresh.repartition(1).write.mode("append").parquet(self.index_path)
         entries = self.spark.read.schema(RESUME_SCHEMA).parquet(self.index_path)
         if len(entries.inputFiles()) > MAX_INDEX_FILES:
             compact = stage(self.last_timestamps(), self.spark, "resume-index")

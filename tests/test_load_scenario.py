@@ -11,6 +11,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from candlespark.cli import main
 from candlespark.plans.load import full_refresh_load, incremental_load, range_backfill, upsert_raw
 from candlespark.session import new_work_path
 from candlespark.sources.candle_table import CandleTable
@@ -137,6 +138,33 @@ def test_split_incremental_equals_one_load(spark):
     assert sorted(tuple(r) for r in whole.read().collect()) == sorted(tuple(r) for r in split.read().collect())
 
 
+def test_an_empty_resume_index_falls_back_to_the_table(spark):
+    table = CandleTable(spark, new_work_path(spark, "resume"))
+    raw, resp = tables(spark, [("A", candle(3)), ("B", candle(1))], 900)
+    incremental_load(spark, table, raw, resp, products(spark))
+    points = sorted(tuple(r) for r in table.last_timestamps().collect())
+    assert points == [("A", int(h(3))), ("B", int(h(1)))]
+    table.last_timestamps().limit(0).write.mode("overwrite").parquet(table.index_path)
+    assert sorted(tuple(r) for r in table.last_timestamps().collect()) == points
+
+
+def test_command_line_loads_from_a_start_without_an_end(spark, tmp_path):
+    raw, resp = tables(spark, [("A", candle(n)) for n in range(4)], 1000)
+    for name, rows in (("raw_candles", raw), ("responses", resp), ("products", products(spark))):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    args = ["--tables", str(tmp_path), "--table", f"{tmp_path}/candles"]
+    assert main([*args, "--start", str(int(h(2))), "--skip-reports"]) == 0
+    assert sorted(state(CandleTable(spark, f"{tmp_path}/candles"))) == [("A", int(h(2))), ("A", int(h(3)))]
+    assert main([*args, "--skip-load", "--set", "required", "--reports-out", f"{tmp_path}/reports"]) == 0
+    assert os.listdir(f"{tmp_path}/reports")
+
+
+def test_a_failed_load_stops_the_reports(spark, tmp_path):
+    args = ["--tables", f"{tmp_path}/absent", "--table", f"{tmp_path}/candles", "--reports-out", f"{tmp_path}/reports"]
+    assert main([*args, "--products", "A"]) == 1
+    assert not os.path.exists(f"{tmp_path}/reports")
+
+
 def test_empty_batch_leaves_table_untouched(spark):
     table = CandleTable(spark, new_work_path(spark, "empty"))
     raw, resp = tables(spark, [("A", candle(0, valid=False))], 800)
