@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark deletes the shuffle files of a finished query at once, not when its driver next collects garbage.
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC; candle hours and days are UTC."""
@@ -50,8 +53,14 @@ def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
     Cuts lineage and pins the result, so later steps neither recompute nor
-    re-read the source, and an executor loss afterwards costs nothing.
+    re-read the source, and an executor loss afterwards costs nothing. The
+    shuffle files behind the result are not needed again and go right away.
     """
     path = new_work_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(path)
