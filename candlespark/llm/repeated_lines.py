@@ -9,7 +9,7 @@ one (by document id, then position) is at least 0.8 similar. The join is exact:
    also those with just a common phrase, end here.
 2. The runs of the others are ordered by rarity, so that common passages stay out
    of the first fifth. Lines that share a run there are candidates, if their
-   lengths and the positions of the shared run still allow the similarity.
+   lengths and what follows the first shared run still allow the similarity.
 3. Each line is compared with the earliest line of each shared run first. Only
    lines that this leaves undecided are compared with the others.
 """
@@ -24,6 +24,8 @@ from candlespark.session import stage
 RUN = 5
 #: Shared runs asked for before a line is looked at closely. Above 4, similar lines of few runs could ask for different numbers.
 ASKED = 3
+#: Places of lines up to this number are broadcast, so that the text of all other lines stays where it is.
+MAX_BROADCAST = 500_000
 
 
 def line_runs(line: Column) -> Column:
@@ -62,16 +64,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines.select(at, F.xxhash64("line").alias("line_key"), line_runs(F.col("line")).alias("runs"))
     n = F.size("runs")
     lines = lines.select("at", "line_key", asked(n).alias("asked"), F.slice(F.sort_array("runs"), 1, fifth(n) + asked(n) - 1).alias("some"))
-    lines = stage(lines, spark, "line-runs")
-    shared = lines.select("line_key", F.explode("some").alias("run")).groupBy("run").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"))
-    shared = shared.where("a != b").select("run")
-    open_lines = lines.select("line_key", F.explode("some").alias("run")).join(shared, "run", "left_semi").groupBy("line_key").agg(F.count("*").alias("found"))
-    firsts = lines.groupBy("line_key").agg(F.min("at").alias("at"), F.count("*").alias("many"), F.min("asked").alias("asked"))
+    firsts = lines.groupBy("line_key").agg(F.min("at").alias("at"), F.count("*").alias("many"), F.first("asked").alias("asked"), F.first("some").alias("some"))
     firsts = stage(firsts, spark, "distinct-lines")
+    runs = firsts.select("line_key", F.explode("some").alias("run"))
+    shared = runs.groupBy("run").count().where("count > 1").select("run")
+    open_lines = runs.join(shared, "run", "left_semi").groupBy("line_key").agg(F.count("*").alias("found"))
 
     # Only lines with a possible match are read again, each distinct one once.
-    where = firsts.join(open_lines, "line_key").where("found >= asked * many").select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"), "line_key")
-    texts = text_lines(docs).join(stage(where, spark, "open-lines"), ["doc_id", "line_no"]).dropDuplicates(["line_key"])
+    where = firsts.join(open_lines, "line_key").where("found >= asked").select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"), "line_key")
+    where = stage(where, spark, "open-lines")
+    where = F.broadcast(where) if where.count() <= MAX_BROADCAST else where
+    texts = text_lines(docs).join(where, ["doc_id", "line_no"]).dropDuplicates(["line_key"])
     texts = stage(texts.select("line_key", at, line_runs(F.col("line")).alias("runs")), spark, "open-lines")
     rarity = texts.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("many")).where("many > 1")
     # Runs of one line only come first in it and match nothing, so places are counted from the commonest run.
@@ -88,8 +91,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("runs", "other_runs"))
         return both.where(5 * common >= 4 * (F.size("runs") + F.size("other_runs") - common)).select("line_key").distinct()
 
-    # At most as much can be common as both have before and after the shared run.
-    rest = F.least("place", "other_place") + F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    # From the first shared run on, both must have enough left to be similar. Later shared runs of a pair may fail this: its first one passes.
+    rest = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
     possible = (F.col("other_at") < F.col("at")) & (5 * F.least("n", "other_n") >= 4 * F.greatest("n", "other_n")) & (9 * rest >= 4 * (F.col("n") + F.col("other_n")))
     other = [F.col(c).alias(f"other_{c}") for c in ("at", "n", "place")]
     earliest = postings.groupBy("run").agg(F.min(F.struct("at", "n", "place", "line_key")).alias("x")).select(
@@ -104,7 +107,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = near.unionByName(matches(more)).distinct()
 
     doubles = firsts.where("many > 1").select("line_key", F.col("at").alias("first_at"))
-    exact = lines.select("line_key", "at").join(doubles, "line_key").where("at != first_at").select("at")
+    exact = text_lines(docs).select(F.xxhash64("line").alias("line_key"), at).join(doubles, "line_key").where("at != first_at").select("at")
     return exact.unionByName(firsts.join(near, "line_key").select("at")).select("at.doc_id", "at.line_no").distinct()
 
 
