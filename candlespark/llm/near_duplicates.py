@@ -188,11 +188,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     postings = stage(postings.join(hubs, "token"), spark, "shared-shingles")
 
     def candidates(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) that share as many shingles as the less demanding of the two asks for."""
+        """Pairs (a, b) that share as many shingles as the less demanding of the two asks for.
+
+        A pair counts as one in either order: which document comes first can differ from shingle to shingle.
+        """
         k = F.least(F.col("rank_a") % 8, F.col("rank_b") % 8)
         counts = F.greatest(F.floor(F.col("rank_a") / 8), F.floor(F.col("rank_b") / 8)) <= k
         fits = 5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b")
-        return pairs.where(fits & counts).groupBy("a", "b").agg(F.count("*").alias("common"), F.max(k).alias("k")).where("common >= k")
+        pair = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+        return pairs.where(fits & counts).groupBy(*pair).agg(F.count("*").alias("common"), F.max(k).alias("k")).where("common >= k")
 
     one = lambda side, source: [F.col(f"{source}{c}").alias(f"{n}{side}") for c, n in (("rank", "rank_"), ("n", "n_"))]
     stars = postings.where("doc_id != hub.doc_id").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), *one("a", ""), *one("b", "hub."))

@@ -52,6 +52,14 @@ def test_groups_are_those_of_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pairs_count_alike_in_either_order(spark):
+    """Many copies ask for several common shingles, whose first documents are in different groups."""
+    words = [f"w{i}" for i in range(13)]
+    texts = [" ".join(words[:10]), *(" ".join([*words, f"end{i}"]) for i in range(200))]
+    docs = spark.createDataFrame([*enumerate(texts, 1)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {1: 1} | dict.fromkeys(range(2, 202), 2)
+
+
 def test_later_lines_go_if_similar_to_an_earlier_one(spark):
     texts = list(edited_texts(2, 240, 40))
     rows = [(i, "\n".join(texts[3 * i : 3 * i + 3])) for i in range(80)] + ODD
