@@ -17,6 +17,8 @@ from candlespark.llm.words import let
 
 ROUNDS = 10
 
+#: Between two groups of a card's digits. What has the look of another value doesn't go on with the card.
+GAP = r"[ -](?!\d{13}|\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)|\d{1,3}\.\d)"
 #: What is searched, by kind. The first that fits at a place counts.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+(?![\w-])",
@@ -24,8 +26,8 @@ PATTERNS = {
     "secret": r"(?<!\w)(?:password|passwd|pwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?[0-9A-Za-z+/_-]{8,128}+[\"']?",
     "date": r"(?<![\w-])(?:1[789]|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)",
-    "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)",
-    "card": r"(?<![\w-])[3-6](?:[ -]?\d){12,18}(?![\w-])",
+    "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "card": rf"(?<![\w-])[3-6](?:\d{{12,18}}|\d{{3}}(?:[ -]\d{{4}}){{3}}(?:{GAP}\d{{1,3}})?|(?:\d|{GAP}\d){{12,18}})(?![\w-])",
 }
 ANY = "|".join(PATTERNS.values())
 #: 400 Gregorian years from this day on, 189 * 773 days.
@@ -101,15 +103,28 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
             lambda d: F.concat(d, ((10 - luhn_sum(F.concat(d, F.lit("0"))) % 10) % 10).cast("string")),
         )
 
+    def first_card(text: Column) -> Column:
+        # Other numbers can follow a card: its shortest valid run of whole groups counts.
+        runs = F.array(*(F.regexp_extract(text, rf"^((?:[ -]?\d){{{n}}})(?!\d)", 1) for n in range(13, 20)))
+        return F.get(F.filter(runs, lambda x: (x != "") & (luhn_sum(F.regexp_replace(x, r"\D", "")) % 10 == 0)), F.lit(0))
+
+    def new_card(text: Column) -> Column:
+        # Moved on while a shorter run is valid by chance, so that the same digits are found again.
+        once = lambda x: with_digits_of(x, card(F.regexp_replace(x, r"\D", "")))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(20)), once(text), lambda x, _: F.when(F.length(first_card(x)) < F.length(x), once(x)).otherwise(x))
+
     def phone(digits: Column) -> Column:
-        # Area codes and exchanges start with 2 to 9, so each has 800 values.
-        number = ((part(digits, 1, 3) - 200) * 800 + part(digits, 4, 3) - 200) * 10_000 + part(digits, 7, 4)
-        moved = feistel(number, 80_000, 80_000, key, "phone", reverse)
+        # Area codes and exchanges from 200 on have 800 values each; others stay among the 200 below.
+        area, exchange = part(digits, 1, 3), part(digits, 4, 3)
+        least = lambda x: F.when(x < 200, 0).otherwise(200)
+        size = lambda x: F.when(x < 200, 200).otherwise(800).cast("long")
+        number = ((area - least(area)) * size(exchange) + exchange - least(exchange)) * 10_000 + part(digits, 7, 4)
+        moved = feistel(number, size(area) * 100, size(exchange) * 100, key, "phone", reverse)
         return let(
             moved,
             lambda n: F.concat(
-                (F.floor(n / 8_000_000) + 200).cast("string"),
-                (F.floor(n / 10_000) % 800 + 200).cast("string"),
+                F.lpad((F.floor(n / (size(exchange) * 10_000)) + least(area)).cast("string"), 3, "0"),
+                F.lpad((F.floor(n / 10_000) % size(exchange) + least(exchange)).cast("string"), 3, "0"),
                 F.lpad((n % 10_000).cast("string"), 4, "0"),
             ),
         )
@@ -132,7 +147,8 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), F.when(day.isNull(), value).otherwise(
             F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), feistel(day, 189, 773, key, "date", reverse).cast("int")), "yyyy-MM-dd")))
         .when(value.rlike(r"^\d+(\.\d+){3}$"), ip(F.split(value, r"\.")))
-        .when((F.length(digits) >= 13) & (luhn_sum(digits) % 10 == 0), with_digits_of(value, card(digits)))
+        .when(F.length(digits) >= 13, let(first_card(value), lambda x: F.when(x.isNull(), value).otherwise(
+            F.concat(new_card(x), F.substr(value, F.length(x) + 1)))))
         .when(F.length(digits) <= 11, with_digits_of(value, F.concat(F.left(digits, F.length(digits) - 10), phone(local))))
         .otherwise(value)
     )
