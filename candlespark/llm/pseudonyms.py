@@ -23,7 +23,7 @@ GAP = r"[ -](?!\d{13}|\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4}|\d{3}[
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+(?![\w-])",
     "aws_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "secret": r"(?<!\w)(?:password|passwd|pwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?[0-9A-Za-z+/_-]{8,128}+[\"']?",
+    "secret": r"(?<!\w)(?i:password|passwd|pwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?[0-9A-Za-z+/_-]{8,}+(?:\.[0-9A-Za-z+/_-]++)*+[\"']?",
     "date": r"(?<![\w-])(?:1[789]|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)",
     "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
@@ -139,11 +139,12 @@ def pseudonym(value: Column, key: str, reverse: bool = False) -> Column:
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long")
     digits = F.regexp_replace(value, r"\D", "")
     local = F.right(digits, F.lit(10))
-    secret = F.regexp_extract(value, r"""^(\w+\s*[=:]\s*["']?)([^"']*)""", 2)
+    of_secret = lambda i: F.regexp_extract(value, r"""^(\w+\s*[=:]\s*["']?)([^"']*)(.*)$""", i)
+    secret = of_secret(2)
     return (
         F.when(value.contains("@"), F.concat(F.lit("user."), hex_of("email", F.lower(value), 12), F.lit("@example.invalid")))
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(hex_of("aws_key", value, 16))))
-        .when(value.rlike(r"^[a-z_]"), F.replace(value, secret, F.rpad(hex_of("secret", secret, 64), F.length(secret), "0")))
+        .when(value.rlike(r"^[A-Za-z]"), F.concat(of_secret(1), F.rpad(hex_of("secret", secret, 64), F.length(secret), "0"), of_secret(3)))
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), F.when(day.isNull(), value).otherwise(
             F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), feistel(day, 189, 773, key, "date", reverse).cast("int")), "yyyy-MM-dd")))
         .when(value.rlike(r"^\d+(\.\d+){3}$"), ip(F.split(value, r"\.")))
