@@ -21,7 +21,7 @@ ROUNDS = 10
 GAP = r"[ -](?!\d{13}|\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)|\d{1,3}\.\d)"
 #: What is searched, by kind. The first that fits at a place counts.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+(?![\w-])",
+    "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.){1,127}[A-Za-z]{2,}+(?![\w-])",
     "aws_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
     "secret": r"(?<!\w)(?i:password|passwd|pwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?[0-9A-Za-z+/_-]{8,}+(?:\.[0-9A-Za-z+/_-]++)*+[\"']?",
     "date": r"(?<![\w-])(?:1[789]|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
