@@ -163,7 +163,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", reverse: bool =
     date) are left alone. Every other column is kept; one that is named
     ``n_replaced`` already is replaced. Repeated rows are treated alike.
     """
-    found = F.when(F.col(text).rlike(r"[@=:]|\d\D?\d"), F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)))
+    found = F.when(F.col(text).rlike(r"[@=:]|\d\D?\d|AKIA"), F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)))
     found = F.coalesce(found, F.array().cast("array<string>"))
     docs = docs.withColumn("n_replaced", found)
     new = F.transform("n_replaced", lambda x: pseudonym(x, key, reverse))
