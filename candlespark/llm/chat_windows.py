@@ -2,7 +2,7 @@
 
 A conversation is cut between turns into windows by the running sum of its
 turns' tokens. Each window starts with the conversation's system turn and the
-end of the window before, so that no answer loses its context; these repeated
+turns just before it, so that no answer loses its context; these repeated
 turns are masked, so that every assistant text is learned exactly once.
 
 A turn is written as ``[INST]role[/INST]text</s>``. Control strings inside roles
@@ -42,7 +42,7 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256, token
     ``tokens`` measures a turn's text; each turn costs four more for its marks.
 
     The first ``n_repeated`` turns of a window are the system turn and history
-    (up to ``history`` tokens from the end of the window before). ``loss_spans``
+    (the turns before the window, up to ``history`` tokens). ``loss_spans``
     gives (start, length) of the assistant texts to be learned, in characters,
     from 1. New turns fill half of what system turn and history leave of
     ``budget``, up to one turn more, so a window exceeds the budget only where a
@@ -72,14 +72,17 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256, token
     )
     starts = placed.groupBy("conv_id", "window").agg(F.min("start").alias("window_start"), F.first("system").alias("system"))
     starts = starts.select(F.col("conv_id").alias("of_conv"), F.col("window").alias("of_window"), "window_start", "system")
+    # History starts at most ``history`` tokens before its window: in the same stretch of that length or the one before.
+    stretch = lambda at: F.floor(F.col(at) / max(history, 1))
+    reached = starts.withColumn("of_stretch", F.explode(F.array(stretch("window_start") - 1, stretch("window_start"))))
     is_system = (F.col("role") == "system") & (F.col("turn") == F.col("system.turn")) & (F.col("text") == F.col("system.text"))
     turn = lambda kind: F.struct(F.lit(kind).alias("kind"), "start", "role", "text").alias("part")
     new = placed.select("conv_id", "window", turn(2))
     tail = (
         placed.where(~F.coalesce(is_system, F.lit(False)))
         .drop("system")
-        .join(starts, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("window") + 1 == F.col("of_window")))
-        .where(F.col("window_start") - F.col("start") <= history)
+        .join(reached, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (stretch("start") == F.col("of_stretch")))
+        .where((F.col("start") < F.col("window_start")) & (F.col("window_start") - F.col("start") <= history))
         .select("conv_id", F.col("of_window").alias("window"), turn(1))
     )
     # The system turn itself is new in the window that holds it.
