@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candlespark.llm import language, leaks, near_duplicates, pieces, pseudonyms, quality_votes, repeated_lines, token_counts, url_rules
+from candlespark.llm import (
+    importance, language, leaks, near_duplicates, pieces, pseudonyms, quality_votes, ranked_search, repeated_lines, token_counts, url_rules,
+)
 
 #: Of the tokenizer files in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -86,3 +88,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that an earlier document, or an earlier place, has already."""
     return repeated_lines.remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn in proportion to how much they look like the benchmark."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    drawn = importance.resample(docs, table(spark, folder, "benchmark"), percent=10, seed="2024")
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), top=10)
