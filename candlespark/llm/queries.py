@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from candlespark.llm import (
-    importance, language, leaks, near_duplicates, pieces, pseudonyms, quality_votes, ranked_search, repeated_lines, token_counts, url_rules,
+    importance, language, leaks, likelihood, near_duplicates, pieces, pseudonyms, quality_votes, ranked_search, repeated_lines,
+    token_counts, url_rules,
 )
 
 #: Of the tokenizer files in the folder that TOKENIZER_DIR names.
@@ -100,3 +101,13 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), top=10)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a language model learned from six sevenths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    learned = likelihood.learn_likelihoods(docs.where(~held_out))
+    scored = likelihood.log_likelihood(docs.withColumn("held_out", held_out), learned)
+    tokens = F.lit(learned.vocabulary.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score")
