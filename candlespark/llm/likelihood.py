@@ -33,13 +33,13 @@ from candlespark.session import stage
 END = b""
 #: Words with classes of their own, and classes for endings. Two more are for all other words and for the start of a text.
 COMMON_WORDS, ENDINGS = 160, 94
-#: Common words whose counts every task knows; those of others are joined.
-LISTED = 50_000
+#: Every task knows the counts of words that make up at least one in so many tokens, so no more words than this; those of others are joined.
+LISTED = 500_000
 #: Distinct words that a task holds at a time.
 HELD = 200_000
-CONTEXT, DIMENSIONS = 4, 24
-#: Tokens and noise classes of one training step; tokens scored at a time.
-STEP, NOISE, SCORED = 2_048, 32, 8_192
+CONTEXT, DIMENSIONS = 4, 16
+#: Tokens and noise classes of one training step; tokens scored at a time, so few that their scores stay in the processor's cache.
+STEP, NOISE, SCORED = 2_048, 32, 512
 #: Steps of a task at least: one with few documents goes over them again.
 LEAST_STEPS = 64
 #: Shares of the training documents, in sixteenths, after which the tasks' parameters are averaged.
@@ -94,8 +94,10 @@ class Vocabulary:
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     """The vocabulary of all ``counts``; only the commonest words leave the cluster."""
-    top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()]
-    common = {w: k for k, (w, _) in enumerate(top[:COMMON_WORDS])}
+    all_tokens = counts.agg(F.sum("n")).first()[0] or 0
+    top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()]
+    often = [(bytes(r["word"]), r["n"]) for r in counts.where(F.col("n") * LISTED >= all_tokens).collect()]
+    common = {w: k for k, (w, _) in enumerate(top)}
     common.setdefault(END, len(common))
     rest = counts.where(~F.col("word").isin([bytearray(w) for w in common]))
     # Two bytes have 65,536 values at most.
@@ -105,13 +107,12 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     size = len(common) + len(endings) + 2
     tokens, words = np.zeros(size, np.int64), np.zeros(size, np.int64)
     for word, n in top:
-        if word in common:
-            tokens[common[word]], words[common[word]] = n, 1
+        tokens[common[word]], words[common[word]] = n, 1
     for ending, n, distinct in last.itertuples(index=False):
         k = endings.get(ending, size - 2)
         tokens[k] += n
         words[k] += distinct
-    return Vocabulary(int(tokens.sum()), int(words.sum()), dict(top), common, endings, tokens, words)
+    return Vocabulary(int(tokens.sum()), int(words.sum()), dict(top) | dict(often), common, endings, tokens, words)
 
 
 class Codes(dict):
@@ -163,18 +164,24 @@ class Model:
 
     def queries(self, before: np.ndarray) -> np.ndarray:
         """A vector for each row of ``before``, the classes at distance 1, 2, ..."""
-        return sum(self.context[before[:, k]] * self.factors[k] for k in range(CONTEXT))
+        scaled = [self.context * factor for factor in self.factors]
+        queries = scaled[0].take(before[:, 0], axis=0)
+        for k in range(1, CONTEXT):
+            queries += scaled[k].take(before[:, k], axis=0)
+        return queries
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """Natural logarithm of each class's probability after those before it, in one text."""
-        before, out = contexts(classes, len(self.bias) - 1), np.zeros(len(classes))
+        queries, out = self.queries(contexts(classes, len(self.bias) - 1)), np.zeros(len(classes))
         for at in range(0, len(classes), SCORED):
             part = slice(at, at + SCORED)
-            scores = self.queries(before[part]) @ self.target.T + self.bias
+            scores = queries[part] @ self.target.T
+            scores += self.bias
             scores[:, -1] = -np.inf  # a text doesn't start again
             own = scores[np.arange(len(scores)), classes[part]]
             highest = scores.max(axis=1)
-            out[part] = own - highest - np.log(np.exp(scores - highest[:, None]).sum(axis=1))
+            scores -= highest[:, None]
+            out[part] = own - highest - np.log(np.exp(scores, out=scores) @ np.ones(len(self.bias), np.float32))
         return out
 
 
@@ -194,12 +201,12 @@ class Trainer:
 
     def step(self, before: np.ndarray, classes: np.ndarray) -> None:
         m, size = self.model, len(self.noise)
-        queries, own = m.queries(before), m.target[classes]
+        queries, own = m.queries(before), m.target.take(classes, axis=0)
         drawn = self.draw.choice(size, NOISE, p=self.noise)
         log_noise = np.log(NOISE * self.noise + 1e-30).astype(np.float32)
         likely = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
         # How wrong each guess is: real tokens should be called real, drawn ones drawn.
-        real = 1 - likely((queries * own).sum(axis=1) + m.bias[classes] - log_noise[classes])
+        real = 1 - likely(np.einsum("ij,ij->i", queries, own) + m.bias[classes] - log_noise[classes])
         fake = -likely(queries @ m.target[drawn].T + m.bias[drawn] - log_noise[drawn])
         pull = real[:, None] * own + fake @ m.target[drawn]
         target = summed(classes, real[:, None] * queries, size)
@@ -208,8 +215,9 @@ class Trainer:
         np.add.at(bias, drawn, fake.sum(axis=0))
         context, factors = np.zeros_like(m.context), np.zeros_like(m.factors)
         for k in range(CONTEXT):
-            context += summed(before[:, k], pull * m.factors[k], size)
-            factors[k] = (pull * m.context[before[:, k]]).sum(axis=0)
+            pulls = summed(before[:, k], pull, size)
+            context += pulls * m.factors[k]
+            factors[k] = (pulls * m.context).sum(axis=0)
         for value, change, seen in zip((m.context, m.target, m.factors, m.bias), (context, target, factors, bias), self.seen):
             change /= len(classes)
             seen += change * change
@@ -219,9 +227,10 @@ class Trainer:
 def summed(classes: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """The sum of the rows of each class."""
     order = np.argsort(classes, kind="stable")
-    found, first = np.unique(classes[order], return_index=True)
+    found = classes[order]
+    first = np.flatnonzero(np.diff(found, prepend=-1))
     out = np.zeros((size, rows.shape[1]), np.float32)
-    out[found] = np.add.reduceat(rows[order], first)
+    out[found[first]] = np.add.reduceat(rows.take(order, axis=0), first)
     return out
 
 

@@ -44,7 +44,7 @@ def test_scores_equal_plain_counts_and_beat_them(spark, learned, monkeypatch):
 def test_words_that_tasks_do_not_know_by_heart_score_alike(spark, monkeypatch):
     train, docs = (spark.createDataFrame(list(enumerate(t)), "doc_id long, text string").coalesce(1) for t in (TRAINED[:50], HELD_OUT[:20]))
     expected = L.log_likelihood(docs, L.learn_likelihoods(train)).orderBy("doc_id").toPandas()
-    monkeypatch.setattr(L, "LISTED", L.COMMON_WORDS)
+    monkeypatch.setattr(L, "LISTED", 100)
     got = L.log_likelihood(docs, L.learn_likelihoods(train)).orderBy("doc_id").toPandas()
     for c in expected:
         assert np.allclose(got[c], expected[c])
