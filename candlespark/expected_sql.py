@@ -389,7 +389,91 @@ SELECT product, timestamp, datetime, close, hourly_return,
 FROM r
 WINDOW win AS (PARTITION BY product ORDER BY timestamp RANGE BETWEEN 82800 PRECEDING AND CURRENT ROW)"""
 
+# Each version of a candle, the stored one first, with the period in which it
+# was the latest known; versions that repeat the values before them are left out.
+CANDLE_REVISION_HISTORY_SQL = f"""WITH {_latest('SELECT * FROM raw_candles')},
+versions AS (
+    SELECT product, timestamp, NULL::TIMESTAMP AS known, 0 AS received, NULL AS response_id, NULL AS seq,
+           open, high, low, close, volume FROM candle_history
+    UNION ALL
+    SELECT product, timestamp, timezone('UTC', fetched_at), 1, response_id, seq, open, high, low, close, volume FROM clean),
+counted AS (
+    SELECT * FROM versions
+    QUALIFY row_number() OVER (PARTITION BY product, timestamp, known
+                               ORDER BY received DESC, response_id DESC, seq DESC) = 1),
+compared AS (
+    SELECT *, lag(received) OVER w IS NOT NULL AND lag(open) OVER w = open AND lag(high) OVER w = high
+              AND lag(low) OVER w = low AND lag(close) OVER w = close AND lag(volume) OVER w = volume AS same
+    FROM counted WINDOW w AS (PARTITION BY product, timestamp ORDER BY known NULLS FIRST))
+SELECT product, timestamp, CAST(row_number() OVER w AS INTEGER) AS revision, known AS valid_from,
+       lead(known) OVER w AS valid_to, open, high, low, close, volume
+FROM compared WHERE NOT same WINDOW w AS (PARTITION BY product, timestamp ORDER BY known NULLS FIRST)"""
+
+# Daily candles of the table after all raw candles were merged, and whether the
+# merge added an hour to the day or changed the values of one.
+DAILY_TABLE_REFRESH_SQL = f"""WITH {STORED},
+{_latest('SELECT * FROM raw_candles')},
+merged AS ({_MERGE}),
+changed AS (
+    SELECT DISTINCT l.product, l.timestamp // 86400 * 86400 AS day_start
+    FROM latest l LEFT JOIN stored s ON s.product = l.product AND s.timestamp = l.timestamp
+    WHERE s.product IS NULL OR s.open <> l.open OR s.high <> l.high OR s.low <> l.low OR s.close <> l.close
+       OR s.volume <> l.volume)
+SELECT m.product, timestamp // 86400 * 86400 AS day_start, arg_min(open, timestamp) AS open, max(high) AS high,
+       min(low) AS low, arg_max(close, timestamp) AS close, sum(volume) AS volume, count(*) AS hours,
+       bool_or(c.product IS NOT NULL) AS refreshed
+FROM merged m LEFT JOIN changed c ON c.product = m.product AND c.day_start = timestamp // 86400 * 86400
+GROUP BY m.product, timestamp // 86400 * 86400"""
+
+# Per product: what was fetched and rejected, and what is stored, missing or suspicious.
+DATA_QUALITY_SQL = f"""WITH span AS (
+    SELECT product, min(timestamp) AS lo, max(timestamp) AS hi FROM candle_history GROUP BY product),
+hours AS (SELECT product, lo, hi, unnest(range(lo // 3600 * 3600, hi, 3600)) AS h FROM span),
+missing AS (
+    SELECT product, h, h // 3600 - row_number() OVER (PARTITION BY product ORDER BY h) AS run
+    FROM hours WHERE h > lo AND NOT EXISTS (
+        SELECT 1 FROM candle_history c WHERE c.product = hours.product AND c.timestamp = h)),
+runs AS (SELECT product, run, count(*) AS n FROM missing GROUP BY product, run),
+gaps AS (SELECT product, sum(n)::BIGINT AS missing, max(n) AS longest_gap FROM runs GROUP BY product),
+fetched AS (SELECT product, count(*) AS fetched, count({REASON}) AS rejected FROM raw_candles GROUP BY product),
+stored AS (
+    SELECT product, count(*) AS stored, count_if(timestamp % 3600 <> 0) AS off_hour,
+           count_if(open < low OR open > high OR close < low OR close > high) AS outside_range,
+           count_if(volume = 0) AS zero_volume, max(timestamp) AS last
+    FROM candle_history GROUP BY product),
+names AS (
+    SELECT product FROM products UNION SELECT product FROM raw_candles UNION SELECT product FROM candle_history)
+SELECT product, product IN (SELECT product FROM products) AS in_catalog,
+       coalesce(fetched, 0) AS fetched, coalesce(rejected, 0) AS rejected, coalesce(stored, 0) AS stored,
+       coalesce(missing, 0) AS missing, coalesce(longest_gap, 0) AS longest_gap, coalesce(off_hour, 0) AS off_hour,
+       coalesce(outside_range, 0) AS outside_range, coalesce(zero_volume, 0) AS zero_volume,
+       ((SELECT max(timestamp) FROM candle_history) - last) // 3600 AS hours_behind
+FROM names LEFT JOIN fetched USING (product) LEFT JOIN stored USING (product) LEFT JOIN gaps USING (product)"""
+
+# Per product: how its hourly returns move with the mean return of all products.
+MARKET_COMOVEMENT_SQL = """WITH r AS (
+    SELECT c.product, c.timestamp, c.close / p.close - 1 AS own
+    FROM candle_history c JOIN candle_history p ON p.product = c.product AND p.timestamp = c.timestamp - 3600
+    WHERE p.close <> 0),
+m AS (SELECT timestamp, avg(own) AS market FROM r GROUP BY timestamp)
+SELECT product, count(*) AS hours,
+       CASE WHEN min(market) < max(market) AND min(own) < max(own) THEN corr(own, market) END AS correlation,
+       CASE WHEN min(market) < max(market) THEN covar_pop(own, market) / var_pop(market) END AS beta
+FROM r JOIN m USING (timestamp) GROUP BY product"""
+
+# Per product, weekday (1 is Monday) and hour of day in UTC: the means of its candles.
+TRADING_HOUR_PATTERNS_SQL = """SELECT product, CAST((timestamp // 86400 + 3) % 7 + 1 AS INTEGER) AS weekday,
+       CAST(timestamp % 86400 // 3600 AS INTEGER) AS hour, count(*) AS candles, avg(volume) AS avg_volume,
+       avg(CASE WHEN high + low <> 0 THEN (high - low) / ((high + low) / 2) * 100 END) AS avg_spread_pct,
+       sum(CAST(price_change_pct AS DECIMAL(30, 4)))::DOUBLE / count(*) AS avg_change_pct
+FROM candle_history GROUP BY ALL"""
+
 EXPECTED_SQL = {
+    "candle_revision_history": CANDLE_REVISION_HISTORY_SQL,
+    "daily_table_refresh": DAILY_TABLE_REFRESH_SQL,
+    "data_quality_report": DATA_QUALITY_SQL,
+    "market_comovement": MARKET_COMOVEMENT_SQL,
+    "trading_hour_patterns": TRADING_HOUR_PATTERNS_SQL,
     "rolling_return_volatility": ROLLING_RETURN_VOLATILITY_SQL,
     "volume_outliers": VOLUME_OUTLIERS_SQL,
     "listing_fetch_plan": LISTING_FETCH_PLAN_SQL,

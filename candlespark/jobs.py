@@ -17,18 +17,25 @@ from pyspark.sql import functions as F
 
 from candlespark.operators import audits, bars, reports, validate
 from candlespark.operators.clean import clean_batch
+from candlespark.operators.gaps import missing_hours
+from candlespark.operators.market import market_comovement, trading_hour_patterns
 from candlespark.operators.merge_audit import late_corrections, replaced_rows
+from candlespark.operators.quality import data_quality
+from candlespark.operators.revisions import candle_revisions, write_revisions
 from candlespark.operators.series import running_sum
 from candlespark.operators.table_check import table_problems
 from candlespark.operators.versions import duplicate_keys, latest_per_key, with_fetch_version
 from candlespark.plans import load as L
 from candlespark.plans import maintenance as M
+from candlespark.plans.daily import DAY_KEY, DailyTable, changed_days
 from candlespark.plans.reporting import load_and_report, report_sets
+from candlespark.plans.service_load import service_load
 from candlespark.schema import CANDLE_COLUMNS, REJECT_COUNT_COLUMNS
 from candlespark.session import new_work_path
 from candlespark.sources import archive as A
 from candlespark.sources import ranged
 from candlespark.sources.candle_table import CandleTable
+from candlespark.sources.service import RecordedService, answered_candles
 from candlespark.sources.tables import Tables
 
 
@@ -116,9 +123,7 @@ def price_change_trends_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
-    candles = Tables(spark, folder).candle_history()
-    names = sorted(r[0] for r in reports.distinct_products(candles).collect())
-    return reports.product_comparison(candles, names, "volume")
+    return reports.product_comparison(Tables(spark, folder).candle_history(), metric="volume")
 
 
 def rolling_return_volatility_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +143,7 @@ def distinct_products_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_hours_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.missing_hours(Tables(spark, folder).candle_history())
+    return missing_hours(Tables(spark, folder).candle_history())
 
 
 def most_volatile_hours_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,6 +184,24 @@ def candle_table_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return table_problems(Tables(spark, folder).candle_history())
 
 
+def market_comovement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return market_comovement(Tables(spark, folder).candle_history())
+
+
+def trading_hour_patterns_job(spark: SparkSession, folder: str) -> DataFrame:
+    return trading_hour_patterns(Tables(spark, folder).candle_history())
+
+
+def data_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return data_quality(t.products(), t.raw_candles(), t.candle_history())
+
+
+def candle_revision_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return write_revisions(spark, candle_revisions(t.candle_history(), _versioned_clean(t)), new_work_path(spark, "revisions"))
+
+
 # -- raw candles: decode, validate, clean -----------------------------------
 
 
@@ -198,12 +221,16 @@ def reject_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    return M.quarantine_rejects(Tables(spark, folder).raw_candles(), new_work_path(spark, "quarantine"), spark)
+    t = Tables(spark, folder)
+    path = new_work_path(spark, "quarantine")
+    L.upsert_raw(spark, working_table(spark, t), t.raw_candles(), t.responses(), quarantine=path)
+    return spark.read.parquet(path)
 
 
 def clean_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    out = clean_batch(Tables(spark, folder).raw_candles(), carry=["response_id", "seq"])
-    return out.orderBy("product", "timestamp", "response_id", "seq")
+    clean, skipped = M.clean_and_count(spark, Tables(spark, folder).raw_candles())
+    L.log_skipped(skipped)
+    return clean
 
 
 def latest_per_key_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,9 +294,25 @@ def raw_archive_write_job(spark: SparkSession, folder: str) -> DataFrame:
     return A.read_raw_archive(spark, path)
 
 
+def service_candles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the service answers for every catalog product over the default range."""
+    t = Tables(spark, folder)
+    whole = t.products().select("product", F.lit(DEFAULT_START).alias("start"), F.lit(DEFAULT_END).alias("end"))
+    return answered_candles(RecordedService(t.service_pages()).answers(whole))
+
+
 # -- loads ------------------------------------------------------------------
 
 
+def service_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    table = working_table(spark, t)
+    service_load(
+        spark, table, RecordedService(t.service_pages()), t.products(), new_work_path(spark, "answers"), DEFAULT_END, DEFAULT_START
+    )
+    return table.read()
+
+
 def upsert_candles_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     table = working_table(spark, t)
@@ -277,6 +320,19 @@ def upsert_candles_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def daily_table_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table after a load and its refresh, with the days that the load changed."""
+    t = Tables(spark, folder)
+    table, daily = working_table(spark, t), DailyTable(spark, new_work_path(spark, "daily"))
+    daily.build(table)
+    validated = L.validated_rows(spark, with_fetch_version(t.raw_candles(), t.responses()))
+    changes = changed_days(table, L.valid_candles(validated), L.run_counts(validated)["periods"])
+    L.merge_validated(spark, table, validated, "daily")
+    daily.refresh(table, changes)
+    marked = daily.read().join(changes.withColumn("changed", F.lit(True)), DAY_KEY, "left")
+    return marked.withColumn("refreshed", F.col("changed").isNotNull()).drop("changed")
+
+
 def incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     table = working_table(spark, t)
@@ -322,12 +378,7 @@ def archive_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 def sliced_catch_up_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     table = working_table(spark, t)
-    kept = clean_batch(t.raw_candles())
-    stats = kept.agg(F.max("timestamp").alias("hi"), F.min("timestamp").alias("lo")).first()
-    if stats["hi"] is not None:
-        M.sliced_catch_up(
-            spark, table, t.raw_candles(), t.responses(), t.products(), until=int(stats["hi"]), first_bound=int(stats["lo"])
-        )
+    M.sliced_catch_up(spark, table, t.raw_candles(), t.responses(), t.products())
     return table.read()
 
 

@@ -67,18 +67,19 @@ def price_change_trends(candles: DataFrame, ordered: bool = True) -> DataFrame:
     return out.orderBy(*SERIES_ORDER) if ordered else out
 
 
-def product_comparison(candles: DataFrame, products: list[str], metric: str = "volume") -> DataFrame:
-    """One metric of chosen products on a shared hourly axis.
+def product_comparison(candles: DataFrame, products: list[str] | None = None, metric: str = "volume") -> DataFrame:
+    """One metric of chosen products (all by default) on a shared hourly axis.
 
     Hours are the distinct datetimes of the chosen products' rows; every hour
     gets one row per chosen product, with NULL where it has no candle.
-    ``products`` is a short, explicit list (it becomes a literal array).
+    All products are found by a subquery, so their names don't pass through the driver.
     """
     if metric not in COMPARABLE_METRICS:
         raise ValueError(f"metric must be one of {COMPARABLE_METRICS}")
-    chosen = candles.where(F.col("product").isin(products))
+    chosen = candles if products is None else candles.where(F.col("product").isin(products))
     hours = chosen.select("datetime").distinct()
-    grid = hours.select("datetime", F.explode(F.array(*[F.lit(p) for p in products])).alias("product"))
+    names = candles.agg(F.collect_set("product")).scalar() if products is None else F.array(*[F.lit(p) for p in products])
+    grid = hours.select("datetime", F.explode(names).alias("product"))
     values = chosen.select("datetime", "product", F.col(metric).cast("double").alias("value"))
     return grid.join(values, ["datetime", "product"], "left")
 
@@ -152,22 +153,6 @@ def last_timestamps(candles: DataFrame) -> DataFrame:
     return candles.groupBy("product").agg(F.max("timestamp").alias("last_timestamp"))
 
 
-def missing_hours(candles: DataFrame) -> DataFrame:
-    """Whole hours strictly inside each product's stored span with no row.
-
-    The candidate hours come from each product's span, so their number is
-    bounded by the span's length in hours, not by the data; the check
-    against stored rows is a shuffled anti join on the full key.
-    """
-    span = candles.groupBy("product").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
-    first = (F.floor(F.col("lo") / HOUR_SECONDS).cast("long") + 1) * HOUR_SECONDS
-    last = (F.ceil(F.col("hi") / HOUR_SECONDS).cast("long") - 1) * HOUR_SECONDS
-    hours = span.where(first <= last).select(
-        "product", F.explode(F.sequence(first, last, F.lit(HOUR_SECONDS).cast("long"))).alias("timestamp")
-    )
-    return hours.join(candles.select("product", "timestamp"), ["product", "timestamp"], "left_anti")
-
-
 def most_volatile_hours(candles: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` hours of widest spread relative to mid price per product.
 

@@ -17,12 +17,14 @@ so validation rejects and counts them.
 Plan: the run products and resume points are broadcast (their size is bounded
 by the product catalog, and checked); raw rows are filtered in one narrow
 stage, tagged with their version from the request log, validated, enriched
-and reduced to the last version per key by a map-side-combining aggregate.
-The batch is staged once under the shared folder, with the run counters
-observed during that write, so the source is read once. Resume points are
-read before anything is written. The upsert then rewrites only the touched
-periods. A manifest of each product's fetch range is written before the
-upsert and marked complete after it, so a stopped run can be recovered.
+and staged under the shared folder with the rule that each one failed. So the
+source is read once, and the run counters, the skipped counts, the quarantine
+and the batch all come from the same committed rows, whatever tasks were
+repeated while they were written. Resume points are read before anything is
+written. The upsert then reduces the batch to the last version per key and
+rewrites only the touched periods. A manifest of each product's fetch range is
+written before the upsert and marked complete after it, so a stopped run can
+be recovered.
 """
 
 from __future__ import annotations
@@ -31,14 +33,14 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from candlespark.functions.timeutil import period_start
 from candlespark.operators.clean import enrich
 from candlespark.operators.validate import raw_time, reason_counts, with_reason
-from candlespark.operators.versions import latest_per_key, with_fetch_version
+from candlespark.operators.versions import with_fetch_version
 from candlespark.session import stage
 from candlespark.sources.candle_table import CandleTable
 
@@ -61,6 +63,7 @@ class LoadResult:
     periods: list
     run_id: str
     skipped: DataFrame | None = None
+    validated: DataFrame | None = None
 
     def stats(self) -> dict:
         return {"fetched": self.fetched, "transformed": self.transformed, "loaded": self.loaded}
@@ -112,6 +115,8 @@ def fetch_window(
     fetched = raw.join(broadcast_bounded(names, bound), "product", "left_semi")
     t = raw_time(F.col("candle"))
     keep = let_through(t)
+    # Bounds of a run are whole seconds, and so is the key: a fraction of the last second belongs to it.
+    upto = lambda last: F.floor(t) <= F.lit(int(last))
     if mode == "incremental":
         if table is None:
             raise ValueError("an incremental run needs the table for its resume points")
@@ -119,11 +124,11 @@ def fetch_window(
         fetched = fetched.join(broadcast_bounded(resume, bound), "product", "left")
         window = F.col("last_timestamp").isNull() | (t >= F.col("last_timestamp") + 1)
         if end is not None:
-            window = window & (t <= F.lit(float(end)))
+            window = window & upto(end)
         fetched = fetched.where(keep | window).drop("last_timestamp")
     elif mode == "full":
         if end is not None:
-            fetched = fetched.where(keep | (t <= F.lit(float(end))))
+            fetched = fetched.where(keep | upto(end))
     elif mode == "range":
         if start is None or end is None:
             raise ValueError("a range run needs start and end")
@@ -139,34 +144,45 @@ def fetch_window(
     return fetched
 
 
-def prepare_batch(
-    spark: SparkSession, fetched: DataFrame, responses: DataFrame, period: str = "day"
-) -> tuple[DataFrame, dict]:
-    """Validate, enrich and reduce fetched rows to one staged row per key.
+def validated_rows(spark: SparkSession, versioned: DataFrame) -> DataFrame:
+    """Raw rows with the rule that each failed, written once: product, candle, version, reason."""
+    rows = with_reason(versioned).select("product", "candle", "version", "reason")
+    return stage(rows, spark, "validated")
 
-    Returns the staged batch (candle columns plus ``version``) and the
-    counters observed while it was written: ``fetched``, ``transformed`` and
-    ``periods`` (the storage periods of the kept rows, at most one per day of
-    the batch's span), so no further pass is needed to find them.
-    """
-    validated = with_reason(with_fetch_version(fetched, responses))
+
+def valid_candles(validated: DataFrame) -> DataFrame:
+    """Candle-table rows, with their version, of the rows that failed no rule."""
+    return enrich(validated.where(F.col("reason").isNull()), carry=["version"])
+
+
+def run_counts(validated: DataFrame, period: str = "day") -> dict:
+    """``fetched``, ``transformed`` and ``periods`` (the storage periods of the kept rows, at most one per day of their span)."""
     kept = F.col("reason").isNull()
-    obs = Observation("load")
-    observed = validated.observe(
-        obs,
+    counts = validated.agg(
         F.count(F.lit(1)).alias("fetched"),
         F.count_if(kept).alias("transformed"),
         F.collect_set(F.when(kept, period_start(raw_time(F.col("candle")), period))).alias("periods"),
-    )
-    clean = enrich(observed.where(kept), carry=["version"])
-    latest = latest_per_key(clean, keep_version=True)
-    staged = stage(latest, spark, "batch")
-    counts = obs.get
-    return staged, {
-        "fetched": int(counts.get("fetched", 0)),
-        "transformed": int(counts.get("transformed", 0)),
-        "periods": sorted(counts.get("periods") or []),
-    }
+    ).first()
+    return counts.asDict() | {"periods": sorted(counts["periods"])}
+
+
+def skipped_counts(validated: DataFrame) -> DataFrame:
+    """Per product with bad candles: fetched, kept and a count for each reason."""
+    return reason_counts(validated, ["product"]).where(F.col("kept") < F.col("fetched"))
+
+
+def log_skipped(skipped: DataFrame) -> None:
+    for row in skipped.select("product", "fetched", "kept").toLocalIterator():
+        log.warning("%s: skipped %d bad candles", row["product"], row["fetched"] - row["kept"])
+
+
+def merge_validated(spark: SparkSession, table: CandleTable, validated: DataFrame, run_id: str) -> LoadResult:
+    """Merge the last version per key of staged rows into the table, and count and log what was skipped."""
+    counts, skipped = run_counts(validated, table.period), skipped_counts(validated)
+    log_skipped(skipped)
+    n = counts["transformed"]
+    periods = table.upsert(valid_candles(validated), periods=counts["periods"]) if n else []
+    return LoadResult(counts["fetched"], n, n, periods, run_id, skipped, validated)
 
 
 def _manifest_path(table: CandleTable, run_id: str) -> str:
@@ -200,15 +216,17 @@ def stopped_ranges(spark: SparkSession, table: CandleTable, run_id: str) -> Data
 
 @dataclass
 class PreparedRun:
-    """A run whose batch is staged but not yet merged."""
+    """A run whose rows are staged but not yet merged."""
 
     run_id: str
     mode: str
-    batch: DataFrame
-    counts: dict
-    fetched: DataFrame
+    validated: DataFrame
     ranges: DataFrame | None
 
+    @property
+    def batch(self) -> DataFrame:
+        return valid_candles(self.validated)
+
 
 def prepare_run(
     spark: SparkSession,
@@ -228,11 +246,12 @@ def prepare_run(
     """
     run_id = f"run-{uuid.uuid4().hex[:12]}"
     table.create_if_absent()
+    table.recover()
     fetched = fetch_window(raw, products, mode, table, start, end, ranges)
-    batch, counts = prepare_batch(spark, fetched, responses, table.period)
+    validated = validated_rows(spark, with_fetch_version(fetched, responses))
     span = None
-    if counts["transformed"] > 0:
-        last = batch.groupBy("product").agg((F.max("timestamp") + F.lit(_SECOND_FRACTION)).alias("end"))
+    if not validated.where(F.col("reason").isNull()).isEmpty():
+        last = valid_candles(validated).groupBy("product").agg((F.max("timestamp") + F.lit(_SECOND_FRACTION)).alias("end"))
         if mode == "incremental":
             lower = table.last_timestamps().select(
                 "product", (F.col("last_timestamp") + 1).cast("double").alias("start")
@@ -244,17 +263,7 @@ def prepare_run(
             lo = float(start) if (mode == "range" and start is not None) else float("-inf")
             span = last.select("product", F.lit(lo).alias("start"), "end")
         span = write_manifest(spark, table, run_id, span)
-    return PreparedRun(run_id, mode, batch, counts, fetched, span)
-
-
-def apply_run(spark: SparkSession, table: CandleTable, run: PreparedRun) -> list:
-    """Merge the run's batch (its fetch ranges are already recorded) and mark it complete."""
-    if run.counts["transformed"] == 0:
-        log.info("no new candles; the table is left untouched")
-        return []
-    periods = table.upsert(run.batch, periods=run.counts["periods"])
-    mark_complete(spark, table, run.run_id)
-    return periods
+    return PreparedRun(run_id, mode, validated, span)
 
 
 def run_load(
@@ -267,32 +276,33 @@ def run_load(
     start: float | None = None,
     end: float | None = None,
     ranges: DataFrame | None = None,
-    log_skipped: bool = True,
 ) -> LoadResult:
     """Fetch, clean, reduce and merge one run; returns its counters."""
     run = prepare_run(spark, table, raw, responses, products, mode, start, end, ranges)
-    skipped = None
-    if log_skipped:
-        counts = reason_counts(with_reason(run.fetched), ["product"]).where(F.col("kept") < F.col("fetched"))
-        skipped = stage(counts, spark, "skipped")
-        for row in skipped.select("product", "fetched", "kept").collect():
-            log.warning("%s: skipped %d bad candles", row["product"], row["fetched"] - row["kept"])
-    periods = apply_run(spark, table, run)
-    t = run.counts["transformed"]
-    return LoadResult(run.counts["fetched"], t, t, periods, run.run_id, skipped)
-
-
-def upsert_raw(spark: SparkSession, table: CandleTable, raw: DataFrame, responses: DataFrame) -> LoadResult:
+    result = merge_validated(spark, table, run.validated, run.run_id)
+    if run.ranges is None:
+        log.info("no new candles; the table is left untouched")
+    else:
+        mark_complete(spark, table, run.run_id)
+    return result
+
+
+def upsert_raw(
+    spark: SparkSession, table: CandleTable, raw: DataFrame, responses: DataFrame, quarantine: str | None = None
+) -> LoadResult:
     """Merge every raw row's last version per key into the table.
 
-    Returns the rows submitted (the kept, clean rows before reduction); an
-    empty batch leaves the table untouched and submits 0.
+    ``quarantine`` names a folder for the rows that fail a rule: response_id,
+    product, seq, candle as it came, and reason. They are written before the
+    others are merged.
     """
     run_id = f"upsert-{uuid.uuid4().hex[:12]}"
-    table.create_if_absent()
-    batch, counts = prepare_batch(spark, raw, responses, table.period)
-    periods = table.upsert(batch, periods=counts["periods"]) if counts["transformed"] else []
-    return LoadResult(counts["fetched"], counts["transformed"], counts["transformed"], periods, run_id)
+    validated = validated_rows(spark, with_fetch_version(raw, responses))
+    if quarantine:
+        rejected = validated.where(F.col("reason").isNotNull())
+        rejected = rejected.select(F.col("version.source").alias("response_id"), "product", F.col("version.pos").alias("seq"), "candle", "reason")
+        rejected.write.mode("overwrite").parquet(quarantine)
+    return merge_validated(spark, table, validated, run_id)
 
 
 def incremental_load(spark, table, raw, responses, products, end=None, **kw) -> LoadResult:

@@ -3,25 +3,24 @@ from ticks, and catching up day by day."""
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlespark.functions.timeutil import DAY_SECONDS, HOUR_SECONDS
 from candlespark.operators.bars import ohlcv_bars
 from candlespark.operators.clean import enrich
-from candlespark.operators.validate import reason_counts, with_reason
+from candlespark.operators.validate import YEAR_10000, raw_time, reason_counts, with_reason
 from candlespark.operators.versions import archive_version, latest_per_key, with_fetch_version
-from candlespark.plans.load import LoadResult, broadcast_bounded, fetch_window, incremental_load
+from candlespark.plans.load import (
+    LoadResult, broadcast_bounded, fetch_window, let_through, merge_validated, skipped_counts, validated_rows,
+)
 from candlespark.session import stage
 from candlespark.schema import CANDLE_COLUMNS, KEY
-from candlespark.sources.archive import archive_scan, unparseable_bodies
+from candlespark.sources.archive import archive_candles, parsed_archive, unparseable_bodies
 from candlespark.sources.candle_table import CandleTable
 
-log = logging.getLogger(__name__)
-
 
 def gap_fill(spark: SparkSession, table: CandleTable, raw: DataFrame, responses: DataFrame, products: DataFrame):
     """Add raw candles for whole hours missing strictly inside each product's
@@ -61,26 +60,15 @@ def archive_ingest(spark: SparkSession, table: CandleTable, docs: DataFrame, qua
 
     The last version per key wins by (saved_at, doc_id, position). Bodies that
     do not parse are written to ``quarantine_path``; reject counts are kept
-    per document and product.
+    per document and product. Each body is parsed once.
     """
-    table.create_if_absent()
-    rows = archive_scan(docs)
-    unparseable_bodies(docs).write.mode("overwrite").parquet(quarantine_path)
-    validated = with_reason(rows)
-    rejects = stage(reason_counts(validated, ["doc_id", "product"]), spark, "archive-rejects")
-    obs = Observation("archive")
-    observed = validated.observe(
-        obs, F.count(F.lit(1)).alias("fetched"), F.count_if(F.col("reason").isNull()).alias("transformed")
-    )
-    kept = observed.where(F.col("reason").isNull()).withColumn(
-        "version", archive_version(F.col("saved_at"), F.col("doc_id"), F.col("position"))
-    )
-    batch = stage(latest_per_key(enrich(kept, carry=["version"]), keep_version=True), spark, "archive-batch")
-    m = obs.get
-    fetched, transformed = int(m.get("fetched", 0)), int(m.get("transformed", 0))
-    periods = table.upsert(batch) if transformed else []
-    quarantined = spark.read.parquet(quarantine_path)
-    return ArchiveIngestResult(LoadResult(fetched, transformed, transformed, periods, "archive"), rejects, quarantined)
+    parsed = stage(parsed_archive(docs), spark, "archive")
+    unparseable_bodies(parsed).write.mode("overwrite").parquet(quarantine_path)
+    rows = archive_candles(parsed)
+    rejects = reason_counts(with_reason(rows), ["doc_id", "product"])
+    versioned = rows.withColumn("version", archive_version(F.col("saved_at"), F.col("doc_id"), F.col("position")))
+    result = merge_validated(spark, table, validated_rows(spark, versioned), "archive")
+    return ArchiveIngestResult(result, rejects, spark.read.parquet(quarantine_path))
 
 
 def tick_candles(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,52 +98,40 @@ def tick_candle_load(spark: SparkSession, table: CandleTable, ticks: DataFrame)
 
 
 def sliced_catch_up(
-    spark: SparkSession,
-    table: CandleTable,
-    raw: DataFrame,
-    responses: DataFrame,
-    products: DataFrame,
-    until: int,
-    first_bound: int | None = None,
+    spark: SparkSession, table: CandleTable, raw: DataFrame, responses: DataFrame, products: DataFrame
 ) -> list[LoadResult]:
-    """Catch the table up one UTC day at a time.
+    """Catch the table up one UTC day at a time, until the last valid candle.
 
-    Run k is an incremental load bounded above by ``E_k`` (inclusive), with
-    resume points from the table run k-1 left; ``E_1`` is the first UTC
-    midnight after the smallest resume point (``first_bound`` when no product
-    has stored rows) and each run moves one day on, until ``E_k >= until``.
-    The table is written after every run.
+    Each run loads what an incremental run up to the next UTC midnight
+    (inclusive) would, and writes the table. The source is read once: its new
+    rows are staged by the run that takes them, and days without a valid candle
+    have no run. Bad candles without a usable time count in the first.
     """
-    resume = table.last_timestamps().agg(F.min("last_timestamp").alias("m"))
-    smallest = resume.first()["m"]
-    base = smallest if smallest is not None else first_bound
-    if base is None:
-        raise ValueError("no stored rows: give first_bound")
-    bound = (int(base) // DAY_SECONDS + 1) * DAY_SECONDS
-    results = []
-    while True:
-        results.append(incremental_load(spark, table, raw, responses, products, end=bound, log_skipped=False))
-        if bound >= until:
-            break
-        bound += DAY_SECONDS
+    table.create_if_absent()
+    table.recover()
+    smallest = table.last_timestamps().agg(F.min("last_timestamp")).first()[0]
+    fetched = fetch_window(raw, products, "incremental", table)
+    rows = with_reason(with_fetch_version(fetched, responses)).select("product", "candle", "version", "reason")
+    second = F.floor(raw_time(F.col("candle")))
+    midnight = F.ceil(second / DAY_SECONDS).cast("long") * DAY_SECONDS
+    first = F.lit(0 if smallest is None else (smallest // DAY_SECONDS + 1) * DAY_SECONDS)
+    usable = ~let_through(raw_time(F.col("candle"))) & (second < YEAR_10000)
+    rows = rows.withColumn("until", F.when(usable, F.greatest(midnight, first)).otherwise(0).cast("long"))
+    staged = stage(rows, spark, "catch-up", by="until")
+    bounds = sorted(r[0] for r in staged.where(F.col("reason").isNull()).select("until").distinct().collect())
+    results, done = [], -1
+    for bound in bounds:
+        run = staged.where((F.col("until") > done) & (F.col("until") <= bound)).drop("until")
+        results.append(merge_validated(spark, table, run, f"until-{bound}"))
+        done = bound
     return results
 
 
-def quarantine_rejects(raw: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    """Write rejected raw candles with their reason to ``path`` and read them back."""
-    rejected = with_reason(raw).where(F.col("reason").isNotNull()).select(
-        "response_id", "product", "seq", "candle", "reason"
-    )
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rejected.schema).parquet(path)
-
-
-__all__ = [
-    "ArchiveIngestResult",
-    "archive_ingest",
-    "gap_fill",
-    "quarantine_rejects",
-    "sliced_catch_up",
-    "tick_candle_load",
-    "tick_candles",
-]
+def clean_and_count(spark: SparkSession, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candle-table rows of the valid candles, with response_id and seq, and the skipped counts per product.
+
+    Rows are ordered by time within each product. Both come from one read of ``raw``.
+    """
+    validated = stage(with_reason(raw), spark, "validated")
+    clean = enrich(validated.where(F.col("reason").isNull()), carry=["response_id", "seq"])
+    return clean.orderBy("product", "timestamp", "response_id", "seq"), skipped_counts(validated)

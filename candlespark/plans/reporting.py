@@ -1,16 +1,13 @@
 """Report sets and the load-then-report run.
 
 A report set writes each series report to its own folder, ordered by product
-then datetime, for charting. The candle table is scanned once for the whole
-set (persisted, spilling to disk if needed); each report's row count is
-observed while it is written, so nothing is re-read to count it.
+then datetime, for charting. Nothing is cached: each report scans only the
+columns that it shows, and its rows are counted from the files' footers.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from candlespark.operators import reports as R
 from candlespark.plans.load import LoadResult, incremental_load
@@ -32,16 +29,12 @@ def report_sets(spark: SparkSession, candles: DataFrame, out_dir: str, which: st
     """Write the chosen report set under ``out_dir``; one row per report with its row count."""
     if which not in REPORT_SETS:
         raise ValueError(f"report set is one of {sorted(REPORT_SETS)}")
-    scan = candles.persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
-    try:
-        for name in REPORT_SETS[which]:
-            obs = Observation(name)
-            report = BUILDERS[name](scan).observe(obs, F.count(F.lit(1)).alias("rows"))
-            report.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
-            counts.append((name, int(obs.get.get("rows", 0))))
-    finally:
-        scan.unpersist()
+    for name in REPORT_SETS[which]:
+        # Each report scans only the columns that it shows.
+        path = f"{out_dir.rstrip('/')}/{name}"
+        BUILDERS[name](candles).write.mode("overwrite").parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "report string, rows long")
 
 

@@ -85,6 +85,17 @@ ARCHIVE_DOC_SCHEMA = T.StructType(
     ]
 )
 
+SERVICE_PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("page_start", T.TimestampType()),
+        T.StructField("page_end", T.TimestampType()),
+        T.StructField("failed_statuses", T.ArrayType(T.IntegerType())),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 BAR_SCHEMA = T.StructType(
     [
         T.StructField("product", T.StringType()),

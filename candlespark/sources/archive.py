@@ -1,81 +1,89 @@
 """Saved raw archives: reading JSON documents and writing audit saves.
 
 An archive document is one JSON object, product -> array of raw candles.
-Reading it stays inside Spark's JSON functions:
-
-1. the body is parsed as ``map<string,string>``, which keeps each product's
-   value as its raw JSON text (a body that does not parse gives NULL);
-2. each value is parsed as ``array<string>``, keeping every element as text
-   (a value that is not an array gives NULL);
-3. each element is parsed as ``array<double>``. A quoted number or a bare
-   number makes the candle NULL; NULL elements, ``NaN`` and ``Infinity``,
-   millisecond times and wrong lengths are kept for validation to judge.
-
-Each step is a column expression, so a large archive is split across tasks
-by document and never passes through the driver.
+:func:`parsed_archive` reads each body once, keeping JSON types, and gives a row
+for each element, for each product value that is no array and for each body
+that does not parse. The other readers select from it; a job that needs several
+of them stages it first.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from candlespark.functions.json_candles import candle_values, parse_json
 from candlespark.schema import RAW_CANDLE_SCHEMA
 
-_JSON = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
-_MAP = T.MapType(T.StringType(), T.StringType())
-_TEXTS = T.ArrayType(T.StringType())
-_CANDLE = T.ArrayType(T.DoubleType())
-
+PARSED_SCHEMA = (
+    "doc_id long, saved_at timestamp, product string, position long, candle array<double>, problem string, value string"
+)
+NO_OBJECT, NO_ARRAY = "body is not a JSON object", "value is not an array"
+
+
+def _archive_rows(body: str | None) -> Iterator[tuple]:
+    """(product, position, candle, problem, value) of everything in one document."""
+    try:
+        found = parse_json(body)
+    except ValueError:
+        found = None
+    if not isinstance(found, dict):
+        yield None, None, None, NO_OBJECT, body
+        return
+    for product, value in found.items():
+        if isinstance(value, list):
+            for position, element in enumerate(value):
+                yield product, position, candle_values(element), None, None
+        else:
+            yield product, None, None, NO_ARRAY, json.dumps(value)
+
+
+def parsed_archive(docs: DataFrame) -> DataFrame:
+    """Everything in the documents; ``problem`` is NULL for elements of a product's array.
+
+    ``value`` holds the text of a body or product value with a problem. NULL
+    bodies do not parse. Documents are read one at a time, on all tasks.
+    """
 
-def _parsed_bodies(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_doc", F.from_json(F.col("body"), _MAP, _JSON))
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, body in enumerate(batch.column("body")):
+                rows = list(_archive_rows(body.as_py()))
+                columns = list(zip(*rows)) or [()] * 5
+                kinds = (pa.string(), pa.int64(), pa.list_(pa.float64()), pa.string(), pa.string())
+                ids = batch.slice(k, 1).take(pa.array([0] * len(rows), pa.int64()))
+                arrays = [ids.column("doc_id"), ids.column("saved_at"), *(pa.array(c, t) for c, t in zip(columns, kinds))]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "saved_at", "product", "position", "candle", "problem", "value"])
 
+    return docs.select("doc_id", "saved_at", "body").mapInArrow(parsed, PARSED_SCHEMA)
 
-def _product_values(docs: DataFrame) -> DataFrame:
-    parsed = _parsed_bodies(docs).where(F.col("_doc").isNotNull())
-    return parsed.select(
-        "doc_id", "saved_at", F.explode(F.col("_doc")).alias("product", "_value")
-    ).withColumn("_elements", F.from_json(F.col("_value"), _TEXTS, _JSON))
 
+def archive_candles(parsed: DataFrame) -> DataFrame:
+    """One row per element of each product's array: doc_id, saved_at, product, position, candle.
 
-def _parse_candle(text):
-    trimmed = F.trim(text)
-    is_array = trimmed.startswith("[")
-    return F.when(is_array, F.from_json(trimmed, _CANDLE, _JSON))
+    ``product`` is the key as written, ``position`` counts from 0, and ``candle``
+    is NULL when the element is not an array of numbers and nulls.
+    """
+    return parsed.where(F.col("problem").isNull()).select("doc_id", "saved_at", "product", "position", "candle")
 
 
 def archive_scan(docs: DataFrame) -> DataFrame:
-    """One row per element of each product's array in every parseable body.
-
-    Columns: doc_id, saved_at, product (the key as written), position
-    (0-based), candle (array<double>, NULL when the element is not an array
-    of numbers and nulls).
-    """
-    values = _product_values(docs).where(F.col("_elements").isNotNull())
-    rows = values.select("doc_id", "saved_at", "product", F.posexplode("_elements").alias("position", "_text"))
-    return rows.select(
-        "doc_id",
-        "saved_at",
-        "product",
-        F.col("position").cast("long"),
-        _parse_candle(F.col("_text")).alias("candle"),
-    )
+    """:func:`archive_candles` of saved documents."""
+    return archive_candles(parsed_archive(docs))
 
 
-def unparseable_bodies(docs: DataFrame) -> DataFrame:
+def unparseable_bodies(parsed: DataFrame) -> DataFrame:
     """Documents whose body does not parse as a JSON object (to quarantine)."""
-    return _parsed_bodies(docs).where(F.col("_doc").isNull()).select("doc_id", "saved_at", "body")
+    return parsed.where(F.col("problem") == NO_OBJECT).select("doc_id", "saved_at", F.col("value").alias("body"))
 
 
-def non_array_values(docs: DataFrame) -> DataFrame:
+def non_array_values(parsed: DataFrame) -> DataFrame:
     """Product values that are not arrays, such as an error object."""
-    return (
-        _product_values(docs)
-        .where(F.col("_elements").isNull())
-        .select("doc_id", "product", F.col("_value").alias("value"))
-    )
+    return parsed.where(F.col("problem") == NO_ARRAY).select("doc_id", "product", "value")
 
 
 def write_raw_archive(raw: DataFrame, path: str) -> None:

@@ -8,6 +8,11 @@ supplies all three:
   is in the batch (an anti join), adds the batch, and overwrites just those
   periods with dynamic partition overwrite. Other periods are never read or
   rewritten, and rerunning an upsert changes nothing.
+* **Lossless commits.** The merged periods are first written whole beside the
+  table (``_pending``) and named in a marker (``_commit``). Only then are the
+  table's own periods overwritten. A write that stops in between, even after
+  it removed a period's files, is finished from there by the next write or by
+  :meth:`CandleTable.recover`.
 * **NOT NULL.** Every write and every guarded read fails the job on a NULL.
 * **Versions.** Rows loaded from a raw source keep the version they were
   received with, so a streaming merge can let the newer version win whatever
@@ -21,14 +26,14 @@ supplies all three:
   with an empty one, the resume points are computed from the table.
 
 Files are sorted by product and time inside each period, so a product or time
-filter skips row groups by their statistics. One writer at a time is assumed:
-the commit is not atomic across periods. After a failed commit, rerun the same
-load (or a range backfill over it); the result is the same as a single run.
+filter skips row groups by their statistics. One writer at a time is assumed,
+and a reader may see some periods before and some after a running write.
 """
 
 from __future__ import annotations
 
 import functools
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +69,8 @@ RESUME_SCHEMA = T.StructType(
 )
 
 
+COMMIT_SCHEMA = "pending string, done boolean"
+
 LAYOUT_SCHEMA = "period date, files long, rows long, products long, first_timestamp long, last_timestamp long"
 
 
@@ -196,8 +203,9 @@ class CandleTable:
         )
 
     def open(self) -> DataFrame:
-        """Create the table if absent and read it, refusing NULLs."""
+        """Create the table if absent, finish a stopped write, and read it, refusing NULLs."""
         self.create_if_absent()
+        self.recover()
         return self.read(guard_nulls=True)
 
     # -- writing ---------------------------------------------------------
@@ -208,15 +216,14 @@ class CandleTable:
         rows = rows.withColumn("period", period_start(F.col("timestamp"), self.period))
         return rows.select(*CANDLE_COLUMNS, "version", "period")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        checked = null_guard(rows, CANDLE_COLUMNS)
-        laid_out = _laid_out(checked)
+    def _write(self, rows: DataFrame, mode: str, path: str) -> None:
         (
-            laid_out.write.mode(mode)
+            null_guard(rows, CANDLE_COLUMNS)
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy("period")
-            .parquet(self.path)
+            .parquet(path)
         )
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -239,36 +246,90 @@ class CandleTable:
         return sorted(r[0] for r in prepared.select("period").distinct().collect())
 
     def upsert(self, batch: DataFrame, versioned: bool = False, periods: list | None = None) -> list:
-        """Merge ``batch`` (one row per key) into the table; returns the periods rewritten.
+        """Merge ``batch`` into the table; returns the periods rewritten.
 
         Default: batch rows replace stored rows with the same key whole, other
         keys are added, nothing is deleted. With ``versioned`` a batch row
         replaces a stored row only if its version is not older (rows without
         a version are oldest), so batches may arrive in any order or twice.
-        ``batch`` should be materialized (staged): it is read twice.
-        ``periods`` may name the batch's storage periods when already known.
+        Of several batch rows with one key, the latest version counts.
+        ``periods`` may name the batch's storage periods when already known;
+        the batch is then read once.
         """
         self.create_if_absent()
+        self.recover()
         prepared = self._with_storage_columns(batch)
         periods = self.touched_periods(batch) if periods is None else sorted(periods)
         if not periods:
             return []
         stored = self.stored().where(F.col("period").isin(periods))
-        if versioned:
-            both = stored.withColumn("_is_batch", F.lit(0)).unionByName(prepared.withColumn("_is_batch", F.lit(1)))
-            order = F.struct(F.col("version"), F.col("_is_batch"))
-            payload = F.struct(*[c for c in CANDLE_COLUMNS if c not in KEY], "version", "period")
-            merged = both.groupBy(*KEY).agg(F.max_by(payload, order).alias("_w")).select(*KEY, "_w.*")
-        else:
-            kept = stored.join(prepared.select(*KEY), KEY, "left_anti")
-            merged = kept.unionByName(prepared)
-        self._write(merged.select(*CANDLE_COLUMNS, "version", "period"), "overwrite")
-        self._refresh_index(prepared)
+        both = stored.withColumn("_is_batch", F.lit(0)).unionByName(prepared.withColumn("_is_batch", F.lit(1)))
+        order = F.struct("version", "_is_batch") if versioned else F.struct("_is_batch", "version")
+        payload = F.struct(*[c for c in CANDLE_COLUMNS if c not in KEY], "version", "period")
+        merged = both.groupBy(*KEY).agg(F.max_by(payload, order).alias("_w")).select(*KEY, "_w.*")
+        self.replace_periods(merged)
         return periods
 
+    def replace_periods(self, rows: DataFrame) -> None:
+        """Make ``rows`` (all stored columns) the whole content of every period that they touch, losing none if stopped."""
+        pending = f"_pending/{uuid.uuid4().hex[:12]}"
+        self._write(_laid_out(rows.select(*CANDLE_COLUMNS, "version", "period")), "errorifexists", f"{self.path}/{pending}")
+        self._mark(pending, done=False)
+        self._apply(pending)
+
+    def _mark(self, pending: str, done: bool) -> None:
+        marker = self.spark.createDataFrame([(pending, done)], COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commit")
+
+    def _apply(self, pending: str) -> None:
+        """Overwrite the table's periods with the pending ones."""
+        rows = self.spark.read.schema(STORED_SCHEMA).parquet(f"{self.path}/{pending}")
+        # Laid out already: files are copied as they are, without a shuffle.
+        self._write(rows.sortWithinPartitions("period", "product", "timestamp"), "overwrite", self.path)
+        self._refresh_index(rows)
+        self._mark(pending, done=True)
+
+    def recover(self) -> bool:
+        """Finish a write that stopped after its rows were pending; says whether there was one.
+
+        Without a complete marker the table's own periods were not touched yet,
+        or all were written.
+        """
+        try:
+            last = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/_commit").first()
+        except AnalysisException:
+            return False
+        if last is None or last["done"]:
+            return False
+        self._apply(last["pending"])
+        return True
+
+    def compact(self, file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+        """Merge small files: give each period as few files as its size needs at ``file_bytes`` a file.
+
+        Periods that are already so keep their files. Returns one row per
+        period: period, rows, files_before and files_after.
+        """
+        self.recover()
+        before = stage(self._files(), self.spark, "layout")
+        needed = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(file_bytes)))
+        fragmented = sorted(r[0] for r in before.where(F.col("files") > needed).select("period").collect())
+        if fragmented:
+            self.replace_periods(self.stored().where(F.col("period").isin(fragmented)))
+        after = self._files().select("period", F.col("files").alias("files_after"))
+        return before.select("period", "rows", F.col("files").alias("files_before")).join(after, "period")
+
+    def _files(self) -> DataFrame:
+        """period, rows, files and bytes of the data files in use."""
+        rows = self.stored().select("period", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+        per_file = rows.groupBy("period", "file", "size").agg(F.count(F.lit(1)).alias("n"))
+        return per_file.groupBy("period").agg(
+            F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")
+        )
+
     def append_new(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be absent (no stored row changes)."""
         self.create_if_absent()
         prepared = self._with_storage_columns(rows)
-        self._write(prepared, "append")
+        self._write(_laid_out(prepared), "append", self.path)
         self._refresh_index(prepared)

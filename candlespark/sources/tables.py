@@ -14,7 +14,8 @@ from candlespark.session import use_utc
 
 class Tables:
     """The loader's tables in one folder: products, responses, raw candles,
-    the stored candle table, trade ticks and saved raw archives."""
+    the stored candle table, trade ticks, saved raw archives and recorded
+    answers of the candle service."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = use_utc(spark)
@@ -43,3 +44,6 @@ class Tables:
 
     def archive_docs(self) -> DataFrame:
         return self._read("archive_docs", S.ARCHIVE_DOC_SCHEMA)
+
+    def service_pages(self) -> DataFrame:
+        return self._read("service_pages", S.SERVICE_PAGE_SCHEMA)

@@ -6,6 +6,7 @@ Archive bodies and candle rows here are made up for the test.
 from __future__ import annotations
 
 import datetime
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from candlespark import jobs as J
 from candlespark.operators.table_check import table_problems
 from candlespark.plans.maintenance import archive_ingest
 from candlespark.session import new_work_path
-from candlespark.sources.archive import archive_scan, non_array_values, read_raw_archive, unparseable_bodies, write_raw_archive
+from candlespark.sources.archive import (
+    archive_scan, non_array_values, parsed_archive, read_raw_archive, unparseable_bodies, write_raw_archive,
+)
 from candlespark.sources.candle_table import CandleTable
 from candlespark.sources.tables import Tables
 from tests.conftest import scale_dir
@@ -45,8 +48,28 @@ def test_archive_scan_rows(spark):
     assert rows[(1, "A-USD", 1)] is None and rows[(1, "A-USD", 2)] is None
     assert str(rows[(1, "A-USD", 3)][4]) == "nan"
     assert rows[(1, "A-USD", 4)][0] == 1763337600000.0 and len(rows[(1, "A-USD", 5)]) == 4
-    assert [r["doc_id"] for r in unparseable_bodies(_docs(spark)).collect()] == [3]
-    assert [r["product"] for r in non_array_values(_docs(spark)).collect()] == ["B-USD"]
+    assert [r["doc_id"] for r in unparseable_bodies(parsed_archive(_docs(spark))).collect()] == [3]
+    assert [r["product"] for r in non_array_values(parsed_archive(_docs(spark))).collect()] == ["B-USD"]
+
+
+def test_archive_scan_keeps_json_types(spark):
+    good = "[1, 2, 3, 4, 5, 6]"
+    bodies = [
+        '{"A": ["[1, 2, 3, 4, 5, 6]"]}',  # a quoted array
+        '{"A": [[1, "NaN", 3, 4, 5, 6], [1, NaN, 3, 4, 5, 6], [1, true, 3, 4, 5, 6]]}',
+        '{"A": "[[1, 2, 3, 4, 5, 6]]"}',  # a string in place of an array
+        f'{{"A": [{good}]}} more',
+        f'{{"A": [[9, 9, 9, 9, 9, 9]], "A": [{good}]}}',
+        f"[{good}]", None, "", "7",
+    ]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string").withColumn("saved_at", F.current_timestamp())
+    parsed = parsed_archive(docs)
+    rows = {(r["doc_id"], r["position"]): r["candle"] for r in archive_scan(docs).collect()}
+    assert set(rows) == {(0, 0), (1, 0), (1, 1), (1, 2), (4, 0)}
+    assert rows[0, 0] is rows[1, 0] is rows[1, 2] is None
+    assert math.isnan(rows[1, 1][1]) and rows[4, 0] == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+    assert sorted(r["doc_id"] for r in unparseable_bodies(parsed).collect()) == [3, 5, 6, 7, 8]
+    assert [r["doc_id"] for r in non_array_values(parsed).collect()] == [2]
 
 
 def test_archive_reject_law_and_ingest_last_save_wins(spark):
@@ -214,3 +237,42 @@ def test_layout_counts_each_days_files_rows_and_products(spark):
         assert (g["rows"], g["products"], g["first_timestamp"], g["last_timestamp"]) == (
             w["rows"], w["products"], w["lo"], w["hi"]
         )
+
+
+def test_a_write_that_stops_after_removing_a_day_loses_nothing(spark, monkeypatch):
+    import shutil
+
+    day = 1_763_337_600
+    old, new = _synthetic_candles(spark, 300, day), _synthetic_candles(spark, 100, day + 5 * 3600).withColumn("close", F.lit(2.0))
+    table, expected = (CandleTable(spark, new_work_path(spark, name)) for name in ("stopped", "finished"))
+    for t in (table, expected):
+        t.replace_all(old)
+    expected.upsert(new)
+
+    def stops(self, pending):
+        shutil.rmtree(f"{self.path.removeprefix('file:')}/period=2025-11-17")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(CandleTable, "_apply", stops)
+        with pytest.raises(RuntimeError):
+            table.upsert(new)
+    assert table.read().count() == 0
+    assert CandleTable(spark, table.path).recover()
+    assert not table.recover()
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, expected.read().collect()))
+
+
+def test_compaction_merges_small_files_and_keeps_every_row(spark):
+    day = 1_763_337_600
+    table = CandleTable(spark, new_work_path(spark, "fragments"))
+    table.replace_all(_synthetic_candles(spark, 50, day + 2 * 86_400))
+    for hour in range(4):
+        table.append_new(_synthetic_candles(spark, 50, day + hour * 3600))
+    before = sorted(map(tuple, table.stored().collect()))
+    rows = {str(r["period"]): (r["rows"], r["files_before"], r["files_after"]) for r in table.compact().collect()}
+    assert rows == {"2025-11-17": (200, 4, 1), "2025-11-19": (50, 1, 1)}
+    assert sorted(map(tuple, table.stored().collect())) == before
+    files = set(table.stored().inputFiles())
+    table.compact().collect()
+    assert set(table.stored().inputFiles()) == files

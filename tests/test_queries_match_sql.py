@@ -10,6 +10,11 @@ from candlespark.streaming import jobs as SJ
 from tests.conftest import assert_same_rows, duckdb_rows, scale_dir
 
 JOBS = {
+    "candle_revision_history": J.candle_revision_history_job,
+    "daily_table_refresh": J.daily_table_refresh_job,
+    "data_quality_report": J.data_quality_report_job,
+    "market_comovement": J.market_comovement_job,
+    "trading_hour_patterns": J.trading_hour_patterns_job,
     "rolling_return_volatility": J.rolling_return_volatility_job,
     "volume_outliers": J.volume_outliers_job,
     "listing_fetch_plan": J.listing_fetch_plan_job,

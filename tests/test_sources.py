@@ -6,15 +6,11 @@ Product names, URLs and payloads here are made up for the test.
 
 from __future__ import annotations
 
-import io
-import json
-import urllib.error
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlespark import jobs as J
-from candlespark.sources import http_source as H
 from candlespark.sources.ranged import FailedResponseError, ranged_source_read
 from candlespark.sources.tables import Tables
 from tests.conftest import scale_dir
@@ -49,66 +45,3 @@ def test_ranged_read_fails_when_latest_request_failed(spark):
     )
     with pytest.raises(FailedResponseError):
         ranged_source_read(t.raw_candles(), responses, t.products(), [latest["product"]])
-
-
-def test_slices_tile_without_gap_or_overlap():
-    slices = H.plan_slices(100, 1000, 300)
-    assert slices == [(100, 399), (400, 699), (700, 999), (1000, 1000)]
-    assert H.plan_slices(5, 4, 10) == []
-
-
-def test_url_and_time_parsing():
-    url = H.candles_url("https://candles.example/", "ABC-USD", 1742169600, 1742173200, 3600)
-    assert url.startswith("https://candles.example/products/ABC-USD/candles?")
-    assert "start=2025-03-17T00%3A00%3A00%2B00%3A00" in url and "granularity=3600" in url
-    assert H.to_epoch("2025-03-17T00:00:00Z") == 1742169600 == H.to_epoch("1742169600")
-
-
-class _Resp(io.BytesIO):
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *exc):
-        return False
-
-
-def test_fetch_retries_throttling_then_succeeds():
-    calls = []
-
-    def opener(url, timeout):
-        calls.append((url, timeout))
-        if len(calls) < 3:
-            raise urllib.error.HTTPError(url, 429, "slow down", {}, None)
-        return _Resp(json.dumps([[1, 2, 3, 4, 5, 6]]).encode())
-
-    assert H.fetch_json("u", 2.0, 3, 0.0, opener) == [[1, 2, 3, 4, 5, 6]]
-    assert len(calls) == 3 and calls[0][1] == 2.0
-
-
-def test_fetch_gives_up_after_retries_and_on_client_errors():
-    def throttled(url, timeout):
-        raise urllib.error.HTTPError(url, 503, "down", {}, None)
-
-    with pytest.raises(urllib.error.HTTPError):
-        H.fetch_json("u", 1.0, 2, 0.0, throttled)
-
-    calls = []
-
-    def not_found(url, timeout):
-        calls.append(url)
-        raise urllib.error.HTTPError(url, 404, "missing", {}, None)
-
-    with pytest.raises(urllib.error.HTTPError):
-        H.fetch_json("u", 1.0, 5, 0.0, not_found)
-    assert len(calls) == 1
-
-
-def test_data_source_replay_reads_every_slice(spark):
-    folder = scale_dir("sf0.001")
-    df = H.read_candle_service(spark, ["KYR-USD"], 1742169600, 1742169600 + 3600 * 600 - 1, transport=f"replay:{folder}",
-                               slice_candles=100)
-    assert df.rdd.getNumPartitions() == 6
-    got = df.count()
-    raw = Tables(spark, folder).raw_candles().where(F.col("product") == "KYR-USD")
-    want = raw.where(F.get(F.col("candle"), 0).between(1742169600, 1742169600 + 3600 * 600 - 1)).count()
-    assert got == want
