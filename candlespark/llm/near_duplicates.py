@@ -24,13 +24,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from candlespark.session import stage
+from candlespark.session import Scratch
 
 WORDS = 5
 #: Rarity is counted in this many buckets, whatever the number of shingles. Rare ones
 #: share buckets evenly; one that a notable share of all documents has stands out.
 BUCKETS = 65_536
 MOST_MATCHES = 4
+#: Distinct words that a Python worker remembers from one task to the next, about 30 MB.
+REMEMBERED = 200_000
 #: Expected candidates from which a document asks for one more common shingle.
 CANDIDATES = 64
 #: Pairs or ids of documents up to this number are broadcast, so that texts without a candidate stay where they are.
@@ -39,7 +41,7 @@ MAX_BROADCAST = 500_000
 
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= REMEMBERED:
             self.clear()
         self[word] = h = xxhash.xxh64_intdigest(word)
         return h
@@ -122,9 +124,9 @@ def described(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, work: Scratch) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar."""
-    pairs = stage(pairs.select("a", "b").distinct(), docs.sparkSession, "similar-candidates")
+    pairs = work.stage(pairs.select("a", "b").distinct(), "similar-candidates")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     small = F.broadcast if pairs.count() <= MAX_BROADCAST else (lambda x: x)
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(small(pairs), "a")
@@ -144,23 +146,26 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInArrow(compared, "a long, b long")
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, work: Scratch) -> DataFrame:
     """id and component (its smallest id) of everything in ``links`` (a, b).
 
     Each round takes the smallest label among neighbours and then that label's
     own label, so paths shorten by more than half.
     """
-    spark = links.sparkSession
-    links = stage(links.select("a", "b").union(links.select("b", "a")).distinct(), spark, "links")
-    labels = stage(links.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component")), spark, "components")
+    links = work.stage(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    moved = work.stage(links.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component")), "components")
+    labels = moved
     while True:
         near = links.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
         lower = labels.join(near, "id").select("id", "component", F.least("component", "near").alias("low"))
         jump = labels.select(F.col("id").alias("low"), F.col("component").alias("lowest"))
+        last = moved
         moved = lower.join(jump, "low").select("id", F.col("lowest").alias("component"), (F.col("lowest") < F.col("component")).alias("moved"))
-        moved = stage(moved, spark, "components")
+        moved = work.stage(moved, "components")
+        work.drop(last)
         labels = moved.select("id", "component")
         if moved.where("moved").isEmpty():
+            work.drop(links)
             return labels
 
 
@@ -168,24 +173,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id (long), n_shingles and component_id, the smallest doc_id of its group.
 
     NULL texts and texts without words have no shingles and no links. Rows that
-    share a doc_id stand for the same document. Other columns are not read.
+    share a doc_id stand for the same document. Other columns are not read. A very
+    long text is read whole, by one task; its shingles are held as numbers.
     """
-    spark = docs.sparkSession
-    all_docs = stage(described(docs), spark, "shingle-prefixes")
+    with Scratch(docs.sparkSession) as work:
+        return grouped(docs, work)
+
+
+def grouped(docs: DataFrame, work: Scratch) -> DataFrame:
+    prefixes = work.stage(described(docs), "shingle-prefixes")
+    all_docs = work.stage(prefixes.select("doc_id", "n", "set_a", "set_b"), "shingle-sets")
     sets = ["set_a", "set_b", "n"]
-    classes = stage(all_docs.where("n > 0").groupBy(*sets).agg(F.min("doc_id").alias("first_id")), spark, "equal-sets")
+    classes = work.stage(all_docs.where("n > 0").groupBy(*sets).agg(F.min("doc_id").alias("first_id")), "equal-sets")
     # A posting holds its document, how far along the prefix it is, and how many common shingles the document asks for.
     level = F.greatest(F.lit(1), F.col("at") - (F.col("n") - F.ceil(F.col("n") * 4 / 5)) + 1)
     copies = all_docs.select("doc_id", *sets).join(classes, sets).where("doc_id != first_id").select("doc_id")
-    copies = stage(copies, spark, "copies")
+    copies = work.stage(copies, "copies")
     if copies.count() <= MAX_BROADCAST:
         copies = F.broadcast(copies)
-    postings = all_docs.join(copies, "doc_id", "left_anti").select("doc_id", "n", "k", F.posexplode("tokens").alias("at", "token"))
+    postings = prefixes.join(copies, "doc_id", "left_anti").select("doc_id", "n", "k", F.posexplode("tokens").alias("at", "token"))
     postings = postings.select("token", "doc_id", F.col("n").cast("int").alias("n"), (level * 8 + F.col("k")).cast("int").alias("rank"))
     shared = postings.groupBy("token").count().where("count > 1").select("token")
-    postings = stage(postings.join(shared, "token", "left_semi"), spark, "shared-shingles")
-    hubs = postings.groupBy("token").agg(F.min(F.struct("doc_id", "rank", "n")).alias("hub"))
-    postings = stage(postings.join(hubs, "token"), spark, "shared-shingles")
+    common = work.stage(postings.join(shared, "token", "left_semi"), "shared-shingles")
+    work.drop(prefixes)
+    hubs = common.groupBy("token").agg(F.min(F.struct("doc_id", "rank", "n")).alias("hub"))
+    postings = work.stage(common.join(hubs, "token"), "shared-shingles")
+    work.drop(common)
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) that share as many shingles as the less demanding of the two asks for.
@@ -200,23 +213,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     one = lambda side, source: [F.col(f"{source}{c}").alias(f"{n}{side}") for c, n in (("rank", "rank_"), ("n", "n_"))]
     stars = postings.where("doc_id != hub.doc_id").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), *one("a", ""), *one("b", "hub."))
-    links = stage(verified(candidates(stars), docs), spark, "links")
-    groups = connected(links)
+    links = work.stage(verified(candidates(stars), docs, work), "links")
+    groups = connected(links, work)
 
     group = lambda column: F.coalesce(f"{column}_group", column)
     known = postings.join(groups.toDF("doc_id", "doc_id_group"), "doc_id", "left").select("token", "doc_id", "n", "rank", "hub", group("doc_id").alias("of"))
     hubs = groups.toDF("hub_id", "hub_id_group")
     open_rows = known.withColumn("hub_id", F.col("hub.doc_id")).join(hubs, "hub_id", "left").where(F.col("of") != group("hub_id"))
-    open_rows = stage(open_rows.select("token", F.col("doc_id").alias("a"), *one("a", ""), F.col("of").alias("of_a"), group("hub_id").alias("of_hub")), spark, "open-shingles")
+    open_rows = work.stage(open_rows.select("token", F.col("doc_id").alias("a"), *one("a", ""), F.col("of").alias("of_a"), group("hub_id").alias("of_hub")), "open-shingles")
     others = known.select("token", F.col("doc_id").alias("b"), *one("b", ""), F.col("of").alias("of_b"))
     # Each pair once: the larger group of a shingle is its first document's.
     once = (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("of_hub")) | (F.col("a") < F.col("b")))
     fits = 5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b")
     more = open_rows.join(others, "token").where(once & fits)
     more = candidates(more).join(links, ["a", "b"], "left_anti")
-    more = stage(verified(more, docs), spark, "links")
+    more = work.stage(verified(more, docs, work), "links")
     if not more.isEmpty():
-        groups = connected(links.unionByName(more))
+        groups = connected(links.unionByName(more), work)
     groups = classes.join(groups.toDF("first_id", "group"), "first_id", "left").select(*sets, F.coalesce("group", "first_id").alias("component_id"))
     rows = all_docs.select("doc_id", *sets).join(groups, sets, "left")
-    return rows.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    rows = rows.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return work.keep(work.stage(rows, "similar-documents"))

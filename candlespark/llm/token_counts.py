@@ -26,7 +26,7 @@ SPACE = "▁"
 #: A word with the spaces before it, or spaces at the end.
 SEGMENT = re.compile(" *[^ ]+| +$")
 #: Distinct words that a Python worker remembers from one task to the next.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 
 def segments(text: str) -> list[str]:
