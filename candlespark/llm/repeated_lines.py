@@ -1,49 +1,50 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Lines are compared by their sets of five-word runs. A line goes if an earlier
-one (by document id, then position) is at least 0.8 similar. The join is exact:
-
-1. Equal lines are counted as one. Two similar lines share a run among the first
-   fifth of their runs in any fixed order, and three if both look two runs
-   further. Lines that share fewer have no match, and most lines of a corpus,
-   also those with just a common phrase, end here.
-2. The runs of the others are ordered by rarity, so that common passages stay out
-   of the first fifth. Lines that share a run there are candidates, if their
-   lengths and what follows the first shared run still allow the similarity.
-3. Each line is compared with the earliest line of each shared run first. Only
-   lines that this leaves undecided are compared with the others.
+Lines are compared by their sets of words. A line goes if an earlier one (by
+document id, then position) has a Jaccard similarity of at least 0.8. The join
+is exact:
+
+1. Equal lines are counted as one.
+2. The words of a line are put in one order for all lines, rare ones first. Long
+   words are rarer than short ones in every language, so length gives this order
+   without counting the words of the corpus; any fixed order keeps the join exact.
+3. Similar sets differ in few words, so most neighbours in that order are
+   neighbours in both. Two lines that are similar share at least two pairs of
+   neighbours within a prefix of their pairs. Few other lines share even one,
+   while single rare words would bring together lines in numbers that grow with
+   the square of the corpus. Sets of up to three words must be equal.
+4. Lines that share a pair are candidates, if their lengths and the places of the
+   pair still allow the similarity. Each line is compared with the earliest line
+   of each of its pairs first, and only if that leaves it undecided with others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from candlespark.llm.words import WHITE_SPACE, let, words
-from candlespark.session import stage
+from candlespark.session import Scratch
 
-RUN = 5
-#: Shared runs asked for before a line is looked at closely. Above 4, similar lines of few runs could ask for different numbers.
-ASKED = 3
+#: Pairs of neighbours that similar lines share in their prefixes. With more, short similar lines could ask for different numbers.
+ASKED = 2
 #: Places of lines up to this number are broadcast, so that the text of all other lines stays where it is.
 MAX_BROADCAST = 500_000
 
 
-def line_runs(line: Column) -> Column:
-    """Distinct hashes of the runs of five words; of all words, if there are fewer."""
-    few = lambda w: F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
-    run = lambda w: lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, RUN)))
-    runs = lambda w: F.array_distinct(F.transform(F.slice(w, 1, F.size(w) - RUN + 1), run(w)))
-    return let(words(line), lambda w: F.when(F.size(w) < RUN, few(w)).otherwise(runs(w)))
+def line_words(line: Column) -> Column:
+    """A number for each distinct word, long words first: the length up to 255, then 56 bits of its hash."""
+    number = lambda w: F.shiftleft(127 - F.least(F.length(w), F.lit(255)).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(w), 8)
+    return F.array_sort(F.array_distinct(F.transform(words(line), number)))
 
 
-def fifth(n: Column) -> Column:
-    """How many of ``n`` ordered runs are enough to share one with every line that is at least 0.8 similar."""
-    return (n - F.ceil(n * 4 / 5) + 1).cast("int")
+def pairs(numbers: Column, n: Column) -> Column:
+    """The prefix of a line's pairs of neighbours, in order; of up to three words, one hash of all.
 
-
-def asked(n: Column) -> Column:
-    """How many runs a line of ``n`` must share: all that a similar line has, if that is less than usual."""
-    return F.least(F.lit(ASKED), F.ceil(n * 4 / 5)).cast("int")
+    Of its ``n`` - 1 pairs, a line shares at least ceil(0.6 n) - 1 with every similar one.
+    """
+    length = n - F.ceil(n * 3 / 5) + ASKED
+    pair = lambda x, i: F.xxhash64(x, F.get(numbers, i + 1))
+    return F.when(n < 4, F.array(F.xxhash64(numbers))).otherwise(F.transform(F.slice(numbers, 1, F.least(length, n - 1).cast("int")), pair))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -51,64 +52,68 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
+def line_key(line: Column) -> Column:
+    """128 bits that stand for a line."""
+    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and line_no (from 0) of each line that is at least 0.8 similar to an earlier one.
 
     Lines without a word are never reported. Rows that share a doc_id should not
-    differ; their lines count as one.
+    differ; their lines count as one. Documents without an id are not looked at.
+    Lines of a very long text are spread over all tasks like any others.
     """
-    spark = docs.sparkSession
+    with Scratch(docs.sparkSession) as work:
+        return work.keep(work.stage(found_lines(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), work), "repeated-lines"))
+
+
+def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
     at = F.struct("doc_id", "line_no").alias("at")
-    # The test for a word reads the text: one on the runs would have them computed twice.
+    # The test for a word reads the text: one on the words would have them found twice.
     lines = text_lines(docs).where(F.col("line").rlike(f"[^{WHITE_SPACE}]"))
-    lines = lines.select(at, F.xxhash64("line").alias("line_key"), line_runs(F.col("line")).alias("runs"))
-    n = F.size("runs")
-    lines = lines.select("at", "line_key", asked(n).alias("asked"), F.slice(F.sort_array("runs"), 1, fifth(n) + asked(n) - 1).alias("some"))
-    firsts = lines.groupBy("line_key").agg(F.min("at").alias("at"), F.count("*").alias("many"), F.first("asked").alias("asked"), F.first("some").alias("some"))
-    firsts = stage(firsts, spark, "distinct-lines")
-    runs = firsts.select("line_key", F.explode("some").alias("run"))
-    shared = runs.groupBy("run").count().where("count > 1").select("run")
-    open_lines = runs.join(shared, "run", "left_semi").groupBy("line_key").agg(F.count("*").alias("found"))
-
-    # Only lines with a possible match are read again, each distinct one once.
-    where = firsts.join(open_lines, "line_key").where("found >= asked").select(F.col("at.doc_id").alias("doc_id"), F.col("at.line_no").alias("line_no"), "line_key")
-    where = stage(where, spark, "open-lines")
+    described = let(line_words(F.col("line")), lambda w: F.struct(F.size(w).alias("n"), pairs(w, F.size(w)).alias("pairs")))
+    lines = lines.select(at, line_key(F.col("line")).alias("line"), described.alias("x"))
+    firsts = lines.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("many"), F.first("x").alias("x"))
+    firsts = work.stage(firsts.select("line", "at", "many", "x.n", "x.pairs"), "distinct-lines")
+
+    # From here on a line is known by its first place.
+    pair_rows = firsts.select("at", "n", F.posexplode("pairs").alias("place", "pair"))
+    earliest = pair_rows.groupBy("pair").agg(F.count("*").alias("lines"), F.min(F.struct("at", "n", "place")).alias("first")).where("lines > 1")
+    postings = pair_rows.join(earliest.select("pair", "first"), "pair")
+    enough = postings.groupBy("at").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where((F.col("shared") >= ASKED) | (F.col("n") < 4))
+    postings = work.stage(postings, "line-pairs")
+    open_lines = work.stage(enough.select("at"), "open-lines")
+    where = open_lines.select("at.doc_id", "at.line_no")
     where = F.broadcast(where) if where.count() <= MAX_BROADCAST else where
-    texts = text_lines(docs).join(where, ["doc_id", "line_no"]).dropDuplicates(["line_key"])
-    texts = stage(texts.select("line_key", at, line_runs(F.col("line")).alias("runs")), spark, "open-lines")
-    rarity = texts.select(F.explode("runs").alias("run")).groupBy("run").agg(F.count("*").alias("many")).where("many > 1")
-    # Runs of one line only come first in it and match nothing, so places are counted from the commonest run.
-    common = texts.select("line_key", F.size("runs").alias("n"), F.explode("runs").alias("run")).join(rarity, "run")
-    commonest = Window.partitionBy("line_key").orderBy(F.desc("many"), F.desc("run"))
-    postings = common.withColumn("place", F.col("n") - F.row_number().over(commonest)).where(F.col("place") < fifth(F.col("n")))
-    postings = postings.join(texts.select("line_key", "at"), "line_key").select("run", "line_key", "at", "n", "place")
-    postings = stage(postings, spark, "line-postings")
-
-    def matches(pairs: DataFrame) -> DataFrame:
-        """line_key of the lines in ``pairs`` (line_key, other) whose runs are similar."""
-        runs = lambda key, name: texts.select(F.col("line_key").alias(key), F.col("runs").alias(name))
-        both = pairs.distinct().join(runs("line_key", "runs"), "line_key").join(runs("other", "other_runs"), "other")
-        common = F.size(F.array_intersect("runs", "other_runs"))
-        return both.where(5 * common >= 4 * (F.size("runs") + F.size("other_runs") - common)).select("line_key").distinct()
-
-    # From the first shared run on, both must have enough left to be similar. Later shared runs of a pair may fail this: its first one passes.
-    rest = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
-    possible = (F.col("other_at") < F.col("at")) & (5 * F.least("n", "other_n") >= 4 * F.greatest("n", "other_n")) & (9 * rest >= 4 * (F.col("n") + F.col("other_n")))
-    other = [F.col(c).alias(f"other_{c}") for c in ("at", "n", "place")]
-    earliest = postings.groupBy("run").agg(F.min(F.struct("at", "n", "place", "line_key")).alias("x")).select(
-        "run", F.col("x.line_key").alias("other"), *(F.col(f"x.{c}").alias(f"other_{c}") for c in ("at", "n", "place"))
-    )
-    near = stage(matches(postings.join(earliest, "run").where(possible).select("line_key", "other")), spark, "near-lines")
-    undecided = postings.join(near, "line_key", "left_anti")
-    others = postings.select("run", F.col("line_key").alias("other"), *other)
-    # The earliest line of a run was compared already.
-    seen = earliest.select("run", "other")
-    more = undecided.join(others.join(seen, ["run", "other"], "left_anti"), "run").where(possible).select("line_key", "other")
-    near = near.unionByName(matches(more)).distinct()
-
-    doubles = firsts.where("many > 1").select("line_key", F.col("at").alias("first_at"))
-    exact = text_lines(docs).select(F.xxhash64("line").alias("line_key"), at).join(doubles, "line_key").where("at != first_at").select("at")
-    return exact.unionByName(firsts.join(near, "line_key").select("at")).select("at.doc_id", "at.line_no").distinct()
+    texts = text_lines(docs).join(where, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
+    texts = work.stage(texts.select(at, line_words(F.col("line")).alias("words")), "open-line-words")
+
+    def possible(n: str, place: str, other_n: str, other_place: str) -> Column:
+        """Whether two lines with a common word at these places can share eight ninths of the words of both, halved."""
+        both = F.least(place, other_place) + F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
+        return (5 * F.least(n, other_n) >= 4 * F.greatest(n, other_n)) & (9 * both >= 4 * (F.col(n) + F.col(other_n)))
+
+    def near(candidates: DataFrame) -> DataFrame:
+        """Those of ``candidates`` (at, n, other) that are similar to the other line: at."""
+        counted = candidates.groupBy("at", "other").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
+        counted = counted.where((F.col("shared") >= ASKED) | (F.col("n") < 4)).select("at", "other")
+        both = counted.join(texts, "at").join(texts.toDF("other", "other_words"), "other")
+        common = F.size(F.array_intersect("words", "other_words"))
+        return both.where(5 * common >= 4 * (F.size("words") + F.size("other_words") - common)).select("at").distinct()
+
+    # A pair's places are checked before pairs are counted: all that similar lines share pass.
+    stars = postings.where((F.col("first.at") < F.col("at")) & possible("n", "place", "first.n", "first.place"))
+    found = work.stage(near(stars.select("at", "n", F.col("first.at").alias("other"))), "near-lines")
+    undecided = postings.join(open_lines, "at", "left_semi").join(found, "at", "left_anti").select("pair", "at", "n", "place")
+    others = postings.select("pair", F.col("at").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
+    more = undecided.join(others, "pair").where((F.col("other") < F.col("at")) & possible("n", "place", "other_n", "other_place"))
+    found = found.unionByName(near(more.select("at", "n", "other")))
+
+    # Every copy of a line but the first goes, and the first too if it is near an earlier line.
+    doubles = firsts.where("many > 1").select("line", F.col("at").alias("first_at"))
+    copies = text_lines(docs).select(line_key(F.col("line")).alias("line"), at).join(doubles, "line").where("at != first_at").select("at")
+    return copies.unionByName(found).select("at.doc_id", "at.line_no").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -117,10 +122,18 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A text of which every line goes becomes empty; NULL stays NULL. Other
     columns are kept, one named ``n_removed`` is replaced.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line_no").alias("gone")).withColumnRenamed("doc_id", "gone_id")
-    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("gone", i))
-    rows = docs.drop("n_removed").join(stage(gone, docs.sparkSession, "repeated-lines"), F.col("doc_id") == F.col("gone_id"), "left")
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line_no").alias("lines"))
+    gone = gone.select(F.struct("doc_id", "lines").alias("_gone"))
+    rows = docs.drop("n_removed").join(gone, F.col("doc_id") == F.col("_gone.doc_id"), "left")
+
+    def without(lines: Column) -> Column:
+        """The stretches between removed lines, so that the cost grows with the lines, not with their square."""
+        edges = F.concat(F.array(F.lit(-1)), F.array_sort("_gone.lines"), F.array(F.size(lines)))
+        stretch = lambda end, k: F.slice(lines, F.get(edges, k) + 2, end - F.get(edges, k) - 1)
+        return F.flatten(F.transform(F.slice(edges, 2, F.size(edges)), stretch))
+
+    kept = let(F.split("text", "\n"), without)
     return rows.select(
-        *(F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(c) if c == "text" else c for c in docs.columns if c != "n_removed"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+        *(F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(c) if c == "text" else c for c in docs.columns if c != "n_removed"),
+        F.coalesce(F.size("_gone.lines"), F.lit(0)).alias("n_removed"),
     )

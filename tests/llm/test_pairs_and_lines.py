@@ -66,8 +66,8 @@ def test_later_lines_go_if_similar_to_an_earlier_one(spark):
     seen, expected = [], set()
     for i, text in rows:
         for k, line in enumerate((text or "").split("\n")):
-            now = runs(line, lower=False)
-            if any(similar(now, x) for x in seen):
+            now = set(re.findall(r"[^ \t\n\r\f\v]+", line))
+            if any(now and 5 * len(now & x) >= 4 * len(now | x) for x in seen):
                 expected.add((i, k))
             seen.append(now)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -79,6 +79,15 @@ def test_later_lines_go_if_similar_to_an_earlier_one(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_a_line_with_one_changed_word_goes_and_many_lines_take_time_in_proportion(spark):
+    words = [f"word{i}" for i in range(20)]
+    lines = [" ".join(words), " ".join([*words[:7], "other", *words[8:]]), " ".join(reversed(words)), " ".join([*words[:16], "a", "b", "c", "d"])]
+    docs = spark.createDataFrame([(1, "\n".join(lines), 0), (2, "same line\nkept\n" * 30_000, 0)], "doc_id long, text string, gone int")
+    left = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    assert left[1] == ("\n".join([lines[0], lines[3]]), 2)
+    assert left[2] == ("same line\nkept\n", 59_998)
+
+
 def test_items_are_found_at_every_place_and_length(spark):
     ten = "one two three four five six seven eight nine ten"
     items = [(1, "alpha beta"), (2, f"{ten} eleven"), (3, None), (4, "..."), (5, "Été été")]
