@@ -14,8 +14,9 @@ is exact:
    while single rare words would bring together lines in numbers that grow with
    the square of the corpus. Sets of up to three words must be equal.
 4. Lines that share a pair are candidates, if their lengths and the places of the
-   pair still allow the similarity. Each line is compared with the earliest line
-   of each of its pairs first, and only if that leaves it undecided with others.
+   pair still allow the similarity. Of the earliest lines of its pairs, each line is
+   compared with the one that it shares most with, and only if that leaves it
+   undecided with others.
 """
 
 from __future__ import annotations
@@ -94,21 +95,25 @@ def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
         both = F.least(place, other_place) + F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
         return (5 * F.least(n, other_n) >= 4 * F.greatest(n, other_n)) & (9 * both >= 4 * (F.col(n) + F.col(other_n)))
 
+    def counted(candidates: DataFrame) -> DataFrame:
+        """Candidates (at, n, other) that share enough pairs: at, other and shared."""
+        found = candidates.groupBy("at", "other").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
+        return found.where((F.col("shared") >= ASKED) | (F.col("n") < 4)).select("at", "other", "shared")
+
     def near(candidates: DataFrame) -> DataFrame:
-        """Those of ``candidates`` (at, n, other) that are similar to the other line: at."""
-        counted = candidates.groupBy("at", "other").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
-        counted = counted.where((F.col("shared") >= ASKED) | (F.col("n") < 4)).select("at", "other")
-        both = counted.join(texts, "at").join(texts.toDF("other", "other_words"), "other")
+        """Those of ``candidates`` (at, other) that are similar to the other line: at."""
+        both = candidates.select("at", "other").join(texts, "at").join(texts.toDF("other", "other_words"), "other")
         common = F.size(F.array_intersect("words", "other_words"))
         return both.where(5 * common >= 4 * (F.size("words") + F.size("other_words") - common)).select("at").distinct()
 
     # A pair's places are checked before pairs are counted: all that similar lines share pass.
     stars = postings.where((F.col("first.at") < F.col("at")) & possible("n", "place", "first.n", "first.place"))
-    found = work.stage(near(stars.select("at", "n", F.col("first.at").alias("other"))), "near-lines")
+    stars = counted(stars.select("at", "n", F.col("first.at").alias("other")))
+    found = work.stage(near(stars.groupBy("at").agg(F.max_by("other", "shared").alias("other"))), "near-lines")
     undecided = postings.join(open_lines, "at", "left_semi").join(found, "at", "left_anti").select("pair", "at", "n", "place")
     others = postings.select("pair", F.col("at").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
     more = undecided.join(others, "pair").where((F.col("other") < F.col("at")) & possible("n", "place", "other_n", "other_place"))
-    found = found.unionByName(near(more.select("at", "n", "other")))
+    found = found.unionByName(near(counted(more.select("at", "n", "other"))))
 
     # Every copy of a line but the first goes, and the first too if it is near an earlier line.
     doubles = firsts.where("many > 1").select("line", F.col("at").alias("first_at"))
@@ -128,9 +133,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     def without(lines: Column) -> Column:
         """The stretches between removed lines, so that the cost grows with the lines, not with their square."""
-        edges = F.concat(F.array(F.lit(-1)), F.array_sort("_gone.lines"), F.array(F.size(lines)))
-        stretch = lambda end, k: F.slice(lines, F.get(edges, k) + 2, end - F.get(edges, k) - 1)
-        return F.flatten(F.transform(F.slice(edges, 2, F.size(edges)), stretch))
+        gone = F.array_sort("_gone.lines")
+        starts, ends = F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(F.size(lines)))
+        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 2, end - start - 1)))
 
     kept = let(F.split("text", "\n"), without)
     return rows.select(
