@@ -29,8 +29,8 @@ def unescaped(text: Column) -> Column:
 
 
 def word_tokens(text: Column) -> Column:
-    """Words and single signs, a measure close to what subword tokenizers give."""
-    return F.regexp_count(text, F.lit(r"\w+|[^\w\s]"))
+    """Words, a long one for every eight letters, and single signs: a measure close to what subword tokenizers give."""
+    return F.regexp_count(text, F.lit(r"\w{1,8}|[^\w\s]"))
 
 
 def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 256, tokens: Column | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -48,9 +49,9 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with personal data replaced; the key comes from PSEUDONYM_KEY."""
+    """Documents with personal data replaced. Without a key in PSEUDONYM_KEY, one is drawn that nobody keeps."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "change me"))
+    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

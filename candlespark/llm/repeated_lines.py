@@ -81,9 +81,8 @@ def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
     # From here on a line is known by its first place.
     pair_rows = firsts.select("at", "n", F.posexplode("pairs").alias("place", "pair"))
     earliest = pair_rows.groupBy("pair").agg(F.count("*").alias("lines"), F.min(F.struct("at", "n", "place")).alias("first")).where("lines > 1")
-    postings = pair_rows.join(earliest.select("pair", "first"), "pair")
+    postings = work.stage(pair_rows.join(earliest.select("pair", "first"), "pair"), "line-pairs")
     enough = postings.groupBy("at").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where((F.col("shared") >= ASKED) | (F.col("n") < 4))
-    postings = work.stage(postings, "line-pairs")
     open_lines = work.stage(enough.select("at"), "open-lines")
     where = open_lines.select("at.doc_id", "at.line_no")
     where = F.broadcast(where) if where.count() <= MAX_BROADCAST else where
@@ -96,9 +95,13 @@ def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
         return (5 * F.least(n, other_n) >= 4 * F.greatest(n, other_n)) & (9 * both >= 4 * (F.col(n) + F.col(other_n)))
 
     def counted(candidates: DataFrame) -> DataFrame:
-        """Candidates (at, n, other) that share enough pairs: at, other and shared."""
-        found = candidates.groupBy("at", "other").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
-        return found.where((F.col("shared") >= ASKED) | (F.col("n") < 4)).select("at", "other", "shared")
+        """Candidates (at, n, other, other_n) that share as many pairs of their prefixes as similar lines do: at, other and shared."""
+        found = candidates.groupBy("at", "other").agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("other_n").alias("other_n"))
+        both, longer = F.col("n") + F.col("other_n"), F.greatest("n", "other_n")
+        # Each word that only one of them has parts two common neighbours at most; what lies beyond the prefixes is left out.
+        in_all = 3 * F.ceil(both * 4 / 9) - 1 - both
+        needed = F.when(F.least("n", "other_n") < 4, 1).otherwise(in_all - (F.ceil(longer * 3 / 5) - 1) + ASKED)
+        return found.where(F.col("shared") >= needed).select("at", "other", "shared")
 
     def near(candidates: DataFrame) -> DataFrame:
         """Those of ``candidates`` (at, other) that are similar to the other line: at."""
@@ -108,12 +111,12 @@ def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
 
     # A pair's places are checked before pairs are counted: all that similar lines share pass.
     stars = postings.where((F.col("first.at") < F.col("at")) & possible("n", "place", "first.n", "first.place"))
-    stars = counted(stars.select("at", "n", F.col("first.at").alias("other")))
+    stars = counted(stars.select("at", "n", F.col("first.at").alias("other"), F.col("first.n").alias("other_n")))
     found = work.stage(near(stars.groupBy("at").agg(F.max_by("other", "shared").alias("other"))), "near-lines")
     undecided = postings.join(open_lines, "at", "left_semi").join(found, "at", "left_anti").select("pair", "at", "n", "place")
     others = postings.select("pair", F.col("at").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
     more = undecided.join(others, "pair").where((F.col("other") < F.col("at")) & possible("n", "place", "other_n", "other_place"))
-    found = found.unionByName(near(counted(more.select("at", "n", "other"))))
+    found = found.unionByName(near(counted(more.select("at", "n", "other", "other_n"))))
 
     # Every copy of a line but the first goes, and the first too if it is near an earlier line.
     doubles = firsts.where("many > 1").select("line", F.col("at").alias("first_at"))
