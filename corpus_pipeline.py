@@ -12,24 +12,38 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from candlespark.llm import leaks, near_duplicates, pieces, quality_votes, repeated_lines
 from candlespark.llm.queries import piece_model, table
-from candlespark.session import stage
+from candlespark.session import Scratch, stage
+
+
+#: Ids up to this number are broadcast, so that the texts stay where they are.
+MAX_BROADCAST = 500_000
+
+
+def bounded(ids: DataFrame) -> DataFrame:
+    """``ids``, broadcast if they are few."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST else ids
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return quality_votes.judge_quality(docs).where("kept").select(docs.columns)
+    # Only ids and verdicts are staged; the text tells rows that share an id apart.
+    key = F.xxhash64("text").alias("text_key")
+    judged = quality_votes.judge_quality(docs.select("doc_id", "text", key), keep=["doc_id", "text_key"])
+    bad = judged.where("NOT kept").select(F.struct("doc_id", "text_key").alias("bad"))
+    same = F.col("doc_id").eqNullSafe(F.col("bad.doc_id")) & (F.xxhash64("text") == F.col("bad.text_key"))
+    return docs.join(bounded(bad), same, "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes lines that came before, and documents that had nothing else."""
-    left = repeated_lines.remove_repeated_lines(docs).where("n_removed = 0 OR trim(text) != ''")
+    left = repeated_lines.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
     return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the first document of each group of near-duplicates."""
     others = near_duplicates.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(bounded(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,7 +68,11 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages, applied to the documents of ``folder``."""
-    docs = table(spark, folder, "documents")
-    for name, step in STAGES:
-        docs = stage(step(spark, docs, folder), spark, name.replace(" ", "-"))
-    return docs
+    docs, last = table(spark, folder, "documents"), None
+    with Scratch(spark) as work:
+        for name, step in STAGES:
+            docs = work.stage(step(spark, docs, folder), name.replace(" ", "-"))
+            if last is not None:
+                work.drop(last)
+            last = docs
+        return work.keep(docs)
