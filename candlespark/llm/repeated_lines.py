@@ -80,8 +80,12 @@ def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
 
     # From here on a line is known by its first place.
     pair_rows = firsts.select("at", "n", F.posexplode("pairs").alias("place", "pair"))
-    earliest = pair_rows.groupBy("pair").agg(F.count("*").alias("lines"), F.min(F.struct("at", "n", "place")).alias("first")).where("lines > 1")
-    postings = work.stage(pair_rows.join(earliest.select("pair", "first"), "pair"), "line-pairs")
+    # Most pairs belong to one line: they are sorted out by number alone.
+    common = pair_rows.groupBy("pair").count().where("count > 1").select("pair")
+    common = work.stage(pair_rows.join(common, "pair", "left_semi"), "common-pairs")
+    earliest = common.groupBy("pair").agg(F.min(F.struct("at", "n", "place")).alias("first"))
+    postings = work.stage(common.join(earliest, "pair"), "line-pairs")
+    work.drop(common)
     enough = postings.groupBy("at").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where((F.col("shared") >= ASKED) | (F.col("n") < 4))
     open_lines = work.stage(enough.select("at"), "open-lines")
     where = open_lines.select("at.doc_id", "at.line_no")
