@@ -5,9 +5,8 @@ document id, then position) has a Jaccard similarity of at least 0.8. The join
 is exact:
 
 1. Equal lines are counted as one.
-2. The words of a line are put in one order for all lines, rare ones first. Long
-   words are rarer than short ones in every language, so length gives this order
-   without counting the words of the corpus; any fixed order keeps the join exact.
+2. The words of a line are put in one order for all lines, rare ones first. Words
+   are counted over the whole corpus, in buckets whose number doesn't grow with it.
 3. Similar sets differ in few words, so most neighbours in that order are
    neighbours in both. Two lines that are similar share at least two pairs of
    neighbours within a prefix of their pairs. Few other lines share even one,
@@ -23,19 +22,39 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from candlespark.llm.words import WHITE_SPACE, let, words
+from candlespark.llm.words import WHITE_SPACE, hashes, let, spaced, words
 from candlespark.session import Scratch
 
 #: Pairs of neighbours that similar lines share in their prefixes. With more, short similar lines could ask for different numbers.
 ASKED = 2
+#: Words are counted in this many buckets, a power of two.
+BUCKETS = 1 << 18
 #: Places of lines up to this number are broadcast, so that the text of all other lines stays where it is.
 MAX_BROADCAST = 500_000
 
 
-def line_words(line: Column) -> Column:
-    """A number for each distinct word, long words first: the length up to 255, then 56 bits of its hash."""
-    number = lambda w: F.shiftleft(127 - F.least(F.length(w), F.lit(255)).cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(w), 8)
-    return F.array_sort(F.array_distinct(F.transform(words(line), number)))
+def rarity(docs: DataFrame) -> Column:
+    """An array: the place of each bucket of words when the buckets are ordered by how often their words occur."""
+    buckets = docs.select(F.explode(F.split(spaced(F.col("text")), " ")).alias("word"))
+    buckets = buckets.select(F.xxhash64("word").bitwiseAND(BUCKETS - 1).alias("bucket")).groupBy("bucket").count()
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).cast("long").alias("count"))
+    counts = buckets.unionByName(every).groupBy("bucket").agg(F.sum("count").alias("count"))
+    ordered = counts.agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("all")).select(F.posexplode("all").alias("place", "at"))
+    places = ordered.agg(F.sort_array(F.collect_list(F.struct("at.bucket", "place"))).alias("all")).select(F.array_join(F.col("all.place").cast("array<string>"), ","))
+    # A constant of the plan, since subqueries can't be used inside array functions.
+    return F.split(F.lit(places.first()[0]), ",").cast("array<int>")
+
+
+def line_words(line: Column, places: Column) -> Column:
+    """A number for each distinct word, rare words first: the place of its bucket, then the other bits of its hash but one."""
+    bits = BUCKETS.bit_length() - 1
+
+    def number(h: Column) -> Column:
+        place = F.get(places, h.bitwiseAND(BUCKETS - 1).cast("int")).cast("long")
+        return F.shiftleft(place, 63 - bits).bitwiseOR(F.shiftrightunsigned(h, bits + 1))
+
+    # Not array_sort, which compares numbers by an interpreted function.
+    return F.sort_array(F.array_distinct(F.transform(hashes(words(line)), number)))
 
 
 def pairs(numbers: Column, n: Column) -> Column:
@@ -71,9 +90,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
     at = F.struct("doc_id", "line_no").alias("at")
+    places = rarity(docs)
     # The test for a word reads the text: one on the words would have them found twice.
     lines = text_lines(docs).where(F.col("line").rlike(f"[^{WHITE_SPACE}]"))
-    described = let(line_words(F.col("line")), lambda w: F.struct(F.size(w).alias("n"), pairs(w, F.size(w)).alias("pairs")))
+    described = let(line_words(F.col("line"), places), lambda w: F.struct(F.size(w).alias("n"), pairs(w, F.size(w)).alias("pairs")))
     lines = lines.select(at, line_key(F.col("line")).alias("line"), described.alias("x"))
     firsts = lines.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("many"), F.first("x").alias("x"))
     firsts = work.stage(firsts.select("line", "at", "many", "x.n", "x.pairs"), "distinct-lines")
@@ -91,7 +111,7 @@ def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
     where = open_lines.select("at.doc_id", "at.line_no")
     where = F.broadcast(where) if where.count() <= MAX_BROADCAST else where
     texts = text_lines(docs).join(where, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
-    texts = work.stage(texts.select(at, line_words(F.col("line")).alias("words")), "open-line-words")
+    texts = work.stage(texts.select(at, line_words(F.col("line"), places).alias("words")), "open-line-words")
 
     def possible(n: str, place: str, other_n: str, other_place: str) -> Column:
         """Whether two lines with a common word at these places can share eight ninths of the words of both, halved."""
