@@ -22,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from candlespark.session import Scratch
 
@@ -185,14 +185,13 @@ def grouped(docs: DataFrame, work: Scratch) -> DataFrame:
     all_docs = work.stage(prefixes.select("doc_id", "n", "set_a", "set_b"), "shingle-sets")
     sets = ["set_a", "set_b", "n"]
     classes = work.stage(all_docs.where("n > 0").groupBy(*sets).agg(F.min("doc_id").alias("first_id")), "equal-sets")
-    # A posting holds its document, how far along the prefix it is, and how many common shingles the document asks for.
-    level = F.greatest(F.lit(1), F.col("at") - (F.col("n") - F.ceil(F.col("n") * 4 / 5)) + 1)
+    # A posting holds its document, its place in the prefix, and how many common shingles the document asks for.
     copies = all_docs.select("doc_id", *sets).join(classes, sets).where("doc_id != first_id").select("doc_id")
     copies = work.stage(copies, "copies")
     if copies.count() <= MAX_BROADCAST:
         copies = F.broadcast(copies)
     postings = prefixes.join(copies, "doc_id", "left_anti").select("doc_id", "n", "k", F.posexplode("tokens").alias("at", "token"))
-    postings = postings.select("token", "doc_id", F.col("n").cast("int").alias("n"), (level * 8 + F.col("k")).cast("int").alias("rank"))
+    postings = postings.select("token", "doc_id", F.col("n").cast("int").alias("n"), (F.col("at") * 8 + F.col("k")).cast("int").alias("rank"))
     shared = postings.groupBy("token").count().where("count > 1").select("token")
     common = work.stage(postings.join(shared, "token", "left_semi"), "shared-shingles")
     work.drop(prefixes)
@@ -200,16 +199,20 @@ def grouped(docs: DataFrame, work: Scratch) -> DataFrame:
     postings = work.stage(common.join(hubs, "token"), "shared-shingles")
     work.drop(common)
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) that share as many shingles as the less demanding of the two asks for.
+    place = lambda side: F.floor(F.col(f"rank_{side}") / 8)
+    # Shingles at the first n - ceil(0.8 n) + k places count for documents that ask for k.
+    level = lambda side: place(side) - (F.col(f"n_{side}") - F.ceil(F.col(f"n_{side}") * 4 / 5)) + 1
+
+    def candidates(pairs: DataFrame, *more: Column) -> DataFrame:
+        """Pairs (a, b) that share as many shingles as the less demanding of the two asks for, and what ``more`` gathers on them.
 
         A pair counts as one in either order: which document comes first can differ from shingle to shingle.
         """
         k = F.least(F.col("rank_a") % 8, F.col("rank_b") % 8)
-        counts = F.greatest(F.floor(F.col("rank_a") / 8), F.floor(F.col("rank_b") / 8)) <= k
+        counts = F.greatest(level("a"), level("b")) <= k
         fits = 5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b")
         pair = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-        return pairs.where(fits & counts).groupBy(*pair).agg(F.count("*").alias("common"), F.max(k).alias("k")).where("common >= k")
+        return pairs.where(fits & counts).groupBy(*pair).agg(F.count("*").alias("common"), F.max(k).alias("k"), *more).where("common >= k")
 
     one = lambda side, source: [F.col(f"{source}{c}").alias(f"{n}{side}") for c, n in (("rank", "rank_"), ("n", "n_"))]
     stars = postings.where("doc_id != hub.doc_id").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), *one("a", ""), *one("b", "hub."))
@@ -226,7 +229,10 @@ def grouped(docs: DataFrame, work: Scratch) -> DataFrame:
     once = (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("of_hub")) | (F.col("a") < F.col("b")))
     fits = 5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b")
     more = open_rows.join(others, "token").where(once & fits)
-    more = candidates(more).join(links, ["a", "b"], "left_anti")
+    # All common shingles of a pair's prefixes are here, so what follows the last of them bounds how many there can be in all.
+    rest = F.min(F.least(F.col("n_a") - place("a"), F.col("n_b") - place("b")) - 1).alias("rest")
+    more = candidates(more, rest, F.max(F.col("n_a") + F.col("n_b")).alias("both")).where("9 * (common + rest) >= 4 * both")
+    more = more.join(links, ["a", "b"], "left_anti")
     more = work.stage(verified(more, docs, work), "links")
     if not more.isEmpty():
         groups = connected(links.unionByName(more), work)
