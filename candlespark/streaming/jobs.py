@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of loader tables.
 
-Each job reads its input table as a file stream (one micro-batch per file,
-in file order), runs to the end of the available data, and returns the
-result it maintains, read back from the shared folder.
+Each job reads its input table as a file stream (in file order, many files per
+micro-batch), runs to the end of the available data, and returns the result it
+maintains, read back from the shared folder.
 """
 
 from __future__ import annotations
@@ -18,6 +18,11 @@ from candlespark.streaming.reject_counts import start_reject_count_stream
 from candlespark.streaming.tick_bars import read_bars, start_tick_bar_stream
 
 
+#: About as many bytes of files go into a micro-batch when a whole table is streamed. Each batch merges into
+#: stored days and has a fixed cost, so a batch per file would make both grow with the number of files.
+BATCH_BYTES = 1 << 30
+
+
 def file_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """A streaming read of the Parquet files in ``folder`` whose names match
     ``glob``, oldest file first, ``files_per_batch`` files per micro-batch."""
@@ -40,7 +45,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFra
     if not files.exists(at):
         raise FileNotFoundError(path)
     if files.getFileStatus(at).isDirectory():
-        return file_stream(spark, path, schema)
+        size = files.getContentSummary(at)
+        return file_stream(spark, path, schema, files_per_batch=max(1, size.getFileCount() * BATCH_BYTES // max(1, size.getLength())))
     return file_stream(spark, folder, schema, f"{name}.parquet")
 
 

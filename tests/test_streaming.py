@@ -106,6 +106,15 @@ def test_tables_of_several_files_stream_whole(spark):
         assert rows(job(spark, folder)) == rows(job(spark, single))
 
 
+def test_small_files_of_a_table_share_a_batch(spark):
+    folder = new_work_path(spark, "small-files")
+    Tables(spark, scale_dir("sf0.001")).raw_candles().repartition(6).write.parquet(f"{folder}/raw_candles.parquet")
+    sizes = []
+    stream = table_stream(spark, folder, "raw_candles", S.RAW_CANDLE_SCHEMA).writeStream.trigger(availableNow=True)
+    stream.option("checkpointLocation", new_work_path(spark, "ckpt")).foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+    assert sizes == [Tables(spark, folder).raw_candles().count()]
+
+
 def test_a_missing_table_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         table_stream(spark, new_work_path(spark, "nothing"), "ticks", S.TICK_SCHEMA)
