@@ -14,6 +14,7 @@ bucket)``. No step puts a whole product into one task.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -103,21 +104,26 @@ def ohlcv_bars(ticks: DataFrame, granularity: int = 3600) -> DataFrame:
 def multi_granularity_bars(ticks: DataFrame, granularities: list[int] | None = None) -> DataFrame:
     """Bars at several widths in one job, from one scan of the ticks.
 
-    Trades become bars of the finest width first (a large reduction), then
-    each fine bar is fanned out to its bucket at every width and merged in a
-    single aggregation. Every width must be a multiple of the finest.
+    Trades become bars of the finest width first. These are shuffled once, so
+    that all fine bars of a product's span (a day, for the standard widths) are
+    in one task; there each is fanned out to its bucket at every width and
+    merged, without shuffling a copy for each width. Every width must be a
+    multiple of the finest.
     """
     widths = sorted(granularities or STANDARD_GRANULARITIES)
     finest = widths[0]
     if any(g % finest for g in widths):
         raise ValueError("every granularity must be a multiple of the finest one")
     fine = trade_bars(distinct_trades(ticks), finest)
+    # No bucket of any width crosses the border of a span.
+    span = F.floor(F.col("timestamp") / F.lit(math.lcm(*widths))).alias("_span")
+    fine = fine.select("*", span).repartition("product", "_span")
     fanned = fine.withColumn("granularity", F.explode(F.array(*[F.lit(g) for g in widths])))
     fanned = fanned.withColumn(
         "timestamp",
         F.floor(F.col("timestamp") / F.col("granularity")).cast("long") * F.col("granularity"),
     )
-    merged = roll_up(fanned, 1, group=["granularity"])
+    merged = roll_up(fanned, 1, group=["granularity", "_span"])
     return merged.select(F.col("granularity").cast("int"), *BAR_COLUMNS)
 
 

@@ -88,3 +88,8 @@ def test_daily_candles_roll_up_hours(spark):
     first = out[1742169600]
     assert (first["open"], first["close"], first["high"], first["low"], first["hours"]) == (10.0, 34.0, 43.0, 5.0, 24)
     assert out[1742169600 + 86400]["hours"] == 6
+
+
+def test_bars_of_all_widths_are_shuffled_before_they_are_fanned_out(spark):
+    plan = multi_granularity_bars(_ticks(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate")]
