@@ -33,6 +33,9 @@ RETRY_STATUSES = {429, 500, 502, 503, 504}
 ANSWER_SCHEMA = "product string, source long, attempts int, body string"
 ANSWERED_CANDLE_SCHEMA = "product string, source long, position long, candle array<double>"
 
+#: Answers that a task holds at once, whatever the size of Spark's own batches.
+ANSWERS_AT_ONCE = 64
+
 Answer = TypeVar("Answer")
 
 
@@ -78,6 +81,13 @@ def get_text(url: str, timeout: float) -> str:
         raise Refused(None, f"{url}: {e}") from e
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``ANSWERS_AT_ONCE`` at a time, without copying them."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ANSWERS_AT_ONCE):
+            yield batch.slice(first, ANSWERS_AT_ONCE)
+
+
 def answers_of(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
     """``found`` holds (source, attempts, body) for each row of ``batch``."""
     source, attempts, body = zip(*found) if found else ((),) * 3
@@ -111,7 +121,7 @@ class HttpService:
 
     def answers(self, ranges: DataFrame) -> DataFrame:
         def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_parts(batches):
                 found = []
                 for r in batch.to_pylist():
                     url = self.url(r["product"], r["start"], r["end"])
@@ -140,7 +150,7 @@ class RecordedService:
         retries = self.retries
 
         def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_parts(batches):
                 found = []
                 for r in batch.to_pylist():
 
@@ -182,10 +192,11 @@ def answered_candles(answers: DataFrame) -> DataFrame:
     """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
+            named = batch.select(["product", "source"])
             for k, body in enumerate(batch.column("body")):
                 candles = [candle_values(x) for x in parse_answer(body.as_py())]
-                same = batch.take(pa.array([k] * len(candles), pa.int64()))
+                same = named.take(pa.array([k] * len(candles), pa.int64()))
                 columns = [same.column("product"), same.column("source"), pa.array(range(len(candles)), pa.int64()), pa.array(candles, pa.list_(pa.float64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["product", "source", "position", "candle"])
 

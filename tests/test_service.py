@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +156,10 @@ def test_catch_up_takes_a_fraction_of_the_last_second_and_skips_empty_days(spark
     runs = sliced_catch_up(spark, table, raw, responses, names(spark, "A"))
     assert [r.loaded for r in runs] == [1, 1, 1, 1]
     assert sorted(r["timestamp"] for r in table.read().collect()) == [int(t) for t in times]
+
+
+def test_a_task_holds_few_answers_at_once():
+    pages = pa.RecordBatch.from_pydict({"page": list(range(1000))})
+    parts = list(S.in_parts(iter([pages, pages.slice(0, 0), pages.slice(0, 3)])))
+    assert max(p.num_rows for p in parts) == S.ANSWERS_AT_ONCE
+    assert [x for p in parts for x in p.column("page").to_pylist()] == [*range(1000), 0, 1, 2]
