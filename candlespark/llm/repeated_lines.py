@@ -20,7 +20,9 @@ is exact:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import functools
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from candlespark.llm.words import WHITE_SPACE, hashes, let, spaced, words
 from candlespark.session import Scratch
@@ -31,14 +33,17 @@ ASKED = 2
 BUCKETS = 1 << 18
 #: Places of lines up to this number are broadcast, so that the text of all other lines stays where it is.
 MAX_BROADCAST = 500_000
+#: Pairs are sorted out in this many rounds, so that only a part of them is on disk at a time.
+ROUNDS = 4
 
 
-def rarity(docs: DataFrame) -> Column:
+def rarity(docs: DataFrame, work: Scratch) -> Column:
     """An array: the place of each bucket of words when the buckets are ordered by how often their words occur."""
     buckets = docs.select(F.explode(F.split(spaced(F.col("text")), " ")).alias("word"))
     buckets = buckets.select(F.xxhash64("word").bitwiseAND(BUCKETS - 1).alias("bucket")).groupBy("bucket").count()
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).cast("long").alias("count"))
     counts = buckets.unionByName(every).groupBy("bucket").agg(F.sum("count").alias("count"))
+    counts = work.stage(counts, "word-buckets")
     ordered = counts.agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("all")).select(F.posexplode("all").alias("place", "at"))
     places = ordered.agg(F.sort_array(F.collect_list(F.struct("at.bucket", "place"))).alias("all")).select(F.array_join(F.col("all.place").cast("array<string>"), ","))
     # A constant of the plan, since subqueries can't be used inside array functions.
@@ -88,9 +93,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return work.keep(work.stage(found_lines(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), work), "repeated-lines"))
 
 
+def shared_pairs(pair_rows: DataFrame, work: Scratch) -> DataFrame:
+    """The rows (pair, at, n, place) of pairs that several lines have, with ``first``: at, n and place of the earliest of them."""
+
+    def shared(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("pair").orderBy("at")
+        first = F.first(F.struct("at", "n", "place")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        seen = rows.select("pair", "at", "n", "place", first.alias("first"), F.lead("n").over(in_order).alias("next"))
+        # Most pairs belong to one line.
+        return seen.where((F.col("first.at") < F.col("at")) | F.col("next").isNotNull()).drop("next")
+
+    rounds = [shared(pair_rows.where(F.pmod("pair", F.lit(ROUNDS)) == k)) for k in range(ROUNDS)]
+    return functools.reduce(DataFrame.unionByName, [work.stage(rows, "line-pairs") for rows in rounds])
+
+
 def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
     at = F.struct("doc_id", "line_no").alias("at")
-    places = rarity(docs)
+    places = rarity(docs, work)
     # The test for a word reads the text: one on the words would have them found twice.
     lines = text_lines(docs).where(F.col("line").rlike(f"[^{WHITE_SPACE}]"))
     described = let(line_words(F.col("line"), places), lambda w: F.struct(F.size(w).alias("n"), pairs(w, F.size(w)).alias("pairs")))
@@ -100,12 +119,9 @@ def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
 
     # From here on a line is known by its first place.
     pair_rows = firsts.select("at", "n", F.posexplode("pairs").alias("place", "pair"))
-    # Most pairs belong to one line: they are sorted out by number alone.
-    common = pair_rows.groupBy("pair").count().where("count > 1").select("pair")
-    common = work.stage(pair_rows.join(common, "pair", "left_semi"), "common-pairs")
-    earliest = common.groupBy("pair").agg(F.min(F.struct("at", "n", "place")).alias("first"))
-    postings = work.stage(common.join(earliest, "pair"), "line-pairs")
-    work.drop(common)
+    postings = shared_pairs(pair_rows, work)
+    doubles = work.stage(firsts.where("many > 1").select("line", F.col("at").alias("first_at")), "double-lines")
+    work.drop(firsts)
     enough = postings.groupBy("at").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where((F.col("shared") >= ASKED) | (F.col("n") < 4))
     open_lines = work.stage(enough.select("at"), "open-lines")
     where = open_lines.select("at.doc_id", "at.line_no")
@@ -143,7 +159,6 @@ def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
     found = found.unionByName(near(counted(more.select("at", "n", "other", "other_n"))))
 
     # Every copy of a line but the first goes, and the first too if it is near an earlier line.
-    doubles = firsts.where("many > 1").select("line", F.col("at").alias("first_at"))
     copies = text_lines(docs).select(line_key(F.col("line")).alias("line"), at).join(doubles, "line").where("at != first_at").select("at")
     return copies.unionByName(found).select("at.doc_id", "at.line_no").distinct()
 

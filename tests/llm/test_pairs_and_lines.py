@@ -7,7 +7,8 @@ import re
 
 from candlespark.llm.leaks import contamination
 from candlespark.llm.near_duplicates import near_duplicates
-from candlespark.llm.repeated_lines import remove_repeated_lines, repeated_lines
+from candlespark.llm.repeated_lines import ROUNDS, remove_repeated_lines, repeated_lines, shared_pairs
+from candlespark.session import Scratch
 
 ODD = [(901, None), (902, ""), (903, " \n"), (904, "a b"), (905, "A  b"), (906, "a b c")]
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -88,6 +89,22 @@ def test_a_line_with_one_changed_word_goes_and_many_lines_take_time_in_proportio
     assert left[2] == ("same line\nkept\n", 59_998)
 
 
+def test_pairs_of_lines_are_shuffled_once_and_in_rounds(spark, monkeypatch):
+    pairs = [(7, 3, 30, 0), (7, 1, 20, 4), (7, 2, 25, 1), (8, 1, 20, 5), (-9, 2, 25, 2), (-9, 5, 28, 3)]
+    rows = spark.createDataFrame(pairs, "pair long, at long, n int, place int")
+    with Scratch(spark) as work:
+        plans, stage = [], work.stage
+
+        def staged(df, name):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return stage(df, name)
+
+        monkeypatch.setattr(work, "stage", staged)
+        found = {(r.pair, r.at, tuple(r.first)) for r in shared_pairs(rows, work).collect()}
+    assert found == {(7, 1, (1, 20, 4)), (7, 2, (1, 20, 4)), (7, 3, (1, 20, 4)), (-9, 2, (2, 25, 2)), (-9, 5, (2, 25, 2))}
+    assert len(plans) == ROUNDS and all(p.count("Exchange") == 1 for p in plans)
+
+
 def test_items_are_found_at_every_place_and_length(spark):
     ten = "one two three four five six seven eight nine ten"
     items = [(1, "alpha beta"), (2, f"{ten} eleven"), (3, None), (4, "..."), (5, "Été été")]
