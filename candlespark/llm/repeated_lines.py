@@ -124,10 +124,6 @@ def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
     work.drop(firsts)
     enough = postings.groupBy("at").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where((F.col("shared") >= ASKED) | (F.col("n") < 4))
     open_lines = work.stage(enough.select("at"), "open-lines")
-    where = open_lines.select("at.doc_id", "at.line_no")
-    where = F.broadcast(where) if where.count() <= MAX_BROADCAST else where
-    texts = text_lines(docs).join(where, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
-    texts = work.stage(texts.select(at, line_words(F.col("line"), places).alias("words")), "open-line-words")
 
     def possible(n: str, place: str, other_n: str, other_place: str) -> Column:
         """Whether two lines with a common word at these places can share eight ninths of the words of both, halved."""
@@ -145,7 +141,13 @@ def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
 
     def near(candidates: DataFrame) -> DataFrame:
         """Those of ``candidates`` (at, other) that are similar to the other line: at."""
-        both = candidates.select("at", "other").join(texts, "at").join(texts.toDF("other", "other_words"), "other")
+        candidates = work.stage(candidates.select("at", "other"), "candidates")
+        # Most lines that share pairs are no candidates: only the words of those that are get read again.
+        where = work.stage(candidates.select("at").union(candidates.select("other")).distinct().select("at.doc_id", "at.line_no"), "candidate-lines")
+        where = F.broadcast(where) if where.count() <= MAX_BROADCAST else where
+        texts = text_lines(docs).join(where, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
+        texts = work.stage(texts.select(at, line_words(F.col("line"), places).alias("words")), "candidate-words")
+        both = candidates.join(texts, "at").join(texts.toDF("other", "other_words"), "other")
         common = F.size(F.array_intersect("words", "other_words"))
         return both.where(5 * common >= 4 * (F.size("words") + F.size("other_words") - common)).select("at").distinct()
 
