@@ -5,15 +5,15 @@ document id, then position) has a Jaccard similarity of at least 0.8. The join
 is exact:
 
 1. Equal lines are counted as one.
-2. The words of a line are put in one order for all lines, rare ones first. Words
-   are counted over the whole corpus, in buckets whose number doesn't grow with it.
+2. The words of a line are put in one order for all lines, long ones first, which are
+   rarer than short ones. So nothing has to be counted over the corpus beforehand.
 3. Similar sets differ in few words, so most neighbours in that order are
-   neighbours in both. Two lines that are similar share at least two pairs of
-   neighbours within a prefix of their pairs. Few other lines share even one,
-   while single rare words would bring together lines in numbers that grow with
-   the square of the corpus. Sets of up to three words must be equal.
-4. Lines that share a pair are candidates, if their lengths and the places of the
-   pair still allow the similarity. Of the earliest lines of its pairs, each line is
+   neighbours in both. Two lines that are similar share at least one run of three
+   neighbours within a prefix of their runs. Few other lines do, while single words or
+   pairs would bring together lines in numbers that grow with the square of the corpus.
+   Sets of up to three words must be equal; one of four can be what is left of one of five.
+4. Lines that share a run are candidates, if their lengths and the places of the
+   run still allow the similarity. Of the earliest lines of its runs, each line is
    compared with the one that it shares most with, and only if that leaves it
    undecided with others.
 """
@@ -24,52 +24,36 @@ import functools
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from candlespark.llm.words import WHITE_SPACE, hashes, let, spaced, words
+from candlespark.llm.words import WHITE_SPACE, let, words
 from candlespark.session import Scratch
 
-#: Pairs of neighbours that similar lines share in their prefixes. With more, short similar lines could ask for different numbers.
-ASKED = 2
-#: Words are counted in this many buckets, a power of two.
-BUCKETS = 1 << 18
 #: Places of lines up to this number are broadcast, so that the text of all other lines stays where it is.
 MAX_BROADCAST = 500_000
-#: Pairs are sorted out in this many rounds, so that only a part of them is on disk at a time.
+#: Runs are sorted out in this many rounds, so that only a part of them is on disk at a time.
 ROUNDS = 4
 
 
-def rarity(docs: DataFrame, work: Scratch) -> Column:
-    """An array: the place of each bucket of words when the buckets are ordered by how often their words occur."""
-    buckets = docs.select(F.explode(F.split(spaced(F.col("text")), " ")).alias("word"))
-    buckets = buckets.select(F.xxhash64("word").bitwiseAND(BUCKETS - 1).alias("bucket")).groupBy("bucket").count()
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).cast("long").alias("count"))
-    counts = buckets.unionByName(every).groupBy("bucket").agg(F.sum("count").alias("count"))
-    counts = work.stage(counts, "word-buckets")
-    ordered = counts.agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("all")).select(F.posexplode("all").alias("place", "at"))
-    places = ordered.agg(F.sort_array(F.collect_list(F.struct("at.bucket", "place"))).alias("all")).select(F.array_join(F.col("all.place").cast("array<string>"), ","))
-    # A constant of the plan, since subqueries can't be used inside array functions.
-    return F.split(F.lit(places.first()[0]), ",").cast("array<int>")
+def line_words(line: Column) -> Column:
+    """A number for each distinct word, long words first: what its length lacks to 127 bytes, then 56 bits of its hash."""
 
-
-def line_words(line: Column, places: Column) -> Column:
-    """A number for each distinct word, rare words first: the place of its bucket, then the other bits of its hash but one."""
-    bits = BUCKETS.bit_length() - 1
-
-    def number(h: Column) -> Column:
-        place = F.get(places, h.bitwiseAND(BUCKETS - 1).cast("int")).cast("long")
-        return F.shiftleft(place, 63 - bits).bitwiseOR(F.shiftrightunsigned(h, bits + 1))
+    def number(word: Column) -> Column:
+        short = (127 - F.least(F.octet_length(word), F.lit(127))).cast("long")
+        return F.shiftleft(short, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
     # Not array_sort, which compares numbers by an interpreted function.
-    return F.sort_array(F.array_distinct(F.transform(hashes(words(line)), number)))
+    return F.sort_array(F.array_distinct(F.transform(words(line), number)))
 
 
-def pairs(numbers: Column, n: Column) -> Column:
-    """The prefix of a line's pairs of neighbours, in order; of up to three words, one hash of all.
+def runs(numbers: Column, n: Column) -> Column:
+    """The prefix of a line's runs of three neighbours, in order; of up to four words, one hash of all.
 
-    Of its ``n`` - 1 pairs, a line shares at least ceil(0.6 n) - 1 with every similar one.
+    Of its ``n`` - 2 runs, a line shares at least ceil(0.4 n) - 2 with every similar one. Only
+    five words and four of them may have none in common, so five have the hashes of any four too.
     """
-    length = n - F.ceil(n * 3 / 5) + ASKED
-    pair = lambda x, i: F.xxhash64(x, F.get(numbers, i + 1))
-    return F.when(n < 4, F.array(F.xxhash64(numbers))).otherwise(F.transform(F.slice(numbers, 1, F.least(length, n - 1).cast("int")), pair))
+    length = F.least(n - F.ceil(n * 2 / 5) + 1, n - 2).cast("int")
+    three = F.transform(F.slice(numbers, 1, F.greatest(length, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(numbers, i + 1), F.get(numbers, i + 2)))
+    four = F.transform(numbers, lambda x: F.xxhash64(F.array_remove(numbers, x)))
+    return F.when(n > 5, three).when(n == 5, F.concat(three, four)).otherwise(F.array(F.xxhash64(numbers)))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -94,68 +78,67 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def shared_pairs(pair_rows: DataFrame, work: Scratch) -> DataFrame:
-    """The rows (pair, at, n, place) of pairs that several lines have, with ``first``: at, n and place of the earliest of them."""
+    """The rows (pair, at, n, place) of hashes that pair several lines, with ``first``: at, n and place of the earliest of them."""
 
     def shared(rows: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("pair").orderBy("at")
         first = F.first(F.struct("at", "n", "place")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         seen = rows.select("pair", "at", "n", "place", first.alias("first"), F.lead("n").over(in_order).alias("next"))
-        # Most pairs belong to one line.
+        # Most hashes belong to one line.
         return seen.where((F.col("first.at") < F.col("at")) | F.col("next").isNotNull()).drop("next")
 
     rounds = [shared(pair_rows.where(F.pmod("pair", F.lit(ROUNDS)) == k)) for k in range(ROUNDS)]
-    return functools.reduce(DataFrame.unionByName, [work.stage(rows, "line-pairs") for rows in rounds])
+    return functools.reduce(DataFrame.unionByName, [work.stage(rows, "line-runs") for rows in rounds])
 
 
 def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
     at = F.struct("doc_id", "line_no").alias("at")
-    places = rarity(docs, work)
     # The test for a word reads the text: one on the words would have them found twice.
     lines = text_lines(docs).where(F.col("line").rlike(f"[^{WHITE_SPACE}]"))
-    described = let(line_words(F.col("line"), places), lambda w: F.struct(F.size(w).alias("n"), pairs(w, F.size(w)).alias("pairs")))
+    described = let(line_words(F.col("line")), lambda w: F.struct(F.size(w).alias("n"), runs(w, F.size(w)).alias("runs")))
     lines = lines.select(at, line_key(F.col("line")).alias("line"), described.alias("x"))
     firsts = lines.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("many"), F.first("x").alias("x"))
-    firsts = work.stage(firsts.select("line", "at", "many", "x.n", "x.pairs"), "distinct-lines")
+    firsts = work.stage(firsts.select("line", "at", "many", "x.n", "x.runs"), "distinct-lines")
 
     # From here on a line is known by its first place.
-    pair_rows = firsts.select("at", "n", F.posexplode("pairs").alias("place", "pair"))
+    pair_rows = firsts.select("at", "n", F.posexplode("runs").alias("place", "pair"))
     postings = shared_pairs(pair_rows, work)
     doubles = work.stage(firsts.where("many > 1").select("line", F.col("at").alias("first_at")), "double-lines")
     work.drop(firsts)
-    enough = postings.groupBy("at").agg(F.count("*").alias("shared"), F.first("n").alias("n")).where((F.col("shared") >= ASKED) | (F.col("n") < 4))
-    open_lines = work.stage(enough.select("at"), "open-lines")
 
     def possible(n: str, place: str, other_n: str, other_place: str) -> Column:
         """Whether two lines with a common word at these places can share eight ninths of the words of both, halved."""
         both = F.least(place, other_place) + F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
-        return (5 * F.least(n, other_n) >= 4 * F.greatest(n, other_n)) & (9 * both >= 4 * (F.col(n) + F.col(other_n)))
+        # Hashes of whole sets, which few words have, say nothing of places.
+        fits = (F.least(n, other_n) < 6) | (9 * both >= 4 * (F.col(n) + F.col(other_n)))
+        return (5 * F.least(n, other_n) >= 4 * F.greatest(n, other_n)) & fits
 
     def counted(candidates: DataFrame) -> DataFrame:
-        """Candidates (at, n, other, other_n) that share as many pairs of their prefixes as similar lines do: at, other and shared."""
+        """Candidates (at, n, other, other_n) that share as many runs of their prefixes as similar lines do: at, other and shared."""
         found = candidates.groupBy("at", "other").agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("other_n").alias("other_n"))
         both, longer = F.col("n") + F.col("other_n"), F.greatest("n", "other_n")
-        # Each word that only one of them has parts two common neighbours at most; what lies beyond the prefixes is left out.
-        in_all = 3 * F.ceil(both * 4 / 9) - 1 - both
-        needed = F.when(F.least("n", "other_n") < 4, 1).otherwise(in_all - (F.ceil(longer * 3 / 5) - 1) + ASKED)
+        # Each word that only one of them has parts two runs of common words at most; what lies beyond the prefixes is left out.
+        in_all = 5 * F.ceil(both * 4 / 9) - 2 - 2 * both
+        needed = F.when(F.least("n", "other_n") < 6, 1).otherwise(in_all - F.greatest(F.ceil(longer * 2 / 5) - 3, F.lit(0)))
         return found.where(F.col("shared") >= needed).select("at", "other", "shared")
 
     def near(candidates: DataFrame) -> DataFrame:
         """Those of ``candidates`` (at, other) that are similar to the other line: at."""
         candidates = work.stage(candidates.select("at", "other"), "candidates")
-        # Most lines that share pairs are no candidates: only the words of those that are get read again.
+        # Most lines that share runs are no candidates: only the words of those that are get read again.
         where = work.stage(candidates.select("at").union(candidates.select("other")).distinct().select("at.doc_id", "at.line_no"), "candidate-lines")
         where = F.broadcast(where) if where.count() <= MAX_BROADCAST else where
         texts = text_lines(docs).join(where, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
-        texts = work.stage(texts.select(at, line_words(F.col("line"), places).alias("words")), "candidate-words")
+        texts = work.stage(texts.select(at, line_words(F.col("line")).alias("words")), "candidate-words")
         both = candidates.join(texts, "at").join(texts.toDF("other", "other_words"), "other")
         common = F.size(F.array_intersect("words", "other_words"))
         return both.where(5 * common >= 4 * (F.size("words") + F.size("other_words") - common)).select("at").distinct()
 
-    # A pair's places are checked before pairs are counted: all that similar lines share pass.
+    # A run's places are checked before runs are counted: all that similar lines share pass.
     stars = postings.where((F.col("first.at") < F.col("at")) & possible("n", "place", "first.n", "first.place"))
     stars = counted(stars.select("at", "n", F.col("first.at").alias("other"), F.col("first.n").alias("other_n")))
     found = work.stage(near(stars.groupBy("at").agg(F.max_by("other", "shared").alias("other"))), "near-lines")
-    undecided = postings.join(open_lines, "at", "left_semi").join(found, "at", "left_anti").select("pair", "at", "n", "place")
+    undecided = postings.join(found, "at", "left_anti").select("pair", "at", "n", "place")
     others = postings.select("pair", F.col("at").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
     more = undecided.join(others, "pair").where((F.col("other") < F.col("at")) & possible("n", "place", "other_n", "other_place"))
     found = found.unionByName(near(counted(more.select("at", "n", "other", "other_n"))))

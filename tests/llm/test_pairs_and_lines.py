@@ -89,6 +89,30 @@ def test_a_line_with_one_changed_word_goes_and_many_lines_take_time_in_proportio
     assert left[2] == ("same line\nkept\n", 59_998)
 
 
+def test_short_lines_with_a_word_more_or_less_go(spark, monkeypatch):
+    """Each length up to 14, with words left out at all places; and no plan holds tables of words."""
+    texts = []
+    for n in range(3, 15):
+        words = [f"{'x' * (i % 4)}{n}w{i}" for i in range(n)]
+        texts += [" ".join(words), *(" ".join(words[:i] + words[i + 1 :]) for i in range(n)), " ".join(words[2:]), " ".join([*words, "more"])]
+    seen, expected = [], set()
+    for k, text in enumerate(texts):
+        now = set(text.split())
+        if any(5 * len(now & x) >= 4 * len(now | x) for x in seen):
+            expected.add((1, k))
+        seen.append(now)
+    plans, stage = [], Scratch.stage
+
+    def staged(work, df, name, by=None):
+        plans.append(len(df._jdf.queryExecution().toString()))
+        return stage(work, df, name, by)
+
+    monkeypatch.setattr(Scratch, "stage", staged)
+    docs = spark.createDataFrame([(1, "\n".join(texts))], "doc_id long, text string")
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == expected
+    assert max(plans) < 200_000
+
+
 def test_pairs_of_lines_are_shuffled_once_and_in_rounds(spark, monkeypatch):
     pairs = [(7, 3, 30, 0), (7, 1, 20, 4), (7, 2, 25, 1), (8, 1, 20, 5), (-9, 2, 25, 2), (-9, 5, 28, 3)]
     rows = spark.createDataFrame(pairs, "pair long, at long, n int, place int")
