@@ -9,9 +9,12 @@ ever expanded into all its pairs:
    the first ``n - ceil(0.8 n) + k``. Every document picks its own ``k``: the more
    candidates its rarest shingles promise, the longer its prefix and the more
    common ones are asked for before a pair is compared.
-3. Each document is compared with the first document of every shingle in its
-   prefix. That settles large groups with one comparison per document.
-4. Only where a shingle still joins different groups are further pairs compared.
+3. Each document is compared with the hub of every shingle in its prefix: the
+   document that has fewest rarer ones. In a group of edited copies that is the one with
+   fewest edits of its own, which most others are similar to. So one comparison per
+   document settles large groups.
+4. Only where a shingle still joins different groups are further pairs compared, and only
+   if the shingle comes early enough in both documents for their sizes.
 """
 
 from __future__ import annotations
@@ -195,7 +198,7 @@ def grouped(docs: DataFrame, work: Scratch) -> DataFrame:
     shared = postings.groupBy("token").count().where("count > 1").select("token")
     common = work.stage(postings.join(shared, "token", "left_semi"), "shared-shingles")
     work.drop(prefixes)
-    hubs = common.groupBy("token").agg(F.min(F.struct("doc_id", "rank", "n")).alias("hub"))
+    hubs = common.groupBy("token").agg(F.min_by(F.struct("doc_id", "rank", "n"), F.struct("rank", "doc_id")).alias("hub"))
     postings = work.stage(common.join(hubs, "token"), "shared-shingles")
     work.drop(common)
 
@@ -203,20 +206,35 @@ def grouped(docs: DataFrame, work: Scratch) -> DataFrame:
     # Shingles at the first n - ceil(0.8 n) + k places count for documents that ask for k.
     level = lambda side: place(side) - (F.col(f"n_{side}") - F.ceil(F.col(f"n_{side}") * 4 / 5)) + 1
 
-    def candidates(pairs: DataFrame, *more: Column) -> DataFrame:
-        """Pairs (a, b) that share as many shingles as the less demanding of the two asks for, and what ``more`` gathers on them.
+    def candidates(pairs: DataFrame) -> DataFrame:
+        """Pairs (a, b) that share as many shingles as the less demanding of the two asks for.
 
-        A pair counts as one in either order: which document comes first can differ from shingle to shingle.
+        A pair counts as one in either order: which document is the hub can differ from shingle to shingle.
         """
         k = F.least(F.col("rank_a") % 8, F.col("rank_b") % 8)
         counts = F.greatest(level("a"), level("b")) <= k
         fits = 5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b")
         pair = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-        return pairs.where(fits & counts).groupBy(*pair).agg(F.count("*").alias("common"), F.max(k).alias("k"), *more).where("common >= k")
+        return pairs.where(fits & counts).groupBy(*pair).agg(F.count("*").alias("common"), F.max(k).alias("k")).where("common >= k")
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (a, b) whose whole prefixes have enough in common.
+
+        Of the prefix that ends first in the common order, what the other prefix lacks is missing from all of the other document.
+        """
+        pairs = work.stage(pairs.select("a", "b").distinct(), "pairs")
+        ids = work.stage(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired")
+        ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST else ids
+        after = (F.ceil(F.col("n") * 4 / 5) - F.col("rank") % 8).alias("after")
+        docs = postings.select("doc_id", "token", "n", after).join(ids, "doc_id")
+        docs = work.stage(docs.groupBy("doc_id", "n", "after").agg(F.collect_list("token").alias("tokens")), "paired-prefixes")
+        named = lambda side: docs.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "after", "tokens")))
+        most = F.size(F.array_intersect("tokens_a", "tokens_b")) + F.greatest("after_a", "after_b")
+        return pairs.join(named("a"), "a").join(named("b"), "b").where(9 * most >= 4 * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
     one = lambda side, source: [F.col(f"{source}{c}").alias(f"{n}{side}") for c, n in (("rank", "rank_"), ("n", "n_"))]
     stars = postings.where("doc_id != hub.doc_id").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), *one("a", ""), *one("b", "hub."))
-    links = work.stage(verified(candidates(stars), docs, work), "links")
+    links = work.stage(verified(promising(candidates(stars)), docs, work), "links")
     groups = connected(links, work)
 
     group = lambda column: F.coalesce(f"{column}_group", column)
@@ -225,15 +243,19 @@ def grouped(docs: DataFrame, work: Scratch) -> DataFrame:
     open_rows = known.withColumn("hub_id", F.col("hub.doc_id")).join(hubs, "hub_id", "left").where(F.col("of") != group("hub_id"))
     open_rows = work.stage(open_rows.select("token", F.col("doc_id").alias("a"), *one("a", ""), F.col("of").alias("of_a"), group("hub_id").alias("of_hub")), "open-shingles")
     others = known.select("token", F.col("doc_id").alias("b"), *one("b", ""), F.col("of").alias("of_b"))
-    # Each pair once: the larger group of a shingle is its first document's.
+    # Each pair once: the larger group of a shingle is its hub's.
     once = (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("of_hub")) | (F.col("a") < F.col("b")))
+    both = F.col("n_a") + F.col("n_b")
+    # Similar documents have a common shingle before either has more shingles of its own than their sizes allow. In a large
+    # group, one that differs too much from its hub meets no other member there: its first shingles are its own edits.
+    early = lambda side, at: at <= F.col(f"n_{side}") - F.ceil(both * 4 / 9)
     fits = 5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b")
-    more = open_rows.join(others, "token").where(once & fits)
-    # All common shingles of a pair's prefixes are here, so what follows the last of them bounds how many there can be in all.
-    rest = F.min(F.least(F.col("n_a") - place("a"), F.col("n_b") - place("b")) - 1).alias("rest")
-    more = candidates(more, rest, F.max(F.col("n_a") + F.col("n_b")).alias("both")).where("9 * (common + rest) >= 4 * both")
+    sizes = others.groupBy("token", "n_b").agg(F.min(place("b")).alias("first_b"))
+    more = open_rows.join(sizes, "token").where(fits & early("a", place("a")) & early("b", F.col("first_b"))).drop("first_b")
+    more = more.join(others, ["token", "n_b"]).where(once & early("b", place("b")))
+    more = more.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     more = more.join(links, ["a", "b"], "left_anti")
-    more = work.stage(verified(more, docs, work), "links")
+    more = work.stage(verified(promising(more), docs, work), "links")
     if not more.isEmpty():
         groups = connected(links.unionByName(more), work)
     groups = classes.join(groups.toDF("first_id", "group"), "first_id", "left").select(*sets, F.coalesce("group", "first_id").alias("component_id"))

@@ -61,6 +61,32 @@ def test_pairs_count_alike_in_either_order(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {1: 1} | dict.fromkeys(range(2, 202), 2)
 
 
+def test_edited_copies_are_compared_with_their_original_not_with_each_other(spark, monkeypatch):
+    """Each copy is similar to the original, which comes last, and to no other copy; or to none at all."""
+    r, words = random.Random(5), [f"w{i}" for i in range(150)]
+
+    def copy(i, edits):
+        text = list(words)
+        for k in r.sample(range(1, 24), edits):
+            text[6 * k] = f"edit{i}at{k}"
+        return " ".join(text)
+
+    texts = [*(copy(i, 3) for i in range(200)), *(copy(i, 4) for i in range(200, 300)), " ".join(words)]
+    compared, stage = [], Scratch.stage
+
+    def staged(work, df, name, by=None):
+        rows = stage(work, df, name, by)
+        if name in ("pairs", "similar-candidates"):
+            compared.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Scratch, "stage", staged)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert groups == dict.fromkeys([*range(200), 300], 0) | {i: i for i in range(200, 300)}
+    assert max(compared) < 2 * len(texts)
+
+
 def test_later_lines_go_if_similar_to_an_earlier_one(spark):
     texts = list(edited_texts(2, 240, 40))
     rows = [(i, "\n".join(texts[3 * i : 3 * i + 3])) for i in range(80)] + ODD
