@@ -5,17 +5,12 @@ document id, then position) has a Jaccard similarity of at least 0.8. The join
 is exact:
 
 1. Equal lines are counted as one.
-2. The words of a line are put in one order for all lines, long ones first, which are
-   rarer than short ones. So nothing has to be counted over the corpus beforehand.
-3. Similar sets differ in few words, so most neighbours in that order are
-   neighbours in both. Two lines that are similar share at least one run of three
-   neighbours within a prefix of their runs. Few other lines do, while single words or
-   pairs would bring together lines in numbers that grow with the square of the corpus.
-   Sets of up to three words must be equal; one of four can be what is left of one of five.
-4. Lines that share a run are candidates, if their lengths and the places of the
-   run still allow the similarity. Of the earliest lines of its runs, each line is
-   compared with the one that it shares most with, and only if that leaves it
-   undecided with others.
+2. The words of a line are dealt into parts by their hash, more parts than similar lines
+   can differ in. So similar lines have an equal part (see :mod:`candlespark.llm.line_parts`).
+   Nothing has to be counted over the corpus beforehand, and most parts belong to one line.
+3. Lines with an equal part are candidates, if their numbers of words and their bitmaps
+   still allow the similarity. Each line is compared with the closest of the
+   earliest lines of its parts, and only if that leaves it undecided with others.
 """
 
 from __future__ import annotations
@@ -24,46 +19,25 @@ import functools
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from candlespark.llm.words import WHITE_SPACE, let, words
+from candlespark.llm import line_parts
+from candlespark.llm.words import let, words
 from candlespark.session import Scratch
 
 #: Places of lines up to this number are broadcast, so that the text of all other lines stays where it is.
 MAX_BROADCAST = 500_000
-#: Runs are sorted out in this many rounds, so that only a part of them is on disk at a time.
+#: Parts are sorted out in this many rounds, so that only a part of them is on disk at a time.
 ROUNDS = 4
+#: The columns of a line's bitmap.
+BITS = [f"bits{i}" for i in range(line_parts.BITMAP)]
 
 
-def line_words(line: Column) -> Column:
-    """A number for each distinct word, long words first: what its length lacks to 127 bytes, then 56 bits of its hash."""
-
-    def number(word: Column) -> Column:
-        short = (127 - F.least(F.octet_length(word), F.lit(127))).cast("long")
-        return F.shiftleft(short, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
-
-    # Not array_sort, which compares numbers by an interpreted function.
-    return F.sort_array(F.array_distinct(F.transform(words(line), number)))
-
-
-def runs(numbers: Column, n: Column) -> Column:
-    """The prefix of a line's runs of three neighbours, in order; of up to four words, one hash of all.
-
-    Of its ``n`` - 2 runs, a line shares at least ceil(0.4 n) - 2 with every similar one. Only
-    five words and four of them may have none in common, so five have the hashes of any four too.
-    """
-    length = F.least(n - F.ceil(n * 2 / 5) + 1, n - 2).cast("int")
-    three = F.transform(F.slice(numbers, 1, F.greatest(length, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(numbers, i + 1), F.get(numbers, i + 2)))
-    four = F.transform(numbers, lambda x: F.xxhash64(F.array_remove(numbers, x)))
-    return F.when(n > 5, three).when(n == 5, F.concat(three, four)).otherwise(F.array(F.xxhash64(numbers)))
-
-
-def text_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0) and line."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-
-
-def line_key(line: Column) -> Column:
-    """128 bits that stand for a line."""
-    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))
+def text_lines(docs: DataFrame, described: bool = False) -> DataFrame:
+    """The lines of ``docs`` (doc_id, text) as :func:`line_parts.text_lines` gives them, their key as ``line``."""
+    fields = f"a long, b long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, line_no int"
+    if described:
+        fields += ", n int, " + "".join(f"{b} long, " for b in BITS) + "keys array<long>"
+    rows = docs.select("doc_id", "text").mapInArrow(functools.partial(line_parts.text_lines, described=described), fields)
+    return rows.select(F.struct("a", "b").alias("line"), *rows.columns[2:])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -78,73 +52,75 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def shared_pairs(pair_rows: DataFrame, work: Scratch) -> DataFrame:
-    """The rows (pair, at, n, place) of hashes that pair several lines, with ``first``: at, n and place of the earliest of them."""
+    """The rows of hashes (``pair``) that pair several lines, with ``first``: the other columns of the earliest of them.
+
+    Lines are in the order of those other columns.
+    """
+    line = [c for c in pair_rows.columns if c != "pair"]
 
     def shared(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("pair").orderBy("at")
-        first = F.first(F.struct("at", "n", "place")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        seen = rows.select("pair", "at", "n", "place", first.alias("first"), F.lead("n").over(in_order).alias("next"))
-        # Most hashes belong to one line.
-        return seen.where((F.col("first.at") < F.col("at")) | F.col("next").isNotNull()).drop("next")
+        in_order = Window.partitionBy("pair").orderBy(*line)
+        seen = rows.select("*", F.lag("pair").over(in_order).alias("before"), F.lead("pair").over(in_order).alias("next"))
+        # Most hashes belong to one line, so the rest is worked out for few.
+        several = seen.where("before IS NOT NULL OR next IS NOT NULL").drop("before", "next")
+        first = F.first(F.struct(*line)).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return several.select("*", first.alias("first"))
 
     rounds = [shared(pair_rows.where(F.pmod("pair", F.lit(ROUNDS)) == k)) for k in range(ROUNDS)]
-    return functools.reduce(DataFrame.unionByName, [work.stage(rows, "line-runs") for rows in rounds])
+    return functools.reduce(DataFrame.unionByName, [work.stage(rows, "line-parts") for rows in rounds])
+
+
+def few(rows: DataFrame) -> DataFrame:
+    """``rows``, broadcast if they are few."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST else rows
 
 
 def found_lines(docs: DataFrame, work: Scratch) -> DataFrame:
-    at = F.struct("doc_id", "line_no").alias("at")
-    # The test for a word reads the text: one on the words would have them found twice.
-    lines = text_lines(docs).where(F.col("line").rlike(f"[^{WHITE_SPACE}]"))
-    described = let(line_words(F.col("line")), lambda w: F.struct(F.size(w).alias("n"), runs(w, F.size(w)).alias("runs")))
-    lines = lines.select(at, line_key(F.col("line")).alias("line"), described.alias("x"))
+    at = F.struct("doc_id", "line_no")
+    described = F.struct("n", *BITS, "keys").alias("x")
+    lines = text_lines(docs, described=True).select("line", at.alias("at"), described)
     firsts = lines.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("many"), F.first("x").alias("x"))
-    firsts = work.stage(firsts.select("line", "at", "many", "x.n", "x.runs"), "distinct-lines")
+    firsts = work.stage(firsts.select("line", "at.*", "many", "x.*"), "distinct-lines")
 
     # From here on a line is known by its first place.
-    pair_rows = firsts.select("at", "n", F.posexplode("runs").alias("place", "pair"))
-    postings = shared_pairs(pair_rows, work)
-    doubles = work.stage(firsts.where("many > 1").select("line", F.col("at").alias("first_at")), "double-lines")
+    postings = shared_pairs(firsts.select(F.explode("keys").alias("pair"), "doc_id", "line_no", "n", *BITS), work)
+    doubles = work.stage(firsts.where("many > 1").select("line", at.alias("first_at")), "double-lines")
     work.drop(firsts)
 
-    def possible(n: str, place: str, other_n: str, other_place: str) -> Column:
-        """Whether two lines with a common word at these places can share eight ninths of the words of both, halved."""
-        both = F.least(place, other_place) + F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
-        # Hashes of whole sets, which few words have, say nothing of places.
-        fits = (F.least(n, other_n) < 6) | (9 * both >= 4 * (F.col(n) + F.col(other_n)))
-        return (5 * F.least(n, other_n) >= 4 * F.greatest(n, other_n)) & fits
-
-    def counted(candidates: DataFrame) -> DataFrame:
-        """Candidates (at, n, other, other_n) that share as many runs of their prefixes as similar lines do: at, other and shared."""
-        found = candidates.groupBy("at", "other").agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("other_n").alias("other_n"))
-        both, longer = F.col("n") + F.col("other_n"), F.greatest("n", "other_n")
-        # Each word that only one of them has parts two runs of common words at most; what lies beyond the prefixes is left out.
-        in_all = 5 * F.ceil(both * 4 / 9) - 2 - 2 * both
-        needed = F.when(F.least("n", "other_n") < 6, 1).otherwise(in_all - F.greatest(F.ceil(longer * 2 / 5) - 3, F.lit(0)))
-        return found.where(F.col("shared") >= needed).select("at", "other", "shared")
+    def differing(other: str) -> Column:
+        """Bits in which a line differs from another, whose columns start with ``other``."""
+        return functools.reduce(Column.__add__, [F.bit_count(F.col(b).bitwiseXOR(F.col(other + b))) for b in BITS])
+
+    def possible(other: str) -> Column:
+        """Whether the two can differ in a ninth of the words of both at most."""
+        n, other_n = F.col("n"), F.col(f"{other}n")
+        return (5 * F.least(n, other_n) >= 4 * F.greatest(n, other_n)) & (9 * differing(other) <= n + other_n)
 
     def near(candidates: DataFrame) -> DataFrame:
         """Those of ``candidates`` (at, other) that are similar to the other line: at."""
-        candidates = work.stage(candidates.select("at", "other"), "candidates")
-        # Most lines that share runs are no candidates: only the words of those that are get read again.
-        where = work.stage(candidates.select("at").union(candidates.select("other")).distinct().select("at.doc_id", "at.line_no"), "candidate-lines")
-        where = F.broadcast(where) if where.count() <= MAX_BROADCAST else where
-        texts = text_lines(docs).join(where, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"])
-        texts = work.stage(texts.select(at, line_words(F.col("line")).alias("words")), "candidate-words")
+        candidates = work.stage(candidates, "candidates")
+        # Only the words of candidates are read again.
+        where = candidates.select("at.*").union(candidates.select("other.*")).groupBy("doc_id").agg(F.collect_set("line_no").alias("places"))
+        where = work.stage(where, "candidate-lines")
+        texts = docs.join(few(where), "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), "places")
+        texts = texts.select("doc_id", F.explode(F.transform("places", lambda i: F.struct(i.alias("line_no"), F.get("lines", i).alias("line")))).alias("x"))
+        texts = texts.select(F.struct("doc_id", "x.line_no").alias("at"), F.array_distinct(words(F.col("x.line"))).alias("words"))
+        texts = work.stage(texts.dropDuplicates(["at"]), "candidate-words")
         both = candidates.join(texts, "at").join(texts.toDF("other", "other_words"), "other")
         common = F.size(F.array_intersect("words", "other_words"))
         return both.where(5 * common >= 4 * (F.size("words") + F.size("other_words") - common)).select("at").distinct()
 
-    # A run's places are checked before runs are counted: all that similar lines share pass.
-    stars = postings.where((F.col("first.at") < F.col("at")) & possible("n", "place", "first.n", "first.place"))
-    stars = counted(stars.select("at", "n", F.col("first.at").alias("other"), F.col("first.n").alias("other_n")))
-    found = work.stage(near(stars.groupBy("at").agg(F.max_by("other", "shared").alias("other"))), "near-lines")
-    undecided = postings.join(found, "at", "left_anti").select("pair", "at", "n", "place")
-    others = postings.select("pair", F.col("at").alias("other"), F.col("n").alias("other_n"), F.col("place").alias("other_place"))
-    more = undecided.join(others, "pair").where((F.col("other") < F.col("at")) & possible("n", "place", "other_n", "other_place"))
-    found = found.unionByName(near(counted(more.select("at", "n", "other", "other_n"))))
+    first = F.struct("first.doc_id", "first.line_no")
+    closest = F.min_by(first, differing("first.")).alias("other")
+    found = work.stage(near(postings.where((first < at) & possible("first.")).groupBy(at.alias("at")).agg(closest)), "near-lines")
+    undecided = postings.drop("first").join(few(found.select("at.*")), ["doc_id", "line_no"], "left_anti")
+    others = postings.drop("first").select("pair", *(F.col(c).alias(f"other_{c}") for c in ["doc_id", "line_no", "n", *BITS]))
+    other = F.struct(F.col("other_doc_id").alias("doc_id"), F.col("other_line_no").alias("line_no"))
+    more = undecided.join(others, "pair").where((other < at) & possible("other_"))
+    found = found.unionByName(near(more.select(at.alias("at"), other.alias("other")).distinct()))
 
     # Every copy of a line but the first goes, and the first too if it is near an earlier line.
-    copies = text_lines(docs).select(line_key(F.col("line")).alias("line"), at).join(doubles, "line").where("at != first_at").select("at")
+    copies = text_lines(docs).join(few(doubles), "line").select(at.alias("at"), "first_at").where("at != first_at").select("at")
     return copies.unionByName(found).select("at.doc_id", "at.line_no").distinct()
 
 

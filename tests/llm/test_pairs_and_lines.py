@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
+from candlespark.llm import line_parts
 from candlespark.llm.leaks import contamination
 from candlespark.llm.near_duplicates import near_duplicates
 from candlespark.llm.repeated_lines import ROUNDS, remove_repeated_lines, repeated_lines, shared_pairs
@@ -139,6 +142,46 @@ def test_short_lines_with_a_word_more_or_less_go(spark, monkeypatch):
     assert max(plans) < 200_000
 
 
+def test_similar_lines_have_a_key_in_common_and_few_different_bits():
+    """Made-up lines of 1 to 130 words, each with a copy as different as similar lines can be."""
+    r = random.Random(3)
+    lines = []
+    for n in [*range(1, 131)] * 4:
+        words = [f"w{r.randrange(10**6)}" for _ in range(n)]
+        shared = r.randint(-(-4 * n // 5), n)
+        more = (5 * shared - 4 * n) // 4
+        lines += [" ".join(words).encode(), " ".join([*words[:shared], *(f"more{i}" for i in range(r.randint(0, more)))]).encode()]
+    described = line_parts.distinct_words(lines)
+    assert described.n.tolist() == [len(set(x.split())) for x in lines]
+    size, keys = line_parts.join_keys(described)
+    keys = [set(k.tolist()) for k in np.split(keys, np.cumsum(size)[:-1])]
+    bits = line_parts.bitmaps(described)
+    pairs = [(a, a + 1) for a in range(0, len(lines), 2) if similar(set(lines[a].split()), set(lines[a + 1].split()))]
+    assert len(pairs) > 400 and all(keys[a] & keys[b] for a, b in pairs)
+    assert all(np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).sum() <= len(set(lines[a].split()) ^ set(lines[b].split())) for a, b in pairs)
+
+
+def test_edited_lines_that_are_not_similar_are_not_compared(spark, monkeypatch):
+    """Made-up copies of one line, each with a quarter of its words changed at places of its own."""
+    r, words, lines = random.Random(9), [f"{'x' * (i % 5)}word{i}" for i in range(80)], []
+    for i in range(150):
+        text = list(words)
+        for k in r.sample(range(80), 20):
+            text[k] = f"edit{i}at{k}"
+        lines.append(" ".join(text))
+    compared, stage = [], Scratch.stage
+
+    def staged(work, df, name, by=None):
+        rows = stage(work, df, name, by)
+        if name == "candidates":
+            compared.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Scratch, "stage", staged)
+    assert repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).count() == 0
+    assert sum(compared) < len(lines)
+
+
 def test_pairs_of_lines_are_shuffled_once_and_in_rounds(spark, monkeypatch):
     pairs = [(7, 3, 30, 0), (7, 1, 20, 4), (7, 2, 25, 1), (8, 1, 20, 5), (-9, 2, 25, 2), (-9, 5, 28, 3)]
     rows = spark.createDataFrame(pairs, "pair long, at long, n int, place int")
